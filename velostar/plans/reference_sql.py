@@ -1,0 +1,6 @@
+"""Reference SQL (DuckDB dialect) stating what several queries return, used by the
+tests as an independent formulation over the raw tables."""
+
+
+def reference_sql() -> dict[str, str]:
+    return {}
