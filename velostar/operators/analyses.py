@@ -21,7 +21,9 @@ from velostar.operators.marts import month_order
 from velostar.sources.schemas import RAW_COLUMNS
 
 DAY_TYPES = ["Weekday", "Weekend"]
-ALL_ROWS = Window.partitionBy()
+def _all_rows() -> Window:
+    """A window over every row; used only on small, bounded aggregates."""
+    return Window.partitionBy()
 
 
 def _imbalance_1dp() -> Column:
@@ -46,7 +48,7 @@ def hourly_demand_pivot(hourly: DataFrame) -> DataFrame:
     p = hourly.groupBy("hour_of_day").pivot("day_type", DAY_TYPES).agg(F.sum("total_departures"))
     cols = []
     for dt in DAY_TYPES:
-        present = F.max(F.col(dt).isNotNull()).over(ALL_ROWS)
+        present = F.max(F.col(dt).isNotNull()).over(_all_rows())
         cols.append(F.when(present, F.col(dt)).otherwise(F.lit(0)).cast("long").alias(dt))
     return p.select("hour_of_day", *cols).orderBy("hour_of_day")
 
@@ -54,7 +56,7 @@ def hourly_demand_pivot(hourly: DataFrame) -> DataFrame:
 def segment_share(fact: DataFrame) -> DataFrame:
     """Rentals and % share (1 dp) per trip segment, largest first."""
     counts = fact.groupBy("trip_segment").agg(F.count(F.lit(1)).alias("trip_count"))
-    total = F.sum("trip_count").over(ALL_ROWS)
+    total = F.sum("trip_count").over(_all_rows())
     return (counts.select("trip_segment", "trip_count",
                           rounded_ratio(F.col("trip_count") * 100, total, 1).alias("pct"))
             .orderBy(F.col("trip_count").desc(), F.col("trip_segment").asc()))
@@ -244,7 +246,7 @@ def top_nightlife_stations(nightlife: DataFrame, n: int = 15, located_only: bool
     return top.select(
         "station_name", "latitude", "longitude", "total_nightlife_departures", "avg_duration_min",
         F.row_number().over(w).cast("long").alias("rank"),
-        (F.col("total_nightlife_departures") / F.max("total_nightlife_departures").over(ALL_ROWS))
+        (F.col("total_nightlife_departures") / F.max("total_nightlife_departures").over(_all_rows()))
         .alias("share_of_max"),
     ).orderBy("rank")
 
@@ -258,7 +260,7 @@ def segment_duration(fact: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("trips"),
     )
     return (seg.select("trip_segment", "avg_min", "trips",
-                       F.avg("avg_min").over(ALL_ROWS).alias("overall_mean_min"))
+                       F.avg("avg_min").over(_all_rows()).alias("overall_mean_min"))
             .orderBy(F.col("avg_min").desc(), F.col("trip_segment").asc()))
 
 
