@@ -221,14 +221,19 @@ def night_by_weekday(fact: DataFrame) -> DataFrame:
     h = F.hour("start_date")
     night_h = F.when(h <= 4, hundredths(F.col("duration_min")))
     return (fact.groupBy(F.dayofweek("start_date").cast("long").alias("dow_num")).agg(
-        F.first(F.date_format("start_date", "EEEE")).alias("day_name"),
         F.count_if(h == 0).cast("long").alias("midnight_rentals"),
         F.count_if(h == 2).cast("long").alias("twoam_rentals"),
         rounded_ratio(F.sum(night_h), F.count(night_h) * 100, 1).alias("avg_nighttime_min"),
-    ).select("day_name", "dow_num", "midnight_rentals", "twoam_rentals", "avg_nighttime_min")
+    ).select(_day_name(F.col("dow_num")).alias("day_name"), "dow_num", "midnight_rentals",
+             "twoam_rentals", "avg_nighttime_min")
         .orderBy("dow_num"))
 
 
+def _day_name(dow):
+    """English weekday name of a weekday number (Sunday = 1); 2023-01-01 was a Sunday."""
+    return F.date_format(F.date_add(F.lit("2023-01-01").cast("date"), (dow - 1).cast("int")), "EEEE")
+
+
 def top_nightlife_stations(nightlife: DataFrame, n: int = 15, located_only: bool = False) -> DataFrame:
     """Stations by nightlife departures with the plain mean of their mean durations,
     rank and share of the leader."""

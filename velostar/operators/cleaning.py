@@ -14,6 +14,11 @@ from velostar.session import materialize
 # Characters removed from both ends of the bike model.
 WHITESPACE = " \t\n\r\f\u000b"
 
+# Packing of (start time, station id) into one orderable decimal: ids are offset by
+# 2**63 to be non-negative and occupy the low 20 decimal digits.
+ID_SHIFT = 2**63
+ID_SPAN = 10**20
+
 STAGED_COLUMNS = [
     "rental_id", "bike_id", "bike_model", "start_date", "end_date",
     "start_station_id", "start_station_name", "start_id_was_resolved",
@@ -30,12 +35,17 @@ def station_name_map(trips: DataFrame) -> DataFrame:
     One aggregate with map-side combining instead of a window over all rentals, so a
     name carried by a huge share of rentals never lands whole in one task.
     """
-    return (
-        trips.where(F.col("start_station_id").isNotNull() & F.col("start_station_name").isNotNull())
-        .groupBy(F.col("start_station_name").alias("station_name"))
-        .agg(F.min(F.struct("start_date", "start_station_id")).alias("first"))
-        .select("station_name", F.col("first.start_station_id").alias("resolved_id"))
-    )
+    # (start_date, id) packed into one decimal so that "earliest, then smallest id" is a
+    # plain minimum, which hash aggregation supports (a struct minimum would sort rows).
+    shift = F.lit(str(ID_SHIFT)).cast("decimal(38,0)")
+    key = (F.unix_micros("start_date").cast("decimal(38,0)") * F.lit(str(ID_SPAN)).cast("decimal(38,0)")
+           + F.col("start_station_id").cast("decimal(38,0)") + shift)
+    first = (trips.where(F.col("start_station_id").isNotNull() & F.col("start_station_name").isNotNull())
+             .groupBy(F.col("start_station_name").alias("station_name"))
+             .agg(F.min(key).alias("_k")))
+    return first.select("station_name",
+                        (F.pmod(F.col("_k"), F.lit(str(ID_SPAN)).cast("decimal(38,0)")) - shift)
+                        .cast("long").alias("resolved_id"))
 
 
 def resolve_start_station(trips: DataFrame, name_map: DataFrame, cfg: Config = DEFAULT,

@@ -148,14 +148,21 @@ def dim_bike(staged: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
         & ~F.col("is_maintenance_trip") & ~F.col("is_incomplete_trip")
         & ~F.col("is_invalid_duration") & ~F.col("is_ghost_end")
     )
-    agg = staged.where(keep).withColumn("_h", hundredths(F.col("duration_min"))).groupBy("bike_id").agg(
+    # First stage by (bike, model): only hash-aggregable sums, counts and extremes.
+    # The greatest model is then taken over at most a few rows per bike.
+    per_model = staged.where(keep).withColumn("_h", hundredths(F.col("duration_min"))).groupBy(
+        "bike_id", "bike_model").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("duration_sec").alias("s"), F.sum("_h").alias("sh"),
+        F.count("_h").alias("ch"), F.min("start_date").alias("mn"), F.max("start_date").alias("mx"),
+        F.count_if(F.col("is_anomalous_duration")).alias("an"))
+    agg = per_model.groupBy("bike_id").agg(
         F.max("bike_model").alias("_model"),
-        F.count(F.lit(1)).alias("total_rentals"),
-        rounded_ratio(F.sum("duration_sec"), F.lit(3600), 1).alias("total_hours_ridden"),
-        rounded_ratio(F.sum("_h"), F.count("_h") * 100, 1).alias("avg_trip_min"),
-        F.min("start_date").alias("first_seen"),
-        F.max("start_date").alias("last_seen"),
-        F.count_if(F.col("is_anomalous_duration")).alias("anomalous_trip_count"),
+        F.sum("n").alias("total_rentals"),
+        rounded_ratio(F.sum("s"), F.lit(3600), 1).alias("total_hours_ridden"),
+        rounded_ratio(F.sum("sh"), F.sum("ch") * 100, 1).alias("avg_trip_min"),
+        F.min("mn").alias("first_seen"),
+        F.max("mx").alias("last_seen"),
+        F.sum("an").alias("anomalous_trip_count"),
     )
     model = F.coalesce(F.col("_model"), F.lit("Unknown"))
     days = F.datediff(F.to_date("last_seen"), F.to_date("first_seen")).cast("long")
@@ -163,7 +170,8 @@ def dim_bike(staged: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
         "bike_id",
         model.alias("bike_model"),
         model_category(model).alias("model_category"),
-        "total_rentals", "total_hours_ridden", "avg_trip_min", "first_seen", "last_seen",
+        F.col("total_rentals").cast("long").alias("total_rentals"),
+        "total_hours_ridden", "avg_trip_min", "first_seen", "last_seen",
         days.alias("active_lifespan_days"),
         F.col("anomalous_trip_count").cast("long").alias("anomalous_trip_count"),
         ((F.col("total_rentals") > cfg.retirement_rentals)

@@ -14,6 +14,7 @@ from velostar.functions.calendar import month_start_ts
 from velostar.functions.geo import great_circle_km
 from velostar.functions.numeric import hundredths, rounded_ratio, safe_pct, tenths
 from velostar.operators.joins import checked_broadcast
+from velostar.session import materialize
 
 _H = "_dur_h"  # working column: duration in whole hundredths of a minute
 
@@ -91,38 +92,101 @@ def station_demand(fact: DataFrame, dim_station: DataFrame, cfg: Config = DEFAUL
 # M2, M3 ---------------------------------------------------------------------------
 
 _SEGMENT_COUNTS = ["commute_am", "commute_pm", "leisure", "nightlife", "night", "daytime"]
+_FIELD_TYPES = {"seg": "string", "rt": "boolean", "an": "boolean", "dis": "boolean", "dtype": "string",
+                "h": "long"}
+
+
+def lower_median_from_counts(hist: DataFrame, keys: list[str], value: str = "value", count: str = "n") -> DataFrame:
+    """Lower median per group from a (keys, value, count) histogram: the smallest value
+    with at least half of the group's weight at or below it.
+
+    The window sees one row per distinct value of a group, not one per rental.
+    """
+    w = Window.partitionBy(*keys).orderBy(value)
+    cum = F.sum(count).over(w.rowsBetween(Window.unboundedPreceding, 0))
+    total = F.sum(count).over(Window.partitionBy(*keys))
+    return (hist.select(*keys, value, (cum * 2 >= total).alias("_ok"))
+            .groupBy(*keys).agg(F.min(F.when(F.col("_ok"), F.col(value))).alias("median_value")))
+
+
+_KIND_MAIN, _KIND_BIKE, _KIND_START, _KIND_END, _KIND_DUR = 0, 1, 2, 3, 4
 
 
 def monthly_kpis(fact: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     """Per UTC month and season: counts by segment, durations, distinct stations and
-    bikes, and disruption. Means and medians are at 1 dp; ``_avg_tenths`` keeps the
-    exact mean for the change columns."""
+    bikes, and disruption, with means and medians at 1 dp.
+
+    One scan tags each rental as a main row plus one row per distinct-count column and
+    one for its duration; a first aggregate (combined map-side) keeps one row per
+    month, season, kind and value, from which the counts, distinct counts and the
+    lower median follow without ever grouping raw rentals by a distinct value.
+    """
     f = _with_hundredths(fact).withColumn("month_start", month_start_ts(F.col("start_date")))
-    agg = f.groupBy("month_start", "season").agg(
-        F.count(F.lit(1)).alias("total_rentals"),
-        *[F.count_if(F.col("trip_segment") == s).alias(f"{s}_rentals") for s in _SEGMENT_COUNTS],
-        F.count_if(F.col("is_round_trip")).alias("round_trips"),
-        F.count_if(F.col("is_anomalous_duration")).alias("anomalous_trips"),
-        mean_minutes_1dp().alias("avg_duration_min"),
-        median_minutes_1dp(cfg).alias("median_duration_min"),
-        F.count_distinct("start_station_id").alias("active_start_stations"),
-        F.count_distinct("end_station_id").alias("active_end_stations"),
-        F.count_distinct("bike_id").alias("unique_bikes"),
-        F.bool_or(F.col("is_disrupted_period")).alias("is_disrupted_month"),
-        F.max("disruption_type").alias("disruption_type"),
+    main_fields = {
+        "seg": F.col("trip_segment"), "rt": F.col("is_round_trip"), "an": F.col("is_anomalous_duration"),
+        "dis": F.col("is_disrupted_period"), "dtype": F.col("disruption_type"), "h": F.col(_H),
+    }
+    # String maxima cannot use hash aggregation, so the disruption type is a grouping
+    # key of the first stage (few values per month) and its maximum is taken later
+    # over that small result.
+
+    def tag(kind: int, value, main: bool):
+        fields = [F.lit(kind).alias("kind"), value.cast("long").alias("value")]
+        for name, col in main_fields.items():
+            typed = col.cast(_FIELD_TYPES[name]) if main else F.lit(None).cast(_FIELD_TYPES[name])
+            fields.append(typed.alias(name))
+        return F.struct(*fields)
+
+    tagged = f.select("month_start", "season", F.inline(F.array(
+        tag(_KIND_MAIN, F.lit(None), True),
+        tag(_KIND_BIKE, F.col("bike_id"), False),
+        tag(_KIND_START, F.col("start_station_id"), False),
+        tag(_KIND_END, F.col("end_station_id"), False),
+        tag(_KIND_DUR, F.col(_H), False),
+    ))).where((F.col("kind") == _KIND_MAIN) | F.col("value").isNotNull())
+    keys = ["month_start", "season"]
+    stage = tagged.groupBy(*keys, "kind", "value", "dtype").agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.count_if(F.col("seg") == s).alias(f"{s}_rentals") for s in _SEGMENT_COUNTS],
+        F.count_if(F.col("rt")).alias("round_trips"),
+        F.count_if(F.col("an")).alias("anomalous_trips"),
+        F.sum("h").alias("sum_h"), F.count("h").alias("count_h"),
+        F.bool_or(F.col("dis")).alias("dis"),
     )
-    return agg.select(
+    # The first stage holds one row per month, season and distinct value: store it once
+    # so the three small aggregates below read it instead of rescanning the rentals.
+    stage = materialize(stage)
+    is_main = F.col("kind") == _KIND_MAIN
+    agg = stage.groupBy(*keys).agg(
+        F.sum(F.when(is_main, F.col("n"))).cast("long").alias("total_rentals"),
+        *[F.sum(F.when(is_main, F.col(f"{s}_rentals"))).cast("long").alias(f"{s}_rentals") for s in _SEGMENT_COUNTS],
+        F.sum(F.when(is_main, F.col("round_trips"))).cast("long").alias("round_trips"),
+        F.sum(F.when(is_main, F.col("anomalous_trips"))).cast("long").alias("anomalous_trips"),
+        rounded_ratio(F.sum(F.when(is_main, F.col("sum_h"))), F.sum(F.when(is_main, F.col("count_h"))) * 100, 1)
+        .alias("avg_duration_min"),
+        F.count_if(F.col("kind") == _KIND_START).cast("long").alias("active_start_stations"),
+        F.count_if(F.col("kind") == _KIND_END).cast("long").alias("active_end_stations"),
+        F.count_if(F.col("kind") == _KIND_BIKE).cast("long").alias("unique_bikes"),
+        F.bool_or(F.when(is_main, F.col("dis"))).alias("is_disrupted_month"),
+    )
+    dtypes = (stage.where(is_main & F.col("dtype").isNotNull()).select(*keys, "dtype").distinct()
+              .groupBy(*keys).agg(F.max("dtype").alias("disruption_type"))
+              .select(F.col("month_start").alias("_dm"), F.col("season").alias("_ds"), "disruption_type"))
+    if cfg.median_mode == "approx":
+        med = (f.groupBy(*keys).agg(F.percentile_approx(F.col(_H), 0.5, cfg.median_accuracy).alias("median_value")))
+    else:
+        med = lower_median_from_counts(stage.where(F.col("kind") == _KIND_DUR), keys)
+    med = med.select(F.col("month_start").alias("_m"), F.col("season").alias("_s"),
+                     rounded_ratio(F.col("median_value"), F.lit(100), 1).alias("median_duration_min"))
+    j = (agg.join(med, (agg["month_start"] == med["_m"]) & agg["season"].eqNullSafe(med["_s"]), "left")
+         .join(dtypes, (agg["month_start"] == dtypes["_dm"]) & agg["season"].eqNullSafe(dtypes["_ds"]), "left"))
+    return j.select(
         "month_start",
         F.year("month_start").cast("long").alias("year"),
         F.month("month_start").cast("long").alias("month"),
-        "season", "total_rentals",
-        *[F.col(f"{s}_rentals").cast("long").alias(f"{s}_rentals") for s in _SEGMENT_COUNTS],
-        F.col("round_trips").cast("long").alias("round_trips"),
-        F.col("anomalous_trips").cast("long").alias("anomalous_trips"),
-        "avg_duration_min", "median_duration_min",
-        F.col("active_start_stations").cast("long").alias("active_start_stations"),
-        F.col("active_end_stations").cast("long").alias("active_end_stations"),
-        F.col("unique_bikes").cast("long").alias("unique_bikes"),
+        "season", "total_rentals", *[f"{s}_rentals" for s in _SEGMENT_COUNTS],
+        "round_trips", "anomalous_trips", "avg_duration_min", "median_duration_min",
+        "active_start_stations", "active_end_stations", "unique_bikes",
         "is_disrupted_month", "disruption_type",
     )
 
