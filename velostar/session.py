@@ -52,9 +52,14 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/velostar/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into reliable checkpoint storage and cut its lineage."""
+def materialize(df: DataFrame, label: str = "table") -> DataFrame:
+    """Compute ``df`` once into a Parquet table in the shared folder and read it back.
+
+    This cuts the lineage in one job (a reliable RDD checkpoint would compute the
+    plan twice), survives lost executors, and gives the optimizer the table's real
+    size for its join choices.
+    """
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/rdd")
-    return df.checkpoint(eager=True)
+    path = run_folder(spark, f"stored-{label}")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
