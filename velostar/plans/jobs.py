@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from velostar.config import DEFAULT, Config
 from velostar.operators import analyses as A
-from velostar.operators import approx, cleaning, graph, marts, quality, sequences
+from velostar.operators import approx, cleaning, graph, marts, modeling, planning, quality, sequences
 from velostar.operators.facts import FACT_COLUMNS
 from velostar.plans import pipeline
 from velostar.plans.model import Model
@@ -366,3 +366,28 @@ def dashboard_datasets(m: Model) -> dict[str, DataFrame]:
 
 def export_dashboard_datasets(spark, sf_dir):
     return sinks.export_datasets(dashboard_datasets(_m(spark, sf_dir)), run_folder(spark, "export"))
+
+
+# Models and planning ---------------------------------------------------------------------
+
+def station_profile_clusters(spark, sf_dir):
+    return modeling.station_profile_clusters(_m(spark, sf_dir).station_demand)
+
+
+def monthly_demand_forecast(spark, sf_dir):
+    return modeling.monthly_demand_forecast(_m(spark, sf_dir).monthly_trends)
+
+
+def station_hourly_demand_forecast(spark, sf_dir):
+    m = _m(spark, sf_dir)
+    return modeling.station_hourly_demand_forecast(m.fact, m.dim_date)
+
+
+def workshop_visit_risk(spark, sf_dir):
+    m = _m(spark, sf_dir)
+    return modeling.workshop_visit_risk(m.fact, m.staged)
+
+
+def rebalancing_plan(spark, sf_dir):
+    m = _m(spark, sf_dir)
+    return planning.rebalancing_plan(m.dim_station, m.fact)
