@@ -189,6 +189,15 @@ def duration_alert_months(series: DataFrame) -> DataFrame:
         "month", "month_start", "avg_duration_min", "total_rentals")
 
 
+def flagged_months(series: DataFrame, kind: str) -> DataFrame:
+    """``kind`` 'disrupted' or 'duration_alert': the flagged months of the series."""
+    if kind == "disrupted":
+        return disrupted_months(series)
+    if kind == "duration_alert":
+        return duration_alert_months(series)
+    raise ValueError("kind must be 'disrupted' or 'duration_alert'")
+
+
 def annual_kpis(trends: DataFrame) -> DataFrame:
     """Per year: rentals, plain mean of the monthly means (each monthly row weighs the
     same) and summed monthly bike counts (bike-months, not distinct bikes)."""
@@ -382,8 +391,9 @@ STAY_BUCKETS = ["same_day", "short_term_1d+", "medium_term_7d+", "long_term_30d+
 
 def maintenance_pivot(summary: DataFrame) -> DataFrame:
     """Workshop x stay-bucket trip counts, zero-filled."""
-    return (summary.groupBy("workshop_name").pivot("maintenance_duration_bucket", STAY_BUCKETS)
-            .agg(F.sum("trips")).fillna(0, subset=STAY_BUCKETS).orderBy("workshop_name"))
+    p = summary.groupBy("workshop_name").pivot("maintenance_duration_bucket", STAY_BUCKETS).agg(F.sum("trips"))
+    return p.select("workshop_name", *[F.coalesce(F.col(f"`{b}`"), F.lit(0)).cast("long").alias(b)
+                                       for b in STAY_BUCKETS]).orderBy("workshop_name")
 
 
 # Calendar studies ----------------------------------------------------------------

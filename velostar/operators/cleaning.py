@@ -85,30 +85,36 @@ def workshop_match(name: Column, cfg: Config = DEFAULT) -> Column:
     return F.lower(name).contains(cfg.workshop_word.lower())
 
 
-def normalise_and_flag(trips: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
-    """Normalise columns and add the eight quality flags (SQL three-valued logic).
+def normalise_trips(trips: DataFrame) -> DataFrame:
+    """Trim the bike model (blank becomes NULL), rename the duration to seconds, add
+    minutes at 2 dp and drop the unused raw columns.
 
-    Expects ``start_id_was_resolved`` to be present (see :func:`resolve_start_station`).
+    Keeps ``start_id_was_resolved`` when present (see :func:`resolve_start_station`).
     """
-    dur = F.col("duration")
+    model = F.btrim(F.col("bike_model"), F.lit(WHITESPACE))
+    resolved = (F.col("start_id_was_resolved") if "start_id_was_resolved" in trips.columns
+                else F.lit(False))
+    return trips.select(
+        "rental_id", "bike_id",
+        F.when(model == "", F.lit(None).cast("string")).otherwise(model).alias("bike_model"),
+        "start_date", "end_date", "start_station_id", "start_station_name",
+        resolved.alias("start_id_was_resolved"),
+        "end_station_id", "end_station_name",
+        F.col("duration").alias("duration_sec"),
+        minutes_2dp(F.col("duration")).alias("duration_min"),
+    )
+
+
+def flag_trips(trips: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+    """Add the eight quality flags to normalised rentals, in SQL three-valued logic;
+    no row is dropped."""
+    dur = F.col("duration_sec")
     end_name = F.col("end_station_name")
     end_id = F.col("end_station_id")
     is_workshop = workshop_match(end_name, cfg)
     is_workshop_blank_null = workshop_match(F.coalesce(end_name, F.lit("")), cfg)
-    model = F.btrim(F.col("bike_model"), F.lit(WHITESPACE))
     return trips.select(
-        "rental_id",
-        "bike_id",
-        F.when(model == "", F.lit(None).cast("string")).otherwise(model).alias("bike_model"),
-        "start_date",
-        "end_date",
-        "start_station_id",
-        "start_station_name",
-        "start_id_was_resolved",
-        "end_station_id",
-        "end_station_name",
-        dur.alias("duration_sec"),
-        minutes_2dp(dur).alias("duration_min"),
+        "*",
         (dur.isNull() & F.col("end_date").isNull()).alias("is_incomplete_trip"),
         F.coalesce(dur <= 0, F.lit(False)).alias("is_invalid_duration"),
         F.coalesce(F.col("end_date") < F.col("start_date"), F.lit(False)).alias("is_end_before_start"),
@@ -120,6 +126,11 @@ def normalise_and_flag(trips: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     )
 
 
+def normalise_and_flag(trips: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+    """:func:`normalise_trips` then :func:`flag_trips`, in staging column order."""
+    return flag_trips(normalise_trips(trips), cfg).select(*STAGED_COLUMNS)
+
+
 def stage_hires(trips: DataFrame, cfg: Config = DEFAULT, name_map: DataFrame | None = None,
                 keep_map: bool = True) -> DataFrame:
     """Staging view of raw rentals: one row per input row, ids repaired, flags added.

@@ -391,3 +391,7 @@ def workshop_visit_risk(spark, sf_dir):
 def rebalancing_plan(spark, sf_dir):
     m = _m(spark, sf_dir)
     return planning.rebalancing_plan(m.dim_station, m.fact)
+
+
+def maintenance_pivot(spark, sf_dir):
+    return A.maintenance_pivot(A.maintenance_summary(_m(spark, sf_dir).maintenance_trips))

@@ -386,6 +386,12 @@ FINAL = {
     "maintenance_summary": f"""SELECT workshop_name, maintenance_duration_bucket, count(*) AS trips,
         {_rr('sum(' + _tenths('duration_hours') + ')', 'count(duration_hours) * 10')} AS avg_hours,
         max(duration_days) AS max_days FROM maint GROUP BY 1, 2 ORDER BY 1, 3 DESC, 2""",
+    "maintenance_pivot": """SELECT workshop_name,
+        CAST(count(*) FILTER (WHERE maintenance_duration_bucket = 'same_day') AS BIGINT) AS "same_day",
+        CAST(count(*) FILTER (WHERE maintenance_duration_bucket = 'short_term_1d+') AS BIGINT) AS "short_term_1d+",
+        CAST(count(*) FILTER (WHERE maintenance_duration_bucket = 'medium_term_7d+') AS BIGINT) AS "medium_term_7d+",
+        CAST(count(*) FILTER (WHERE maintenance_duration_bucket = 'long_term_30d+') AS BIGINT) AS "long_term_30d+"
+        FROM maint GROUP BY 1 ORDER BY 1""",
     "check_maintenance_count": """SELECT count(*) AS maintenance_count FROM maint HAVING count(*) > 2000""",
     "check_time_order": """SELECT rental_id FROM fact WHERE end_date IS NOT NULL AND end_date < start_date""",
     "fact_rule_violations": """SELECT rental_id, 'invalid_duration' AS violation FROM fact WHERE duration_sec <= 0
