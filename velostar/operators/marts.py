@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velostar.config import DEFAULT, Config
-from velostar.functions.calendar import month_start_ts
+from velostar.functions.calendar import date_key, month_start_ts
 from velostar.functions.geo import great_circle_km
 from velostar.functions.numeric import hundredths, rounded_ratio, safe_pct, tenths
+from velostar.operators.dimensions import model_category
 from velostar.operators.joins import checked_broadcast
 from velostar.session import materialize
 
@@ -52,20 +53,29 @@ def _stations(dim_station: DataFrame, cols: list[str], cfg: Config) -> DataFrame
 def station_demand(fact: DataFrame, dim_station: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     """Departures and arrivals per station, start hour and weekend flag.
 
-    Departure groups (id, name) and arrival groups (id, name) pair on id, hour and
-    weekend flag in a full join of the two aggregates, so an id seen under two names
-    multiplies rows, as the mart defines. Zero-dock stations are dropped.
+    One pass tags each rental as a departure (start id, start name) and an arrival
+    (end id, end name) and counts both in one aggregate, stored once; its departure
+    and arrival groups then pair on id, hour and weekend flag in a full join, so an id
+    seen under two names multiplies rows, as the mart defines. Zero-dock stations are
+    dropped.
     """
-    f = fact.where(~F.col("is_anomalous_duration") & ~F.col("is_round_trip")).withColumn(
-        "_hour", F.hour("start_date").cast("long"))
-    dep = (f.where(F.col("start_station_id").isNotNull())
-           .groupBy(F.col("start_station_id").alias("d_id"), F.col("start_station_name").alias("d_name"),
-                    F.col("_hour").alias("d_hour"), F.col("is_weekend").alias("d_wk"))
-           .agg(F.count(F.lit(1)).alias("departures")))
-    arr = (f.where(F.col("end_station_id").isNotNull())
-           .groupBy(F.col("end_station_id").alias("a_id"), F.col("end_station_name").alias("a_name"),
-                    F.col("_hour").alias("a_hour"), F.col("is_weekend").alias("a_wk"))
-           .agg(F.count(F.lit(1)).alias("arrivals")))
+    f = fact.where(~F.col("is_anomalous_duration") & ~F.col("is_round_trip"))
+    sides = f.select(
+        F.hour("start_date").cast("long").alias("hr"), F.col("is_weekend").alias("wk"),
+        F.inline(F.array(
+            F.struct(F.lit(True).alias("is_dep"), F.col("start_station_id").alias("id"),
+                     F.col("start_station_name").alias("nm")),
+            F.struct(F.lit(False).alias("is_dep"), F.col("end_station_id").alias("id"),
+                     F.col("end_station_name").alias("nm")),
+        ))).where(F.col("id").isNotNull())
+    counts = materialize(sides.groupBy("is_dep", "id", "nm", "hr", "wk").agg(F.count(F.lit(1)).alias("n")),
+                         "station-demand-counts")
+    dep = counts.where(F.col("is_dep")).select(
+        F.col("id").alias("d_id"), F.col("nm").alias("d_name"), F.col("hr").alias("d_hour"),
+        F.col("wk").alias("d_wk"), F.col("n").alias("departures"))
+    arr = counts.where(~F.col("is_dep")).select(
+        F.col("id").alias("a_id"), F.col("nm").alias("a_name"), F.col("hr").alias("a_hour"),
+        F.col("wk").alias("a_wk"), F.col("n").alias("arrivals"))
     j = dep.join(arr, (F.col("d_id") == F.col("a_id")) & (F.col("d_hour") == F.col("a_hour"))
                  & (F.col("d_wk") == F.col("a_wk")), "full")
     deps = F.coalesce(F.col("departures"), F.lit(0)).cast("long")
@@ -295,28 +305,29 @@ def workshop_bikes(staged: DataFrame) -> DataFrame:
 
 
 def bike_utilisation(fact: DataFrame, staged: DataFrame, dim_bike: DataFrame) -> DataFrame:
-    """Per-bike usage over the fact, workshop history and retirement risk.
-
-    Aggregates first; the joins then meet one row per bike on each side, all
-    partitioned by ``bike_id``.
-    """
+    """Per-bike usage over the fact, workshop history and retirement risk, from the
+    three separately built inputs (aggregated first, then joined by ``bike_id``)."""
     f = _with_hundredths(fact.where(F.col("bike_id").isNotNull()))
     agg = f.groupBy("bike_id").agg(
         F.count(F.lit(1)).alias("total_rentals"),
-        rounded_ratio(F.sum(_H), F.lit(6000), 1).alias("total_hours_ridden"),
-        mean_minutes_1dp().alias("avg_trip_min"),
+        F.sum(_H).alias("_sh"), F.count(_H).alias("_ch"),
         F.min("start_date").alias("first_rental"),
         F.max("start_date").alias("last_rental"),
         F.count_if(F.col("is_anomalous_duration")).cast("long").alias("anomalous_rentals"),
     )
-    days = F.datediff(F.to_date("last_rental"), F.to_date("first_rental")).cast("long")
     ws = workshop_bikes(staged).withColumn("_ws", F.lit(True))
     db = dim_bike.select("bike_id", "bike_model", "model_category", "exceeds_retirement_threshold")
-    out = agg.join(ws, "bike_id", "left").join(db, "bike_id", "left")
+    return _utilisation_columns(agg.join(ws, "bike_id", "left").join(db, "bike_id", "left"))
+
+
+def _utilisation_columns(out: DataFrame) -> DataFrame:
+    days = F.datediff(F.to_date("last_rental"), F.to_date("first_rental")).cast("long")
     has_ws = F.coalesce(F.col("_ws"), F.lit(False))
     return out.select(
-        "bike_id", "total_rentals", "total_hours_ridden", "avg_trip_min", "first_rental",
-        "last_rental", days.alias("active_lifespan_days"), "anomalous_rentals",
+        "bike_id", F.col("total_rentals").cast("long").alias("total_rentals"),
+        rounded_ratio(F.col("_sh"), F.lit(6000), 1).alias("total_hours_ridden"),
+        rounded_ratio(F.col("_sh"), F.col("_ch") * 100, 1).alias("avg_trip_min"),
+        "first_rental", "last_rental", days.alias("active_lifespan_days"), "anomalous_rentals",
         has_ws.alias("has_workshop_record"), "bike_model", "model_category",
         "exceeds_retirement_threshold",
         rounded_ratio(F.col("total_rentals"), days, 1).alias("avg_rentals_per_day"),
@@ -324,6 +335,62 @@ def bike_utilisation(fact: DataFrame, staged: DataFrame, dim_bike: DataFrame) ->
     ).orderBy(F.col("total_rentals").desc(), F.col("bike_id").asc())
 
 
+def bike_utilisation_one_pass(staged: DataFrame, dim_date: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+    """The bike utilisation mart from a single pass over staged rentals.
+
+    Fact rows, bike-dimension rows and workshop returns are all subsets of staged
+    rentals, so one aggregate by (bike, model) computes the three at once. A fact row
+    counts as many times as its date appears in the calendar (as the fact's calendar
+    join does); the calendar's per-date multiplicity is broadcast after a size check.
+    """
+    mult, _ = checked_broadcast(
+        dim_date.groupBy("date_id").agg(F.count(F.lit(1)).alias("_mult")), cfg=cfg)
+    s = (staged.where(F.col("bike_id").isNotNull())
+         .withColumn("date_id", date_key(F.col("start_date")))
+         .join(mult, "date_id", "left")
+         .withColumn("_w", F.coalesce(F.col("_mult"), F.lit(1)).cast("long"))
+         .withColumn(_H, hundredths(F.col("duration_min"))))
+    in_fact = F.coalesce(~F.col("is_invalid_duration") & ~F.col("is_end_before_start")
+                         & ~F.col("is_incomplete_trip") & ~F.col("is_maintenance_trip")
+                         & ~F.col("is_ghost_end"), F.lit(False))
+    in_dim = F.coalesce(~F.col("is_maintenance_trip") & ~F.col("is_incomplete_trip")
+                        & ~F.col("is_invalid_duration") & ~F.col("is_ghost_end"), F.lit(False))
+    w = F.col("_w")
+    per_model = s.groupBy("bike_id", "bike_model").agg(
+        F.sum(F.when(in_fact, w)).alias("f_n"),
+        F.sum(F.when(in_fact, w * F.col(_H))).alias("f_sh"),
+        F.sum(F.when(in_fact & F.col(_H).isNotNull(), w)).alias("f_ch"),
+        F.min(F.when(in_fact, F.col("start_date"))).alias("f_mn"),
+        F.max(F.when(in_fact, F.col("start_date"))).alias("f_mx"),
+        F.sum(F.when(in_fact & F.col("is_anomalous_duration"), w)).alias("f_an"),
+        F.count_if(in_dim).alias("d_n"),
+        F.sum(F.when(in_dim, F.col("duration_sec"))).alias("d_s"),
+        F.max(F.when(in_dim, F.lit(1))).alias("d_any"),
+        F.bool_or(F.coalesce(F.col("is_maintenance_trip"), F.lit(False))).alias("ws"),
+    )
+    per_bike = per_model.groupBy("bike_id").agg(
+        F.sum("f_n").alias("total_rentals"), F.sum("f_sh").alias("_sh"), F.sum("f_ch").alias("_ch"),
+        F.min("f_mn").alias("first_rental"), F.max("f_mx").alias("last_rental"),
+        F.sum("f_an").alias("anomalous_rentals"),
+        F.sum("d_n").alias("d_n"), F.sum("d_s").alias("d_s"),
+        F.max(F.when(F.col("d_any") == 1, F.col("bike_model"))).alias("_model"),
+        F.bool_or("ws").alias("_ws"),
+    ).where(F.col("total_rentals") > 0)
+    has_dim = F.col("d_n") > 0
+    model = F.coalesce(F.col("_model"), F.lit("Unknown"))
+    hours = rounded_ratio(F.col("d_s"), F.lit(3600), 1)
+    out = per_bike.select(
+        "bike_id", "total_rentals", "_sh", "_ch", "first_rental", "last_rental",
+        F.coalesce(F.col("anomalous_rentals"), F.lit(0)).cast("long").alias("anomalous_rentals"),
+        F.when(F.col("_ws"), F.lit(True)).alias("_ws"),
+        F.when(has_dim, model).alias("bike_model"),
+        F.when(has_dim, model_category(model)).alias("model_category"),
+        F.when(has_dim, (F.col("d_n") > cfg.retirement_rentals) | (hours > cfg.retirement_hours))
+        .alias("exceeds_retirement_threshold"),
+    )
+    return _utilisation_columns(out)
+
+
 # M9 -------------------------------------------------------------------------------
 
 # Workshop names recognised in end-station names, first match wins.

@@ -89,7 +89,7 @@ class Model:
 
     @cached_property
     def bike_utilisation(self) -> DataFrame:
-        return marts.bike_utilisation(self.fact, self.staged, self.dim_bike)
+        return marts.bike_utilisation_one_pass(self.staged, self.dim_date, self.cfg)
 
     @cached_property
     def maintenance_trips(self) -> DataFrame:
