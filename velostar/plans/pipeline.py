@@ -8,6 +8,8 @@ read stored data rather than recomputing the lineage.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,6 +109,9 @@ LAYER_OF = {
 }
 
 
+log = logging.getLogger("velostar")
+
+
 class RepeatedDates(RuntimeError):
     """The calendar repeats a date key, which would multiply fact rows."""
 
@@ -125,8 +130,11 @@ def run_full_build(spark: SparkSession, source_root: str, out_root: str, cfg: Co
     pub["stg_stations"] = sinks.publish(m.staged_stations, out_root, "staging", "stg_stations")
     pub["dim_date"] = sinks.publish(m.dim_date, out_root, "dimensions", "dim_date")
     repeated = dimensions.repeated_date_ids(pub["dim_date"]).count()
-    if repeated and fail_on_repeated_dates:
-        raise RepeatedDates(f"dim_date repeats {repeated} date_id values")
+    if repeated:
+        if fail_on_repeated_dates:
+            raise RepeatedDates(f"dim_date repeats {repeated} date_id values")
+        log.warning("dim_date repeats %d date_id values; their rentals appear once per calendar row",
+                    repeated)
     pub["dim_station"] = sinks.publish(m.dim_station, out_root, "dimensions", "dim_station")
     pub["dim_bike"] = sinks.publish(m.dim_bike, out_root, "dimensions", "dim_bike")
     # Downstream steps read the stored dimensions.

@@ -7,6 +7,7 @@ Writes go through Spark's committers only. Files are replaced by overwrite modes
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Mapping
 
@@ -19,6 +20,7 @@ from velostar.operators import cleaning, dimensions, facts
 from velostar.sources.schemas import RAW_COLUMNS
 
 LAYERS = ("staging", "dimensions", "facts", "marts")
+log = logging.getLogger("velostar")
 
 
 class SchemaChanged(ValueError):
@@ -126,6 +128,10 @@ def load_fact_incremental(spark: SparkSession, trips: DataFrame, holidays: DataF
             mark = str(mark)
     staged = cleaning.stage_hires(trips, cfg)
     dim_date = dimensions.build_dim_date(spark, holidays, disruptions, cfg)
+    repeated = dimensions.repeated_date_ids(dim_date).count()
+    if repeated:
+        log.warning("dim_date repeats %d date_id values; their rentals appear once per calendar row",
+                    repeated)
     fact = facts.with_start_month(facts.fact_rentals(staged, dim_date, cfg))
     if mark is None:
         _write_state(spark, path, None, "pending")
