@@ -120,8 +120,8 @@ def run_full_build(spark: SparkSession, source_root: str, out_root: str, cfg: Co
                    fail_on_repeated_dates: bool = False) -> DataFrame:
     """Build and publish every object, run the checks, and report (layer, name, row_count).
 
-    Repeated calendar dates are reported (as the ``unique:dim_date.date_id`` check and in
-    the returned ``repeated_dates`` count) before the fact is written; with
+    Repeated calendar dates are reported (a logged warning, and the
+    ``unique:dim_date.date_id`` check) before the fact is written; with
     ``fail_on_repeated_dates`` the build stops there instead.
     """
     m = Model(spark, source_root, cfg)

@@ -66,28 +66,53 @@ def start_hire_ingest(spark: SparkSession, source_dir: str, name_map: DataFrame,
 
 # Keyed results kept as versioned snapshots -------------------------------------------
 
-def _upsert_snapshot(batch: DataFrame, path: str, keys: list[str]) -> None:
+_ALL = "all"
+
+
+def _upsert_snapshot(batch: DataFrame, path: str, keys: list[str], part_col: str | None = None) -> None:
     """Merge ``batch`` (absolute values per key) into the table at ``path``.
 
-    Every merge writes a complete new version and then moves the pointer, so a stop
-    mid-write leaves the previous version current; re-applying the same batch gives
-    the same table because rows carry totals, not increments.
+    The table is split into parts (months of ``part_col``, or one part). Only the
+    parts a batch touches are rewritten: their merged rows go to a new version folder
+    and then the pointer table, one row per part, is replaced. A stop mid-write leaves
+    the previous versions current, and re-applying a batch gives the same table
+    because rows carry totals, not increments.
     """
     spark = batch.sparkSession
     pointer = f"{path}/_current"
-    merged = batch
+    part = F.date_format(F.col(part_col), "yyyy-MM") if part_col else F.lit(_ALL)
+    # The micro-batch feeds several actions below; keep it for the duration of the merge.
+    batch = batch.withColumn("_part", part).persist()
+    try:
+        _merge_parts(spark, batch, path, pointer, keys, part)
+    finally:
+        batch.unpersist()
+
+
+def _merge_parts(spark: SparkSession, batch: DataFrame, path: str, pointer: str, keys: list[str], part) -> None:
+    touched = [r["_part"] for r in batch.select("_part").distinct().collect()]
+    if not touched:
+        return
+    current = {}
     if _path_exists(spark, pointer):
-        version = spark.read.json(pointer).first()["version"]
-        old = spark.read.parquet(f"{path}/{version}")
+        current = {r["part"]: r["location"] for r in spark.read.json(pointer).collect()}
+    merged = batch
+    old_paths = [current[p] for p in touched if p in current]
+    if old_paths:
+        old = spark.read.parquet(*old_paths).withColumn("_part", part)
         merged = old.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-    version = f"v-{uuid.uuid4().hex[:12]}"
-    merged.write.mode("overwrite").parquet(f"{path}/{version}")
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").json(pointer)
+    version = f"{path}/v-{uuid.uuid4().hex[:12]}"
+    merged.write.mode("overwrite").partitionBy("_part").parquet(version)
+    for p in touched:
+        current[p] = f"{version}/_part={p}"
+    rows = sorted(current.items())
+    spark.createDataFrame(rows, "part string, location string").coalesce(1).write.mode("overwrite").json(pointer)
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    version = spark.read.json(f"{path}/_current").first()["version"]
-    return spark.read.parquet(f"{path}/{version}")
+    """The current rows of a table kept by :func:`_upsert_snapshot`."""
+    locations = [r["location"] for r in spark.read.json(f"{path}/_current").collect()]
+    return spark.read.parquet(*locations)
 
 
 def start_station_hourly_departures(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
@@ -103,7 +128,8 @@ def start_station_hourly_departures(spark: SparkSession, source_dir: str, target
               .agg(F.count(F.lit(1)).alias("departures"))
               .select("start_station_id", F.col("window.start").alias("window_start"), "departures"))
     return _start(counts, checkpoint, available_now, "station_hourly",
-                  foreach_batch=lambda df, _id: _upsert_snapshot(df, target, ["start_station_id", "window_start"]))
+                  foreach_batch=lambda df, _id: _upsert_snapshot(
+                      df, target, ["start_station_id", "window_start"], part_col="window_start"))
 
 
 def start_bike_last_position(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
