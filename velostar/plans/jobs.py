@@ -30,7 +30,9 @@ def _m(spark: SparkSession, sf_dir: str, cfg: Config = DEFAULT) -> Model:
 # Staging and dimensions ---------------------------------------------------------
 
 def stage_hires(spark, sf_dir):
-    return _m(spark, sf_dir).staged
+    staged = _m(spark, sf_dir).staged
+    staged.createOrReplaceTempView("stg_cycle_hire")
+    return staged
 
 
 def station_name_map(spark, sf_dir):
@@ -38,7 +40,9 @@ def station_name_map(spark, sf_dir):
 
 
 def stage_stations(spark, sf_dir):
-    return _m(spark, sf_dir).staged_stations
+    staged = _m(spark, sf_dir).staged_stations
+    staged.createOrReplaceTempView("stg_stations")
+    return staged
 
 
 def build_dim_date(spark, sf_dir):
