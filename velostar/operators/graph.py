@@ -40,6 +40,7 @@ def station_flow_rank(fact: DataFrame, damping: float = 0.85, tol: float = 1e-10
     if n == 0:
         return nodes.select("station_id", F.lit(None).cast("double").alias("rank"))
     ranks = nodes.select("station_id", F.lit(1.0 / n).alias("rank"))
+    # The normalising sum runs over one row per station, a set bounded by the network.
     everything = Window.partitionBy()
     it = 0
     while it < max_iter:
