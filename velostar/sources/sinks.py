@@ -72,12 +72,14 @@ def require_same_schema(df: DataFrame, path: str) -> None:
 def write_fact(fact: DataFrame, path: str, replace_all: bool = True) -> None:
     """Store the fact partitioned by start month, rows clustered by start then end station.
 
-    Range partitioning on (month, start id, end id, rental id) keeps each file within a
-    month and sorted, and splits even a single hot station pair across tasks.
+    Rows are shuffled by month with Spark's rebalance hint, so adaptive execution
+    splits an oversized month into evenly sized tasks (no sampling pass over the
+    input, as range partitioning would need), and each task sorts its rows by start
+    and end station so Parquet row groups can be skipped on station filters.
     """
     f = fact if "start_month" in fact.columns else facts.with_start_month(fact)
-    keys = ["start_month", "start_station_id", "end_station_id", "rental_id"]
-    out = f.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    out = (f.hint("rebalance", "start_month")
+           .sortWithinPartitions("start_month", "start_station_id", "end_station_id", "rental_id"))
     (out.write.mode("overwrite")
      .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
      .partitionBy("start_month").parquet(path))
