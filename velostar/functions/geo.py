@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Kilometres per degree of central angle on the reference sphere.
+# Kilometres per degree of central angle on the sphere used for distances.
 KM_PER_DEGREE = 111.045
 
 

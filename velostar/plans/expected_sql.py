@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the queries return, written
+"""Expected results as SQL (DuckDB dialect): what each query returns, written
 independently of the DataFrame code and used by the tests to cross-check it.
 
 Every statement reads the five source tables by name (cycle_hire,
@@ -525,7 +525,7 @@ FINAL = {
 }
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Complete statements, keyed by query name."""
     return {name: f"WITH {BASE}\n{body}" if not body.lstrip().upper().startswith("WITH")
             else body.replace("WITH ", f"WITH {BASE},\n", 1)
