@@ -32,8 +32,20 @@ from velostar.sources import schemas
 from velostar.sources.sinks import _path_exists
 
 
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+
+
 def delivery_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """The delivered rental records as a stream (the 14 raw columns)."""
+    """The delivered rental records as a stream (the 14 raw columns).
+
+    State (every rental id seen, running counts) can grow large, so the RocksDB state
+    store replaces Spark's default in-memory provider; a provider the session chose
+    itself is kept.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(key, DEFAULT_STATE_STORE) == DEFAULT_STATE_STORE:
+        spark.conf.set(key, STATE_STORE)
     return (spark.readStream.schema(schemas.TRIPS)
             .option("maxFilesPerTrigger", max_files_per_trigger)
             .parquet(source_dir))
