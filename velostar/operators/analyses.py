@@ -635,3 +635,22 @@ def high_water_month(spark: SparkSession, trips: DataFrame, lookback_months: int
     row = trips.agg(F.add_months(F.trunc(F.to_date(F.max("start_date")), "month"), -lookback_months)
                     .alias("m")).first()
     return None if row is None else row["m"]
+
+
+def station_monthly_flow(fact: DataFrame) -> DataFrame:
+    """Per station and UTC month: departures (by start month), arrivals (by end month,
+    when the rental has an end time), net flow and imbalance %, unrounded. One scan
+    emits a departure and an arrival per rental and one aggregate counts both."""
+    moves = fact.select(F.inline(F.array(
+        F.struct(F.col("start_station_id").alias("station_id"),
+                 month_start_date(F.col("start_date")).alias("month_start"),
+                 F.lit(1).alias("dep"), F.lit(0).alias("arr")),
+        F.struct(F.when(F.col("end_date").isNotNull(), F.col("end_station_id")).alias("station_id"),
+                 month_start_date(F.col("end_date")).alias("month_start"), F.lit(0).alias("dep"), F.lit(1).alias("arr")),
+    ))).where(F.col("station_id").isNotNull())
+    agg = moves.groupBy("station_id", "month_start").agg(
+        F.sum("dep").cast("long").alias("departures"), F.sum("arr").cast("long").alias("arrivals"))
+    net = F.col("departures") - F.col("arrivals")
+    return agg.select("station_id", "month_start", "departures", "arrivals", net.alias("net_flow"),
+                      F.try_divide(net.cast("double") * 100, (F.col("departures") + F.col("arrivals")).cast("double"))
+                      .alias("imbalance_pct"))

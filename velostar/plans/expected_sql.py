@@ -392,6 +392,24 @@ FINAL = {
         CAST(count(*) FILTER (WHERE maintenance_duration_bucket = 'medium_term_7d+') AS BIGINT) AS "medium_term_7d+",
         CAST(count(*) FILTER (WHERE maintenance_duration_bucket = 'long_term_30d+') AS BIGINT) AS "long_term_30d+"
         FROM maint GROUP BY 1 ORDER BY 1""",
+    "station_monthly_flow": """SELECT station_id, month_start, CAST(sum(dep) AS BIGINT) AS departures,
+        CAST(sum(arr) AS BIGINT) AS arrivals, CAST(sum(dep) - sum(arr) AS BIGINT) AS net_flow,
+        100.0 * (sum(dep) - sum(arr)) / (sum(dep) + sum(arr)) AS imbalance_pct
+        FROM (SELECT start_station_id AS station_id, CAST(date_trunc('month', start_date) AS DATE) AS month_start,
+                     1 AS dep, 0 AS arr FROM fact WHERE start_station_id IS NOT NULL
+              UNION ALL SELECT end_station_id, CAST(date_trunc('month', end_date) AS DATE), 0, 1 FROM fact
+              WHERE end_station_id IS NOT NULL AND end_date IS NOT NULL) u
+        GROUP BY 1, 2""",
+    "relocation_flows": """WITH b AS (SELECT DISTINCT * FROM fact WHERE bike_id IS NOT NULL),
+        p AS (SELECT start_date, start_station_id, lag(rental_id) OVER w AS prev_id,
+                     lag(end_station_id) OVER w AS prev_end
+              FROM b WINDOW w AS (PARTITION BY bike_id ORDER BY start_date NULLS FIRST, rental_id NULLS FIRST,
+                                  end_date NULLS FIRST, end_station_id NULLS FIRST))
+        SELECT CAST(date_trunc('month', start_date) AS DATE) AS month_start, prev_end AS from_station_id,
+          start_station_id AS to_station_id, count(*) AS relocations
+        FROM p WHERE prev_id IS NOT NULL AND prev_end IS NOT NULL AND start_station_id IS NOT NULL
+          AND prev_end <> start_station_id
+        GROUP BY 1, 2, 3""",
     "check_maintenance_count": """SELECT count(*) AS maintenance_count FROM maint HAVING count(*) > 2000""",
     "check_time_order": """SELECT rental_id FROM fact WHERE end_date IS NOT NULL AND end_date < start_date""",
     "fact_rule_violations": """SELECT rental_id, 'invalid_duration' AS violation FROM fact WHERE duration_sec <= 0

@@ -399,3 +399,11 @@ def rebalancing_plan(spark, sf_dir):
 
 def maintenance_pivot(spark, sf_dir):
     return A.maintenance_pivot(A.maintenance_summary(_m(spark, sf_dir).maintenance_trips))
+
+
+def station_monthly_flow(spark, sf_dir):
+    return A.station_monthly_flow(_m(spark, sf_dir).fact)
+
+
+def relocation_flows(spark, sf_dir):
+    return sequences.relocation_flows(_m(spark, sf_dir).fact)
