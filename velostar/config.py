@@ -37,8 +37,6 @@ class Config:
     maintenance_ceiling: int = 2_000
     # Dimensions up to this many rows are broadcast; larger ones are shuffle-joined.
     broadcast_row_limit: int = 2_000_000
-    # Stored tables up to this size on disk are broadcast without counting rows.
-    broadcast_bytes_limit: int = 8 * 1024 * 1024
     # "exact" uses the lower median; "approx" uses a quantile sketch.
     median_mode: str = "exact"
     median_accuracy: int = 1_000

@@ -8,22 +8,16 @@ from pyspark.sql import functions as F
 from velostar.config import DEFAULT, Config
 
 
-def plan_size_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate; exact on-disk bytes for a plain table scan."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def checked_broadcast(small: DataFrame, size_probe: DataFrame | None = None,
                       cfg: Config = DEFAULT) -> tuple[DataFrame, bool]:
     """Broadcast ``small`` only when its size is known to be small.
 
-    A table whose estimated size is within ``cfg.broadcast_bytes_limit`` (for stored
-    tables this is their real size on disk) is broadcast without running a job.
-    Otherwise its rows (or those of ``size_probe``, a cheap input whose row count
-    bounds it) are counted and compared with ``cfg.broadcast_row_limit``; beyond it
-    the caller's join stays a shuffle join. Returns the frame and the decision.
+    Its rows (or those of ``size_probe``, a cheap input whose row count bounds it) are
+    counted and compared with ``cfg.broadcast_row_limit``; beyond it the caller's join
+    stays a shuffle join. Only small inputs and stored tables are probed, so the
+    count is cheap. Returns the frame and the decision.
     """
     probe = small if size_probe is None else size_probe
-    if plan_size_bytes(probe) <= cfg.broadcast_bytes_limit or probe.count() <= cfg.broadcast_row_limit:
+    if probe.count() <= cfg.broadcast_row_limit:
         return F.broadcast(small), True
     return small, False

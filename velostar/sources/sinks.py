@@ -14,6 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from velostar.config import DEFAULT, Config
 from velostar.operators import cleaning, dimensions, facts
@@ -27,11 +28,15 @@ class SchemaChanged(ValueError):
     """An increment's columns or types differ from the stored fact."""
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def try_read(spark: SparkSession, fmt: str, path: str) -> DataFrame | None:
+    """Read a stored table, or None when the path is missing or holds no data files."""
+    try:
+        return spark.read.format(fmt).load(path)
+    except AnalysisException as e:
+        cond = e.getCondition() or ""
+        if cond in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA") or "does not exist" in str(e):
+            return None
+        raise
 
 
 def table_path(root: str, layer: str, name: str) -> str:
@@ -59,10 +64,10 @@ def publish(df: DataFrame, root: str, layer: str, name: str) -> DataFrame:
 
 def require_same_schema(df: DataFrame, path: str) -> None:
     """Stop when ``df``'s column names or types differ from the table stored at ``path``."""
-    spark = df.sparkSession
-    if not _path_exists(spark, path):
+    stored_df = try_read(df.sparkSession, "parquet", path)
+    if stored_df is None:
         return
-    stored = spark.read.parquet(path).schema
+    stored = stored_df.schema
     want = [(f.name, f.dataType.simpleString()) for f in stored.fields]
     got = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
     if sorted(want) != sorted(got):
@@ -86,10 +91,8 @@ def write_fact(fact: DataFrame, path: str, replace_all: bool = True) -> None:
 
 
 def _read_state(spark: SparkSession, path: str):
-    state = f"{path.rstrip('/')}_load_state"
-    if not _path_exists(spark, state):
-        return None
-    row = spark.read.json(state).first()
+    state = try_read(spark, "json", f"{path.rstrip('/')}_load_state")
+    row = None if state is None else state.first()
     return None if row is None else row.asDict()
 
 
@@ -102,9 +105,10 @@ def _write_state(spark: SparkSession, path: str, mark, status: str) -> None:
 
 def stored_high_water(spark: SparkSession, path: str, lookback_months: int = 0):
     """First day of the month of the stored maximum start, moved back; None if empty."""
-    if not _path_exists(spark, path):
+    stored = try_read(spark, "parquet", path)
+    if stored is None:
         return None
-    row = spark.read.parquet(path).agg(
+    row = stored.agg(
         F.add_months(F.trunc(F.to_date(F.max("start_date")), "month"), -lookback_months).alias("m")).first()
     return None if row is None else row["m"]
 
@@ -173,8 +177,9 @@ def merge_current_hires(spark: SparkSession, trips: DataFrame, updates: DataFram
     """
     pointer = f"{path.rstrip('/')}/_current"
     current = None
-    if _path_exists(spark, pointer):
-        version = spark.read.json(pointer).first()["version"]
+    stored_pointer = try_read(spark, "json", pointer)
+    if stored_pointer is not None:
+        version = stored_pointer.first()["version"]
         current = spark.read.parquet(f"{path.rstrip('/')}/{version}")
     merged = current_hires(trips, updates, current)
     version = f"v-{uuid.uuid4().hex[:12]}"

@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from velostar.config import DEFAULT, Config
 from velostar.operators import cleaning
 from velostar.sources import schemas
-from velostar.sources.sinks import _path_exists
+from velostar.sources.sinks import try_read
 
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -106,8 +106,9 @@ def _merge_parts(spark: SparkSession, batch: DataFrame, path: str, pointer: str,
     if not touched:
         return
     current = {}
-    if _path_exists(spark, pointer):
-        current = {r["part"]: r["location"] for r in spark.read.json(pointer).collect()}
+    stored_pointer = try_read(spark, "json", pointer)
+    if stored_pointer is not None:
+        current = {r["part"]: r["location"] for r in stored_pointer.collect()}
     merged = batch
     old_paths = [current[p] for p in touched if p in current]
     if old_paths:
