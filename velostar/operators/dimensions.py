@@ -51,15 +51,17 @@ def calendar_attributes(spine: DataFrame) -> DataFrame:
     )
 
 
-def dim_date(calendar: DataFrame, holidays: DataFrame, disruptions: DataFrame) -> DataFrame:
+def dim_date(calendar: DataFrame, holidays: DataFrame, disruptions: DataFrame,
+             holiday_rows: int | None = None, event_rows: int | None = None) -> DataFrame:
     """Calendar with holiday and disruption attributes, matched by exact date.
 
     A date listed n times in either input appears n times (the product for both);
-    ``repeated_date_ids`` reports such dates before the fact is built.
+    ``repeated_date_ids`` reports such dates before the fact is built. Known row
+    counts of the two inputs spare their size checks.
     """
-    h, _ = checked_broadcast(holidays.select(F.col("holiday_date")))
+    h, _ = checked_broadcast(holidays.select(F.col("holiday_date")), max_rows=holiday_rows)
     e, _ = checked_broadcast(
-        disruptions.select("event_date", "event_name", "event_type", "expected_impact"))
+        disruptions.select("event_date", "event_name", "event_type", "expected_impact"), max_rows=event_rows)
     joined = (
         calendar.join(h, calendar["date"] == h["holiday_date"], "left")
         .join(e, F.col("date") == e["event_date"], "left")
@@ -76,9 +78,22 @@ def dim_date(calendar: DataFrame, holidays: DataFrame, disruptions: DataFrame) -
 
 
 def build_dim_date(spark: SparkSession, holidays: DataFrame, disruptions: DataFrame,
-                   cfg: Config = DEFAULT) -> DataFrame:
+                   cfg: Config = DEFAULT, holiday_rows: int | None = None,
+                   event_rows: int | None = None) -> DataFrame:
     return dim_date(calendar_attributes(date_spine(spark, cfg.calendar_start, cfg.calendar_end)),
-                    holidays, disruptions)
+                    holidays, disruptions, holiday_rows, event_rows)
+
+
+def calendar_days(cfg: Config = DEFAULT) -> int:
+    """Days in the calendar, both ends included."""
+    return (cfg.calendar_end - cfg.calendar_start).days + 1
+
+
+def dim_date_row_bound(holiday_rows: int, event_rows: int, cfg: Config = DEFAULT) -> int:
+    """An upper bound on the calendar's rows: one per day, plus at most one extra row
+    per (holiday row, event row) pair, since a day with h holidays and e events has
+    max(1, h) * max(1, e) <= 1 + h * e rows."""
+    return calendar_days(cfg) + holiday_rows * event_rows
 
 
 def repeated_date_ids(dim: DataFrame) -> DataFrame:

@@ -31,11 +31,13 @@ def customer_trips(staged: DataFrame) -> DataFrame:
     )
 
 
-def fact_rentals(staged: DataFrame, dim_date: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+def fact_rentals(staged: DataFrame, dim_date: DataFrame, cfg: Config = DEFAULT,
+                 dim_date_rows: int | None = None) -> DataFrame:
     """Customer rentals with date key, round-trip flag, segment and calendar attributes.
 
-    The calendar is broadcast after a row-count check, so no rental is shuffled. A date
-    with n calendar rows yields n fact rows, as in a plain left join.
+    The calendar is broadcast after a size check (``dim_date_rows``, a proven bound on
+    its rows, or else a row count), so no rental is shuffled. A date with n calendar
+    rows yields n fact rows, as in a plain left join.
     """
     trips = customer_trips(staged).select(
         "rental_id", "bike_id", "start_station_id", "end_station_id",
@@ -47,7 +49,7 @@ def fact_rentals(staged: DataFrame, dim_date: DataFrame, cfg: Config = DEFAULT)
         "is_anomalous_duration", "is_missing_end_id", "is_unknown_bike",
         "start_id_was_resolved", "bike_model",
     )
-    cal, _ = checked_broadcast(dim_date.select("date_id", *CALENDAR_COLUMNS), cfg=cfg)
+    cal, _ = checked_broadcast(dim_date.select("date_id", *CALENDAR_COLUMNS), cfg=cfg, max_rows=dim_date_rows)
     return trips.join(cal, "date_id", "left").select(*FACT_COLUMNS)
 
 

@@ -343,8 +343,10 @@ def bike_utilisation_one_pass(staged: DataFrame, dim_date: DataFrame, cfg: Confi
     counts as many times as its date appears in the calendar (as the fact's calendar
     join does); the calendar's per-date multiplicity is broadcast after a size check.
     """
+    # One row per calendar date: the configured span bounds it without a count.
     mult, _ = checked_broadcast(
-        dim_date.groupBy("date_id").agg(F.count(F.lit(1)).alias("_mult")), cfg=cfg)
+        dim_date.groupBy("date_id").agg(F.count(F.lit(1)).alias("_mult")), cfg=cfg,
+        max_rows=(cfg.calendar_end - cfg.calendar_start).days + 1)
     s = (staged.where(F.col("bike_id").isNotNull())
          .withColumn("date_id", date_key(F.col("start_date")))
          .join(mult, "date_id", "left")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from velostar.config import DEFAULT, Config
 from velostar.operators import analyses as A
-from velostar.operators import approx, cleaning, graph, marts, modeling, planning, quality, sequences
+from velostar.operators import approx, cleaning, dimensions, graph, marts, modeling, planning, quality, sequences
 from velostar.operators.facts import FACT_COLUMNS
 from velostar.plans import pipeline
 from velostar.plans.model import Model
@@ -384,7 +384,8 @@ def monthly_demand_forecast(spark, sf_dir):
 
 def station_hourly_demand_forecast(spark, sf_dir):
     m = _m(spark, sf_dir)
-    return modeling.station_hourly_demand_forecast(m.fact, m.dim_date)
+    return modeling.station_hourly_demand_forecast(m.fact, m.dim_date,
+                                                   max_calendar_days=dimensions.calendar_days(m.cfg))
 
 
 def workshop_visit_risk(spark, sf_dir):

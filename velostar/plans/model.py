@@ -45,9 +45,19 @@ class Model:
         return cleaning.stage_stations(self.src.stations)
 
     # dimensions ---------------------------------------------------------------
+    @cached_property
+    def calendar_input_rows(self) -> tuple[int, int]:
+        """Row counts of the holiday and disruption tables (two small counts)."""
+        return self.src.holidays.count(), self.src.disruptions.count()
+
     @cached_property
     def dim_date(self) -> DataFrame:
-        return dimensions.build_dim_date(self.spark, self.src.holidays, self.src.disruptions, self.cfg)
+        h, e = self.calendar_input_rows
+        return dimensions.build_dim_date(self.spark, self.src.holidays, self.src.disruptions, self.cfg, h, e)
+
+    @property
+    def dim_date_rows_bound(self) -> int:
+        return dimensions.dim_date_row_bound(*self.calendar_input_rows, self.cfg)
 
     @cached_property
     def flows(self) -> DataFrame:
@@ -64,7 +74,7 @@ class Model:
     # fact ---------------------------------------------------------------------
     @cached_property
     def fact(self) -> DataFrame:
-        return facts.fact_rentals(self.staged, self.dim_date, self.cfg)
+        return facts.fact_rentals(self.staged, self.dim_date, self.cfg, self.dim_date_rows_bound)
 
     # marts --------------------------------------------------------------------
     @cached_property

@@ -133,12 +133,14 @@ def load_fact_incremental(spark: SparkSession, trips: DataFrame, holidays: DataF
         if mark is not None:
             mark = str(mark)
     staged = cleaning.stage_hires(trips, cfg)
-    dim_date = dimensions.build_dim_date(spark, holidays, disruptions, cfg)
+    h_rows, e_rows = holidays.count(), disruptions.count()
+    dim_date = dimensions.build_dim_date(spark, holidays, disruptions, cfg, h_rows, e_rows)
     repeated = dimensions.repeated_date_ids(dim_date).count()
     if repeated:
         log.warning("dim_date repeats %d date_id values; their rentals appear once per calendar row",
                     repeated)
-    fact = facts.with_start_month(facts.fact_rentals(staged, dim_date, cfg))
+    fact = facts.with_start_month(facts.fact_rentals(
+        staged, dim_date, cfg, dimensions.dim_date_row_bound(h_rows, e_rows, cfg)))
     if mark is None:
         _write_state(spark, path, None, "pending")
         write_fact(fact, path, replace_all=True)
