@@ -4,10 +4,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velostar.llm import packing, phrase_index, quality, sharding, simhash, wordpiece
+from velostar.llm import (
+    language,
+    packing,
+    personal,
+    phrase_index,
+    pitman_yor,
+    quality,
+    sharding,
+    simhash,
+    substrings,
+    wordpiece,
+)
 from velostar.llm.workers import ship_package
 from velostar.session import materialize, run_folder
 
@@ -24,6 +35,47 @@ def tokenizer_text(spark: SparkSession, name: str, folder: str | None = None) ->
     return packing.read_tokenizer(spark, f"{folder or os.environ['TOKENIZER_DIR']}/{name}")
 
 
+def id_remainder(divisor: int) -> Column:
+    """Splits documents into learning and held-out ones, the same way in every run."""
+    return F.crc32(F.col("doc_id").cast("string")) % divisor
+
+
+def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of every document inside a 50-byte string that an earlier document has as well."""
+    return substrings.remove_repeats(read(spark, folder, "documents")).drop("kept")
+
+
+def text_probability(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document; one seventh of them is held out from learning."""
+    held_out = id_remainder(7) == 2
+    docs = read(spark, folder, "documents")
+    return pitman_yor.score_documents(docs, ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "spelt_score")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document; one third of them is held out from learning."""
+    held_out = id_remainder(3) == 1
+    docs = read(spark, folder, "documents")
+    return language.identify(docs, language.learn(docs.where(~held_out))).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts by kind, and all spans as text."""
+    docs = read(spark, folder, "documents")
+    found = personal.personal_data(docs, personal.learn(docs))
+
+    def listed(spans: Column) -> Column:
+        place = F.transform(spans, lambda s: F.struct(s["start"], F.array_position(F.array(*map(F.lit, personal.KINDS)), s["kind"]), s["end"], s["kind"].alias("kind")))
+        return F.array_join(F.transform(F.array_sort(place), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    kinds = F.col("base")["kind"]
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
+                        listed(F.concat("base", "added")).alias("spans"))
+
+
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Place every document in one of 24 shards of near-equal bytes, through virtual slots.
 
