@@ -55,21 +55,6 @@ def tenths(value_1dp: Column) -> Column:
     return F.round(value_1dp * 10).cast("long")
 
 
-def mean_1dp(hundredths_col: Column) -> Column:
-    """Aggregate: mean of a hundredths column, in units, at 1 dp (NULLs skipped)."""
-    return rounded_ratio(F.sum(hundredths_col), F.count(hundredths_col) * 100, 1)
-
-
-def sum_1dp(hundredths_col: Column, divisor: int) -> Column:
-    """Aggregate: ``sum(hundredths) / (100 * divisor)`` at 1 dp (NULL when all NULL)."""
-    return rounded_ratio(F.sum(hundredths_col), F.lit(100 * divisor), 1)
-
-
-def round_half_away(col: Column, digits: int = 1) -> Column:
-    """Round a double to ``digits`` places, halves away from zero (decimal semantics)."""
-    return F.round(col, digits)
-
-
 def safe_pct(num: Column, den: Column) -> Column:
     """``100 * num / den`` as an unrounded double, NULL when ``den`` is 0 or NULL."""
     return F.try_divide(num.cast("double") * 100, den.cast("double"))

@@ -601,12 +601,14 @@ def duplicate_rental_report(trips: DataFrame, updates: DataFrame) -> DataFrame:
     """Rental ids delivered more than once, with copies per source and the number of
     distinct versions.
 
-    Two aggregates: the first collapses exact copies map-side (so even a huge group
-    of copies shrinks before the shuffle); the second counts versions per id.
+    The repeated ids are found first, from the ids alone; only their rows are compared.
+    There, one aggregate collapses exact copies map-side (so even a huge group of copies
+    shrinks before the shuffle) and a second one counts versions per id.
     """
     both = (trips.select(*RAW_COLUMNS, F.lit(1).alias("_raw"), F.lit(0).alias("_upd"))
             .unionByName(updates.select(*RAW_COLUMNS, F.lit(0).alias("_raw"), F.lit(1).alias("_upd"))))
-    versions = both.groupBy(*RAW_COLUMNS).agg(F.sum("_raw").alias("_r"), F.sum("_upd").alias("_u"))
+    repeated = both.groupBy("rental_id").count().where("count > 1").select("rental_id")
+    versions = both.join(repeated, "rental_id", "left_semi").groupBy(*RAW_COLUMNS).agg(F.sum("_raw").alias("_r"), F.sum("_upd").alias("_u"))
     per_id = versions.groupBy("rental_id").agg(
         F.sum("_r").cast("long").alias("in_raw"), F.sum("_u").cast("long").alias("in_updates"),
         F.count(F.lit(1)).cast("long").alias("versions"))

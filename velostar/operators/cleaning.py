@@ -49,14 +49,18 @@ def station_name_map(trips: DataFrame) -> DataFrame:
 
 
 def resolve_start_station(trips: DataFrame, name_map: DataFrame, cfg: Config = DEFAULT,
-                          map_is_small: bool | None = None) -> DataFrame:
+                          map_is_small: bool | None = None, one_join: bool = False) -> DataFrame:
     """Fill a NULL start id from ``name_map`` by exact name; existing ids and all end ids
     are untouched. Adds ``start_id_was_resolved``.
 
     With a small map the lookup is a broadcast hash join and no rental moves. Otherwise
     only rentals lacking an id are shuffled to the map; the rest pass straight through.
+    With ``one_join`` the plan is the same for every map, as a restarted stream needs it,
+    and Spark chooses how to join.
     """
-    if map_is_small is None:
+    if one_join:
+        map_is_small = True
+    elif map_is_small is None:
         _, map_is_small = checked_broadcast(name_map, cfg=cfg)
     m = name_map.select(F.col("station_name").alias("_map_name"), F.col("resolved_id").alias("_map_id"))
 
@@ -68,7 +72,7 @@ def resolve_start_station(trips: DataFrame, name_map: DataFrame, cfg: Config = D
 
     if map_is_small:
         joined = trips.join(
-            F.broadcast(m),
+            m if one_join else F.broadcast(m),
             (F.col("start_station_name") == F.col("_map_name")) & F.col("start_station_id").isNull(),
             "left",
         )

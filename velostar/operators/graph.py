@@ -22,13 +22,14 @@ def station_edges(fact: DataFrame) -> DataFrame:
 
 
 def station_flow_rank(fact: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-                      max_iter: int = 300, check_every: int = 5) -> DataFrame:
+                      check_every: int = 5) -> DataFrame:
     """Weighted PageRank of stations; dangling stations spread their rank evenly.
 
     Each round is r'(v) = d * c(v) + (1 - d * sum(c)) / N, where c(v) is the rank
     flowing into v along out-weight-normalised edges. Because ranks sum to 1, the
     teleport and dangling terms together equal (1 - d * sum(c)) / N, so no separate
-    pass over dangling nodes is needed. Stops when the L1 change is below ``tol``.
+    pass over dangling nodes is needed. Runs until the L1 change is below ``tol``; each
+    round shrinks it by the factor ``damping``, so that point is always reached.
     """
     edges = materialize(station_edges(fact))
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_weight"))
@@ -42,8 +43,7 @@ def station_flow_rank(fact: DataFrame, damping: float = 0.85, tol: float = 1e-10
     ranks = nodes.select("station_id", F.lit(1.0 / n).alias("rank"))
     # The normalising sum runs over one row per station, a set bounded by the network.
     everything = Window.partitionBy()
-    it = 0
-    while it < max_iter:
+    while True:
         prev = ranks
         for _ in range(check_every):
             contrib = (norm.join(ranks.withColumnRenamed("station_id", "src"), "src")
@@ -53,16 +53,14 @@ def station_flow_rank(fact: DataFrame, damping: float = 0.85, tol: float = 1e-10
                 "station_id", (F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0))).alias("u"))
             ranks = u.select("station_id",
                              (F.col("u") + (F.lit(1.0) - F.sum("u").over(everything)) / n).alias("rank"))
-            it += 1
         ranks = materialize(ranks)
         delta = (ranks.join(prev.withColumnRenamed("rank", "prev"), "station_id")
                  .agg(F.sum(F.abs(F.col("rank") - F.col("prev"))).alias("d")).first()["d"])
-        if delta is not None and delta < tol:
-            break
-    return ranks
+        if delta < tol:
+            return ranks
 
 
-def route_graph_components(fact: DataFrame, max_iter: int = 1000) -> DataFrame:
+def route_graph_components(fact: DataFrame) -> DataFrame:
     """Connected components of the undirected station graph by min-label propagation.
 
     Each round every station takes the smallest label among itself and its
@@ -73,7 +71,7 @@ def route_graph_components(fact: DataFrame, max_iter: int = 1000) -> DataFrame:
     und = materialize(e.union(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
     labels = materialize(und.select(F.col("src").alias("station_id")).distinct()
                          .withColumn("label", F.col("station_id")))
-    for _ in range(max_iter):
+    while True:
         neigh = (und.join(labels.withColumnRenamed("station_id", "src"), "src")
                  .groupBy(F.col("dst").alias("station_id")).agg(F.min("label").alias("nl")))
         new = materialize(labels.join(neigh, "station_id", "left").select(

@@ -11,6 +11,8 @@ offers nearest first up to its need, and the grid widens when a round adds nothi
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,9 +37,12 @@ def _cells(df: DataFrame, size: float) -> DataFrame:
     return df.withColumn("ci", F.floor(F.col("latitude") / size)).withColumn("cj", F.floor(F.col("longitude") / size))
 
 
-def rebalancing_plan(dim_station: DataFrame, fact: DataFrame, cell_deg: float = 0.01,
-                     max_rounds: int = 40) -> DataFrame:
-    """Van moves (pickup sink -> drop-off source) with bikes per day and distance."""
+def rebalancing_plan(dim_station: DataFrame, fact: DataFrame, cell_deg: float = 0.01) -> DataFrame:
+    """Van moves (pickup sink -> drop-off source) with bikes per day and distance.
+
+    Rounds go on until no sink has bikes left or no source has room. A round either moves
+    bikes or widens the grid, which soon covers the globe, so the plan is always complete.
+    """
     active_days = fact.agg(F.count_distinct(F.to_date("start_date"))).first()[0] or 0
     need = materialize(daily_imbalance(dim_station, active_days), "rebalance-need")
     sinks = need.where(F.col("flow_role") == "sink").select(
@@ -48,7 +53,7 @@ def rebalancing_plan(dim_station: DataFrame, fact: DataFrame, cell_deg: float =
         F.col("qty").alias("demand"))
     moves = None
     size = cell_deg
-    for rnd in range(max_rounds):
+    for rnd in count():
         if sinks.limit(1).count() == 0 or sources.limit(1).count() == 0:
             break
         s = _cells(sinks.withColumnRenamed("plat", "latitude").withColumnRenamed("plon", "longitude"), size)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -42,20 +42,28 @@ def check_maintenance_count(maintenance: DataFrame, ceiling: int = 2000) -> Data
             .where(F.col("maintenance_count") > ceiling))
 
 
-def check_time_order(fact: DataFrame) -> DataFrame:
-    """Fact rentals whose end precedes their start."""
-    return fact.where(F.col("end_date").isNotNull() & (F.col("end_date") < F.col("start_date"))).select("rental_id")
+def ends_before_start() -> Column:
+    return F.col("end_date").isNotNull() & (F.col("end_date") < F.col("start_date"))
 
 
-def fact_rule_violations(fact: DataFrame) -> DataFrame:
-    """One (rental_id, violation) per fact row and broken exclusion rule, in one scan."""
-    rules = F.array_compact(F.array(
+def broken_rules() -> Column:
+    """The exclusion rules that a fact row breaks."""
+    return F.array_compact(F.array(
         F.when(F.col("duration_sec") <= 0, F.lit("invalid_duration")),
         F.when(F.col("start_date").isNotNull() & F.col("end_date").isNull(), F.lit("incomplete_trip")),
         F.when(F.col("end_date").isNotNull() & F.col("end_station_id").isNull()
                & F.col("end_station_name").isNull(), F.lit("ghost_end")),
     ))
-    return fact.select("rental_id", F.explode(rules).alias("violation"))
+
+
+def check_time_order(fact: DataFrame) -> DataFrame:
+    """Fact rentals whose end precedes their start."""
+    return fact.where(ends_before_start()).select("rental_id")
+
+
+def fact_rule_violations(fact: DataFrame) -> DataFrame:
+    """One (rental_id, violation) per fact row and broken exclusion rule, in one scan."""
+    return fact.select("rental_id", F.explode(broken_rules()).alias("violation"))
 
 
 def zero_dock_demand_stations(demand: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from velostar.operators import approx, cleaning, dimensions, graph, marts, model
 from velostar.operators.facts import FACT_COLUMNS
 from velostar.plans import pipeline
 from velostar.plans.model import Model
-from velostar.session import configure, run_folder
+from velostar.session import configure, materialize, published_folder, run_folder
 from velostar.sources import sinks
 from velostar.sources.readers import Sources
 
@@ -27,6 +27,16 @@ def _m(spark: SparkSession, sf_dir: str, cfg: Config = DEFAULT) -> Model:
     return Model(spark, sf_dir, cfg)
 
 
+def _without_repair(spark: SparkSession, sf_dir: str) -> Model:
+    """For results that no start station id enters: staging skips their repair."""
+    return Model(spark, sf_dir, repair_ids=False)
+
+
+def _store(df: DataFrame, sf_dir: str, layer: str, name: str) -> DataFrame:
+    """Replace the published table of this source folder and return what was stored."""
+    return sinks.publish(df, published_folder(df.sparkSession, sf_dir), layer, name)
+
+
 # Staging and dimensions ---------------------------------------------------------
 
 def stage_hires(spark, sf_dir):
@@ -46,7 +56,7 @@ def stage_stations(spark, sf_dir):
 
 
 def build_dim_date(spark, sf_dir):
-    return _m(spark, sf_dir).dim_date
+    return _store(_m(spark, sf_dir).dim_date, sf_dir, "dimensions", "dim_date")
 
 
 def station_flows(spark, sf_dir):
@@ -54,33 +64,38 @@ def station_flows(spark, sf_dir):
 
 
 def build_dim_station(spark, sf_dir):
-    return _m(spark, sf_dir).dim_station
+    return _store(_m(spark, sf_dir).dim_station, sf_dir, "dimensions", "dim_station")
 
 
 def build_dim_bike(spark, sf_dir):
-    return _m(spark, sf_dir).dim_bike
+    return _store(_without_repair(spark, sf_dir).dim_bike, sf_dir, "dimensions", "dim_bike")
 
 
 def build_fact_rentals(spark, sf_dir):
-    return _m(spark, sf_dir).fact
+    """Replace the stored fact, by start month, after reporting repeated calendar dates."""
+    m = _m(spark, sf_dir)
+    pipeline.report_repeated_dates(m.dim_date)
+    path = sinks.table_path(published_folder(spark, sf_dir), "facts", "fact_rentals")
+    sinks.write_fact(m.fact, path)
+    return spark.read.parquet(path).select(*FACT_COLUMNS)
 
 
 # Marts ------------------------------------------------------------------------------
 
 def build_station_demand(spark, sf_dir):
-    return _m(spark, sf_dir).station_demand
+    return _store(_m(spark, sf_dir).station_demand, sf_dir, "marts", "mart_station_demand")
 
 
 def build_monthly_trends(spark, sf_dir):
-    return _m(spark, sf_dir).monthly_trends
+    return _store(_m(spark, sf_dir).monthly_trends, sf_dir, "marts", "mart_monthly_trends")
 
 
 def build_route_volume(spark, sf_dir):
-    return _m(spark, sf_dir).route_volume
+    return _store(_m(spark, sf_dir).route_volume, sf_dir, "marts", "mart_route_volume")
 
 
 def build_nightlife_demand(spark, sf_dir):
-    return _m(spark, sf_dir).nightlife_demand
+    return _store(_m(spark, sf_dir).nightlife_demand, sf_dir, "marts", "mart_nightlife_demand")
 
 
 def nightlife_routes(spark, sf_dir):
@@ -88,11 +103,11 @@ def nightlife_routes(spark, sf_dir):
 
 
 def build_bike_utilisation(spark, sf_dir):
-    return _m(spark, sf_dir).bike_utilisation
+    return _store(_without_repair(spark, sf_dir).bike_utilisation, sf_dir, "marts", "mart_bike_utilisation")
 
 
 def build_maintenance_trips(spark, sf_dir):
-    return _m(spark, sf_dir).maintenance_trips
+    return _store(_without_repair(spark, sf_dir).maintenance_trips, sf_dir, "marts", "mart_maintenance_trips")
 
 
 # Demand and stations ------------------------------------------------------------------
@@ -106,7 +121,7 @@ def hourly_demand_pivot(spark, sf_dir):
 
 
 def segment_share(spark, sf_dir):
-    return A.segment_share(_m(spark, sf_dir).fact)
+    return A.segment_share(_without_repair(spark, sf_dir).fact)
 
 
 def top_imbalanced_stations(spark, sf_dir):
@@ -132,7 +147,7 @@ def mark_top_stations(spark, sf_dir):
 
 
 def hourly_week_heatmap(spark, sf_dir):
-    return A.hourly_week_heatmap(_m(spark, sf_dir).fact)
+    return A.hourly_week_heatmap(_without_repair(spark, sf_dir).fact)
 
 
 def station_daily_net_flow(spark, sf_dir):
@@ -169,28 +184,28 @@ def annual_kpis(spark, sf_dir):
 
 
 def yoy_monthly_change(spark, sf_dir):
-    return A.yoy_monthly_change(_m(spark, sf_dir).fact)
+    return A.yoy_monthly_change(_without_repair(spark, sf_dir).fact)
 
 
 def daily_rentals(spark, sf_dir):
-    m = _m(spark, sf_dir)
+    m = _without_repair(spark, sf_dir)
     return A.daily_rentals(m.fact, m.dim_date)
 
 
 def disruption_impact(spark, sf_dir):
-    m = _m(spark, sf_dir)
+    m = _without_repair(spark, sf_dir)
     return A.disruption_impact(A.daily_rentals(m.fact, m.dim_date), m.dim_date)
 
 
 def holiday_demand_compare(spark, sf_dir):
-    m = _m(spark, sf_dir)
+    m = _without_repair(spark, sf_dir)
     return A.holiday_demand_compare(A.daily_rentals(m.fact, m.dim_date))
 
 
 # Nightlife and segments -----------------------------------------------------------------
 
 def night_by_weekday(spark, sf_dir):
-    return A.night_by_weekday(_m(spark, sf_dir).fact)
+    return A.night_by_weekday(_without_repair(spark, sf_dir).fact)
 
 
 def top_nightlife_stations(spark, sf_dir):
@@ -198,13 +213,13 @@ def top_nightlife_stations(spark, sf_dir):
 
 
 def segment_duration(spark, sf_dir):
-    return A.segment_duration(_m(spark, sf_dir).fact)
+    return A.segment_duration(_without_repair(spark, sf_dir).fact)
 
 
 # Fleet ------------------------------------------------------------------------------------
 
 def _bikes(spark, sf_dir):
-    return A.bike_extract(_m(spark, sf_dir).bike_utilisation)
+    return A.bike_extract(_without_repair(spark, sf_dir).bike_utilisation)
 
 
 def bike_extract(spark, sf_dir):
@@ -232,7 +247,7 @@ def risk_register(spark, sf_dir):
 
 
 def maintenance_summary(spark, sf_dir):
-    return A.maintenance_summary(_m(spark, sf_dir).maintenance_trips)
+    return A.maintenance_summary(_without_repair(spark, sf_dir).maintenance_trips)
 
 
 def bike_relocations(spark, sf_dir):
@@ -244,7 +259,7 @@ def bike_idle_gaps(spark, sf_dir):
 
 
 def model_mix_by_month(spark, sf_dir):
-    return A.model_mix_by_month(_m(spark, sf_dir).staged)
+    return A.model_mix_by_month(_without_repair(spark, sf_dir).staged)
 
 
 # Routes --------------------------------------------------------------------------------------
@@ -285,21 +300,21 @@ def approx_top_routes(spark, sf_dir):
 
 
 def approx_duration_percentiles(spark, sf_dir):
-    return approx.approx_duration_percentiles(_m(spark, sf_dir).fact)
+    return approx.approx_duration_percentiles(_without_repair(spark, sf_dir).fact)
 
 
 # Checks ------------------------------------------------------------------------------------------
 
 def check_maintenance_count(spark, sf_dir):
-    return quality.check_maintenance_count(_m(spark, sf_dir).maintenance_trips, DEFAULT.maintenance_ceiling)
+    return quality.check_maintenance_count(_without_repair(spark, sf_dir).maintenance_trips, DEFAULT.maintenance_ceiling)
 
 
 def check_time_order(spark, sf_dir):
-    return quality.check_time_order(_m(spark, sf_dir).fact)
+    return quality.check_time_order(_without_repair(spark, sf_dir).fact)
 
 
 def fact_rule_violations(spark, sf_dir):
-    return quality.fact_rule_violations(_m(spark, sf_dir).fact)
+    return quality.fact_rule_violations(_without_repair(spark, sf_dir).fact)
 
 
 def zero_dock_demand_stations(spark, sf_dir):
@@ -308,6 +323,7 @@ def zero_dock_demand_stations(spark, sf_dir):
 
 def run_data_checks(spark, sf_dir):
     m = _m(spark, sf_dir)
+    m.fact = materialize(m.fact, "fact")    # many checks and two marts read it
     return pipeline.run_data_checks(m, pipeline.model_objects(m), run_folder(spark, "checks") + "/data_checks")
 
 
@@ -350,7 +366,7 @@ def load_fact_incremental(spark, sf_dir):
 
 def current_hires(spark, sf_dir):
     src = Sources(configure(spark), sf_dir)
-    return sinks.merge_current_hires(spark, src.trips, src.updates, run_folder(spark, "current") + "/current_hires")
+    return sinks.merge_current_hires(spark, src.trips, src.updates, published_folder(spark, sf_dir) + "/current_hires")
 
 
 def run_full_build(spark, sf_dir):
@@ -369,17 +385,19 @@ def dashboard_datasets(m: Model) -> dict[str, DataFrame]:
 
 
 def export_dashboard_datasets(spark, sf_dir):
-    return sinks.export_datasets(dashboard_datasets(_m(spark, sf_dir)), run_folder(spark, "export"))
+    return sinks.export_datasets(dashboard_datasets(_m(spark, sf_dir)), published_folder(spark, sf_dir) + "/export")
 
 
 # Models and planning ---------------------------------------------------------------------
 
 def station_profile_clusters(spark, sf_dir):
-    return modeling.station_profile_clusters(_m(spark, sf_dir).station_demand)
+    return modeling.station_profile_clusters(modeling.hourly_departures(_m(spark, sf_dir).fact))
 
 
 def monthly_demand_forecast(spark, sf_dir):
-    return modeling.monthly_demand_forecast(_m(spark, sf_dir).monthly_trends)
+    m = _m(spark, sf_dir)
+    last_day = m.trips.agg(F.to_date(F.max("start_date"))).first()[0]
+    return modeling.monthly_demand_forecast(m.monthly_trends, last_day)
 
 
 def station_hourly_demand_forecast(spark, sf_dir):
@@ -399,7 +417,7 @@ def rebalancing_plan(spark, sf_dir):
 
 
 def maintenance_pivot(spark, sf_dir):
-    return A.maintenance_pivot(A.maintenance_summary(_m(spark, sf_dir).maintenance_trips))
+    return A.maintenance_pivot(A.maintenance_summary(_without_repair(spark, sf_dir).maintenance_trips))
 
 
 def station_monthly_flow(spark, sf_dir):

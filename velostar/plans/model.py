@@ -20,11 +20,14 @@ from velostar.sources.readers import Sources
 
 class Model:
     def __init__(self, spark: SparkSession, root: str, cfg: Config = DEFAULT,
-                 trips: DataFrame | None = None):
+                 trips: DataFrame | None = None, repair_ids: bool = True):
         self.spark = configure(spark)
         self.src = Sources(spark, root)
         self.cfg = cfg
         self._trips = trips
+        # Without repair, staging needs no name map and so one pass less over the rentals.
+        # For results that don't depend on start station ids.
+        self.repair_ids = repair_ids
 
     # sources ------------------------------------------------------------------
     @property
@@ -38,6 +41,8 @@ class Model:
 
     @cached_property
     def staged(self) -> DataFrame:
+        if not self.repair_ids:
+            return cleaning.normalise_and_flag(self.trips, self.cfg)
         return cleaning.stage_hires(self.trips, self.cfg, name_map=self.name_map, keep_map=False)
 
     @cached_property

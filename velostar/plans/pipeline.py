@@ -9,8 +9,9 @@ read stored data rather than recomputing the lineage.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velostar.config import DEFAULT, Config
@@ -25,65 +26,56 @@ FLOW_ROLES = ["source", "sink", "balanced"]
 MODEL_CATEGORIES = ["E-Bike", "Classic", "Unknown"]
 
 
+def _counts(table: DataFrame, measures: dict[str, Column]) -> DataFrame:
+    """Rows (check_name, failing_rows) for several checks of a table, from one pass over it."""
+    names = list(measures)
+    row = table.agg(*[measures[n].cast("long").alias(f"_{i}") for i, n in enumerate(names)])
+    return row.select(F.inline(F.array(*[
+        F.struct(F.lit(n).alias("check_name"), F.coalesce(f"_{i}", F.lit(0).cast("long")).alias("failing_rows"))
+        for i, n in enumerate(names)])))
+
+
 def declared_checks(raw_trips: DataFrame, raw_stations: DataFrame, objects: dict[str, DataFrame],
-                    maintenance_ceiling: int = 2000) -> list[tuple[str, DataFrame]]:
-    """The 33 checks as (check_name, violating rows)."""
-    o = objects
-    checks: list[tuple[str, DataFrame]] = []
-    not_null = [
-        ("cycle_hire", raw_trips, "rental_id"), ("cycle_hire", raw_trips, "start_date"),
-        ("cycle_stations", raw_stations, "id"),
-        ("stg_cycle_hire", o["stg_cycle_hire"], "rental_id"), ("stg_stations", o["stg_stations"], "id"),
-        ("dim_date", o["dim_date"], "date_id"), ("dim_date", o["dim_date"], "date"),
-        ("dim_station", o["dim_station"], "station_id"), ("dim_bike", o["dim_bike"], "bike_id"),
-        ("fact_rentals", o["fact_rentals"], "rental_id"), ("fact_rentals", o["fact_rentals"], "duration_sec"),
-        ("fact_rentals", o["fact_rentals"], "trip_segment"), ("fact_rentals", o["fact_rentals"], "start_date"),
-        ("fact_rentals", o["fact_rentals"], "date_id"),
-    ]
-    for table, df, col in not_null:
-        checks.append((f"not_null:{table}.{col}", quality.check_not_null(df.select(col), col)))
-    unique = [
-        ("cycle_hire", raw_trips, "rental_id"), ("cycle_stations", raw_stations, "id"),
-        ("stg_cycle_hire", o["stg_cycle_hire"], "rental_id"), ("stg_stations", o["stg_stations"], "id"),
-        ("dim_date", o["dim_date"], "date_id"), ("dim_date", o["dim_date"], "date"),
-        ("dim_station", o["dim_station"], "station_id"), ("dim_bike", o["dim_bike"], "bike_id"),
-        ("fact_rentals", o["fact_rentals"], "rental_id"),
-    ]
-    for table, df, col in unique:
-        checks.append((f"unique:{table}.{col}", quality.check_unique(df.select(col), col)))
-    accepted = [
-        ("dim_date", "season", SEASONS), ("dim_date", "disruption_type", DISRUPTION_TYPES),
-        ("dim_station", "flow_role", FLOW_ROLES), ("dim_bike", "model_category", MODEL_CATEGORIES),
-        ("fact_rentals", "trip_segment", SEGMENTS),
-    ]
-    for table, col, values in accepted:
-        checks.append((f"accepted:{table}.{col}",
-                       quality.check_accepted_values(o[table].select(col), col, values)))
-    checks.append(("range:fact_rentals.duration_sec",
-                   quality.check_range(o["fact_rentals"].select("duration_sec"), "duration_sec", lo=1)))
-    checks.append(("maintenance_count",
-                   quality.check_maintenance_count(o["mart_maintenance_trips"], maintenance_ceiling)))
-    checks.append(("time_order", quality.check_time_order(o["fact_rentals"])))
-    checks.append(("excluded_rows", quality.fact_rule_violations(o["fact_rentals"])))
-    checks.append(("zero_dock_demand", quality.zero_dock_demand_stations(o["mart_station_demand"])))
-    return checks
-
-
-def check_report(checks: list[tuple[str, DataFrame]]) -> DataFrame:
-    """One row per check: failing rows and whether it passed. A check that returns one
-    row holding a count (the maintenance ceiling) fails with that single row."""
-    out = None
-    for name, df in checks:
-        r = df.agg(F.count(F.lit(1)).cast("long").alias("failing_rows")).select(
-            F.lit(name).alias("check_name"), "failing_rows")
-        out = r if out is None else out.unionByName(r)
-    return out.withColumn("passed", F.col("failing_rows") == 0)
+                    maintenance_ceiling: int = 2000) -> DataFrame:
+    """The 33 checks as (check_name, failing_rows).
+
+    Each table is read once for all checks on single rows, and once for each unique column.
+    The maintenance ceiling fails with one row that holds the count.
+    """
+    tables = {"cycle_hire": raw_trips, "cycle_stations": raw_stations} | objects
+    not_null = {"cycle_hire": ["rental_id", "start_date"], "cycle_stations": ["id"], "stg_cycle_hire": ["rental_id"],
+                "stg_stations": ["id"], "dim_date": ["date_id", "date"], "dim_station": ["station_id"],
+                "dim_bike": ["bike_id"],
+                "fact_rentals": ["rental_id", "duration_sec", "trip_segment", "start_date", "date_id"]}
+    unique = {"cycle_hire": ["rental_id"], "cycle_stations": ["id"], "stg_cycle_hire": ["rental_id"],
+              "stg_stations": ["id"], "dim_date": ["date_id", "date"], "dim_station": ["station_id"],
+              "dim_bike": ["bike_id"], "fact_rentals": ["rental_id"]}
+    accepted = {"dim_date": {"season": SEASONS, "disruption_type": DISRUPTION_TYPES}, "dim_station": {"flow_role": FLOW_ROLES},
+                "dim_bike": {"model_category": MODEL_CATEGORIES}, "fact_rentals": {"trip_segment": SEGMENTS}}
+    parts = []
+    for table, columns in not_null.items():
+        measures = {f"not_null:{table}.{c}": F.count_if(F.col(c).isNull()) for c in columns}
+        # A value outside the list fails once, however often it occurs.
+        measures |= {f"accepted:{table}.{c}": F.count_distinct(F.when(~F.col(c).isin(list(values)), F.col(c)))
+                     for c, values in accepted.get(table, {}).items()}
+        if table == "fact_rentals":
+            measures |= {"range:fact_rentals.duration_sec": F.count_if(F.col("duration_sec") < 1),
+                         "time_order": F.count_if(quality.ends_before_start()),
+                         "excluded_rows": F.sum(F.size(quality.broken_rules()))}
+        parts.append(_counts(tables[table], measures))
+        parts += [_counts(quality.check_unique(tables[table].select(c), c), {f"unique:{table}.{c}": F.count(F.lit(1))})
+                  for c in unique[table]]
+    parts.append(_counts(quality.check_maintenance_count(objects["mart_maintenance_trips"], maintenance_ceiling),
+                         {"maintenance_count": F.count(F.lit(1))}))
+    parts.append(_counts(quality.zero_dock_demand_stations(objects["mart_station_demand"]),
+                         {"zero_dock_demand": F.count(F.lit(1))}))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def run_data_checks(model: Model, objects: dict[str, DataFrame], out_path: str) -> DataFrame:
     """Run the checks, store the results as a table and return them."""
-    report = check_report(declared_checks(model.src.trips, model.src.stations, objects,
-                                          model.cfg.maintenance_ceiling))
+    report = declared_checks(model.src.trips, model.src.stations, objects, model.cfg.maintenance_ceiling) \
+        .withColumn("passed", F.col("failing_rows") == 0)
     report.write.mode("overwrite").parquet(out_path)
     return model.spark.read.parquet(out_path)
 
@@ -116,6 +108,14 @@ class RepeatedDates(RuntimeError):
     """The calendar repeats a date key, which would multiply fact rows."""
 
 
+def report_repeated_dates(dim_date: DataFrame) -> int:
+    """Log how many calendar dates occur more than once; the fact repeats their rentals."""
+    repeated = dimensions.repeated_date_ids(dim_date).count()
+    if repeated:
+        log.warning("dim_date repeats %d date_id values; their rentals appear once per calendar row", repeated)
+    return repeated
+
+
 def run_full_build(spark: SparkSession, source_root: str, out_root: str, cfg: Config = DEFAULT,
                    fail_on_repeated_dates: bool = False) -> DataFrame:
     """Build and publish every object, run the checks, and report (layer, name, row_count).
@@ -129,12 +129,9 @@ def run_full_build(spark: SparkSession, source_root: str, out_root: str, cfg: Co
     pub["stg_cycle_hire"] = sinks.publish(m.staged, out_root, "staging", "stg_cycle_hire")
     pub["stg_stations"] = sinks.publish(m.staged_stations, out_root, "staging", "stg_stations")
     pub["dim_date"] = sinks.publish(m.dim_date, out_root, "dimensions", "dim_date")
-    repeated = dimensions.repeated_date_ids(pub["dim_date"]).count()
-    if repeated:
-        if fail_on_repeated_dates:
-            raise RepeatedDates(f"dim_date repeats {repeated} date_id values")
-        log.warning("dim_date repeats %d date_id values; their rentals appear once per calendar row",
-                    repeated)
+    repeated = report_repeated_dates(pub["dim_date"])
+    if repeated and fail_on_repeated_dates:
+        raise RepeatedDates(f"dim_date repeats {repeated} date_id values")
     pub["dim_station"] = sinks.publish(m.dim_station, out_root, "dimensions", "dim_station")
     pub["dim_bike"] = sinks.publish(m.dim_bike, out_root, "dimensions", "dim_bike")
     # Downstream steps read the stored dimensions.

@@ -7,6 +7,7 @@ temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -51,6 +52,12 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/velostar/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def published_folder(spark: SparkSession, source: str) -> str:
+    """The folder that holds the published tables of one source folder, the same in every run."""
+    name = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/velostar/published-{name}"
+
+
 def materialize(df: DataFrame, label: str = "table") -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared folder and read it back.
 

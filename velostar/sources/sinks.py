@@ -11,15 +11,16 @@ import logging
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from velostar.config import DEFAULT, Config
 from velostar.operators import cleaning, dimensions, facts
 from velostar.sources.schemas import RAW_COLUMNS
 
+# Neighbouring station ids that are stored together within a month.
+STATION_BAND = 50
 LAYERS = ("staging", "dimensions", "facts", "marts")
 log = logging.getLogger("velostar")
 
@@ -39,6 +40,27 @@ def try_read(spark: SparkSession, fmt: str, path: str) -> DataFrame | None:
         raise
 
 
+def read_pointer(spark: SparkSession, path: str) -> list[Row]:
+    """The rows of the latest version of a pointer table; none if there is no version yet."""
+    stored = try_read(spark, "json", path)
+    if stored is None or "number" not in stored.columns:
+        return []
+    rows = stored.collect()
+    latest = max((r["number"] for r in rows), default=None)
+    return [r for r in rows if r["number"] == latest]
+
+
+def append_pointer(spark: SparkSession, path: str, rows: list[tuple], schema: str) -> None:
+    """Add the next version of a small pointer table, as one new file.
+
+    Earlier versions are never touched, so a write that fails leaves the last one current.
+    """
+    before = read_pointer(spark, path)
+    number = before[0]["number"] + 1 if before else 1
+    (spark.createDataFrame([(number, *r) for r in rows], f"number long, {schema}").coalesce(1)
+     .write.mode("append").option("ignoreNullFields", False).json(path))
+
+
 def table_path(root: str, layer: str, name: str) -> str:
     if layer not in LAYERS:
         raise ValueError(f"unknown layer {layer}")
@@ -77,39 +99,40 @@ def require_same_schema(df: DataFrame, path: str) -> None:
 def write_fact(fact: DataFrame, path: str, replace_all: bool = True) -> None:
     """Store the fact partitioned by start month, rows clustered by start then end station.
 
-    Rows are shuffled by month with Spark's rebalance hint, so adaptive execution
-    splits an oversized month into evenly sized tasks (no sampling pass over the
-    input, as range partitioning would need), and each task sorts its rows by start
-    and end station so Parquet row groups can be skipped on station filters.
+    Rows are shuffled by month and band of start stations with Spark's rebalance hint, so
+    the files of a large month cover different stations and a station filter skips most of
+    them. Adaptive execution joins small bands and splits oversized ones, without the
+    sampling pass over the input that range partitioning needs. Each task sorts its rows
+    by start and end station.
     """
     f = fact if "start_month" in fact.columns else facts.with_start_month(fact)
-    out = (f.hint("rebalance", "start_month")
-           .sortWithinPartitions("start_month", "start_station_id", "end_station_id", "rental_id"))
+    out = (f.withColumn("_band", F.floor(F.col("start_station_id") / STATION_BAND)).hint("rebalance", "start_month", "_band")
+           .drop("_band").sortWithinPartitions("start_month", "start_station_id", "end_station_id", "rental_id"))
     (out.write.mode("overwrite")
      .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
      .partitionBy("start_month").parquet(path))
 
 
 def _read_state(spark: SparkSession, path: str):
-    state = try_read(spark, "json", f"{path.rstrip('/')}_load_state")
-    row = None if state is None else state.first()
-    return None if row is None else row.asDict()
+    state = read_pointer(spark, f"{path.rstrip('/')}_load_state")
+    return state[0].asDict() if state else None
 
 
 def _write_state(spark: SparkSession, path: str, mark, status: str) -> None:
-    state = f"{path.rstrip('/')}_load_state"
-    schema = T.StructType([T.StructField("mark", T.StringType()), T.StructField("status", T.StringType())])
-    spark.createDataFrame([(None if mark is None else str(mark), status)], schema) \
-        .coalesce(1).write.mode("overwrite").json(state)
+    append_pointer(spark, f"{path.rstrip('/')}_load_state", [(None if mark is None else str(mark), status)],
+                   "mark string, status string")
 
 
 def stored_high_water(spark: SparkSession, path: str, lookback_months: int = 0):
-    """First day of the month of the stored maximum start, moved back; None if empty."""
+    """The last stored start month, moved back; None if empty.
+
+    Months are the table's partitions, so no column of the stored rentals is read.
+    """
     stored = try_read(spark, "parquet", path)
     if stored is None:
         return None
     row = stored.agg(
-        F.add_months(F.trunc(F.to_date(F.max("start_date")), "month"), -lookback_months).alias("m")).first()
+        F.add_months(F.max(F.col("start_month").cast("date")), -lookback_months).alias("m")).first()
     return None if row is None else row["m"]
 
 
@@ -178,20 +201,12 @@ def merge_current_hires(spark: SparkSession, trips: DataFrame, updates: DataFram
     so a stop mid-write leaves the previous version current and a rerun is safe.
     """
     pointer = f"{path.rstrip('/')}/_current"
-    current = None
-    stored_pointer = try_read(spark, "json", pointer)
-    if stored_pointer is not None:
-        version = stored_pointer.first()["version"]
-        current = spark.read.parquet(f"{path.rstrip('/')}/{version}")
+    stored = read_pointer(spark, pointer)
+    current = spark.read.parquet(f"{path.rstrip('/')}/{stored[0]['version']}") if stored else None
     merged = current_hires(trips, updates, current)
     version = f"v-{uuid.uuid4().hex[:12]}"
     merged.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{version}")
-    spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("overwrite").json(pointer)
-    return spark.read.parquet(f"{path.rstrip('/')}/{version}")
-
-
-def read_current_hires(spark: SparkSession, path: str) -> DataFrame:
-    version = spark.read.json(f"{path.rstrip('/')}/_current").first()["version"]
+    append_pointer(spark, pointer, [(version,)], "version string")
     return spark.read.parquet(f"{path.rstrip('/')}/{version}")
 
 

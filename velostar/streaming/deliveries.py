@@ -2,9 +2,9 @@
 
 The source is a folder that receives rental deliveries as Parquet files (the raw
 export first, then later deliveries), read as an unbounded append-only stream
-with the declared raw schema. Files are taken in arrival order, at most
-``max_files_per_trigger`` per micro-batch, so an earlier delivery is always
-processed before a later one.
+with the declared raw schema. All files that have arrived make one micro-batch, whatever
+their number. Run the jobs once after each delivery, or set ``max_files_per_trigger``, so
+that an earlier delivery is processed before a later one.
 
 Three jobs run on it:
 
@@ -29,14 +29,14 @@ from pyspark.sql.streaming import StreamingQuery
 from velostar.config import DEFAULT, Config
 from velostar.operators import cleaning
 from velostar.sources import schemas
-from velostar.sources.sinks import try_read
+from velostar.sources.sinks import append_pointer, read_pointer
 
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 DEFAULT_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
 
-def delivery_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def delivery_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The delivered rental records as a stream (the 14 raw columns).
 
     State (every rental id seen, running counts) can grow large, so the RocksDB state
@@ -46,9 +46,10 @@ def delivery_stream(spark: SparkSession, source_dir: str, max_files_per_trigger:
     key = "spark.sql.streaming.stateStore.providerClass"
     if spark.conf.get(key, DEFAULT_STATE_STORE) == DEFAULT_STATE_STORE:
         spark.conf.set(key, STATE_STORE)
-    return (spark.readStream.schema(schemas.TRIPS)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(source_dir))
+    reader = spark.readStream.schema(schemas.TRIPS)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source_dir)
 
 
 def _start(df: DataFrame, checkpoint: str, available_now: bool, name: str, **write) -> StreamingQuery:
@@ -72,7 +73,7 @@ def start_hire_ingest(spark: SparkSession, source_dir: str, name_map: DataFrame,
     commits each micro-batch once, so restarts neither lose nor repeat rentals.
     """
     stream = delivery_stream(spark, source_dir).dropDuplicates(["rental_id"])
-    staged = cleaning.normalise_and_flag(cleaning.resolve_start_station(stream, name_map, cfg), cfg)
+    staged = cleaning.normalise_and_flag(cleaning.resolve_start_station(stream, name_map, cfg, one_join=True), cfg)
     return _start(staged.select(*cleaning.STAGED_COLUMNS), checkpoint, available_now, "hire_ingest", path=target)
 
 
@@ -86,7 +87,7 @@ def _upsert_snapshot(batch: DataFrame, path: str, keys: list[str], part_col: str
 
     The table is split into parts (months of ``part_col``, or one part). Only the
     parts a batch touches are rewritten: their merged rows go to a new version folder
-    and then the pointer table, one row per part, is replaced. A stop mid-write leaves
+    and then the pointer table gets a new numbered version. A stop mid-write leaves
     the previous versions current, and re-applying a batch gives the same table
     because rows carry totals, not increments.
     """
@@ -105,10 +106,7 @@ def _merge_parts(spark: SparkSession, batch: DataFrame, path: str, pointer: str,
     touched = [r["_part"] for r in batch.select("_part").distinct().collect()]
     if not touched:
         return
-    current = {}
-    stored_pointer = try_read(spark, "json", pointer)
-    if stored_pointer is not None:
-        current = {r["part"]: r["location"] for r in stored_pointer.collect()}
+    current = {r["part"]: r["location"] for r in read_pointer(spark, pointer)}
     merged = batch
     old_paths = [current[p] for p in touched if p in current]
     if old_paths:
@@ -118,13 +116,12 @@ def _merge_parts(spark: SparkSession, batch: DataFrame, path: str, pointer: str,
     merged.write.mode("overwrite").partitionBy("_part").parquet(version)
     for p in touched:
         current[p] = f"{version}/_part={p}"
-    rows = sorted(current.items())
-    spark.createDataFrame(rows, "part string, location string").coalesce(1).write.mode("overwrite").json(pointer)
+    append_pointer(spark, pointer, sorted(current.items()), "part string, location string")
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of a table kept by :func:`_upsert_snapshot`."""
-    locations = [r["location"] for r in spark.read.json(f"{path}/_current").collect()]
+    locations = [r["location"] for r in read_pointer(spark, f"{path}/_current")]
     return spark.read.parquet(*locations)
 
 
