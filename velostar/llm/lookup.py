@@ -9,6 +9,7 @@ occurs, and no table of all keys has to be sent anywhere.
 from __future__ import annotations
 
 import numpy as np
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,15 @@ RANGE_BYTES = 24 << 20
 OWN = -1
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Arrays travel between tasks compressed."""
+    return zstandard.ZstdCompressor(level=1).compress(values.tobytes())
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(zstandard.ZstdDecompressor().decompress(data), kind)
+
+
 def ranges_for(docs: DataFrame) -> int:
     """Number of key ranges, so that one range's requests fit into a task's memory."""
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

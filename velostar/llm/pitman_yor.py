@@ -158,8 +158,8 @@ def _ask(docs: DataFrame, ranges: int, spelling: np.ndarray, letter: np.ndarray)
             spelt[real] = np.diff(score[np.concatenate([[0], last])]) + inside[ends] - inside[starts] + np.log10(1 - END_PRIOR)
             edges = lookup.cut(keys, ranges)
             rows = [(number, lookup.OWN, batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64).tobytes(), tokens.tobytes(),
-                     np.append(word[:-1], end).astype(np.uint32).tobytes(), spelt.astype(np.float32).tobytes())]
-            rows += [(number, i, keys[a:b].tobytes(), counted[a:b].astype(np.uint32).tobytes(), spelt[a:b].astype(np.float32).tobytes(), b"")
+                     lookup.packed(np.append(word[:-1], end).astype(np.uint32)), spelt.astype(np.float32).tobytes())]
+            rows += [(number, i, keys[a:b].tobytes(), lookup.packed(counted[a:b].astype(np.uint32)), spelt[a:b].astype(np.float32).tobytes(), b"")
                      for i, (a, b) in enumerate(zip(edges, edges[1:], strict=False)) if b > a]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int32(), *[pa.binary()] * 4), strict=True)],
                                              names=["batch", "range", "a", "b", "c", "d"])
@@ -173,7 +173,7 @@ def _seat_words(ranges: int, seed: int = 11):
 
     def run(rows: pa.Table) -> pa.Table:
         asked = [np.frombuffer(x, np.uint64) for x in rows.column("a").to_pylist()]
-        counts = np.concatenate([np.frombuffer(x, np.uint32) for x in rows.column("b").to_pylist()])
+        counts = np.concatenate([lookup.unpacked(x, np.uint32) for x in rows.column("b").to_pylist()])
         spelt = np.concatenate([np.frombuffer(x, np.float32) for x in rows.column("c").to_pylist()])
         keys, places, word = bytetext.distinct(np.concatenate(asked))
         customers = np.bincount(word, counts, len(keys))
@@ -186,7 +186,7 @@ def _seat_words(ranges: int, seed: int = 11):
             mean += tables / SAMPLES
         weight = (customers - DISCOUNT * mean).astype(np.float32)
         ends = np.cumsum([len(a) for a in asked])
-        answers = [(customers[word[e - len(a): e]].astype(np.uint32).tobytes(), weight[word[e - len(a): e]].tobytes()) for a, e in zip(asked, ends, strict=True)]
+        answers = [(lookup.packed(customers[word[e - len(a): e]].astype(np.uint32)), lookup.packed(weight[word[e - len(a): e]])) for a, e in zip(asked, ends, strict=True)]
         return pa.table({"batch": rows.column("batch"), "range": rows.column("range"), "a": pa.array([a for a, _ in answers], pa.binary()),
                          "b": pa.array([b for _, b in answers], pa.binary()),
                          # Totals of the range, once.
@@ -207,9 +207,9 @@ def _score(tokens: float, types: float, tables: float, spelt_types: float):
         rows = rows.sort_by("range").to_pylist()
         own, answers = rows[0], rows[1:]
         docs, length = np.frombuffer(own["a"], np.int64), np.frombuffer(own["b"], np.int64)
-        word, spelt = np.frombuffer(own["c"], np.uint32).astype(np.int64), np.frombuffer(own["d"], np.float32).astype(np.float64)
-        count = np.concatenate([np.frombuffer(r["a"], np.uint32) for r in answers]).astype(np.float64)
-        weight = np.concatenate([np.frombuffer(r["b"], np.float32) for r in answers]).astype(np.float64)
+        word, spelt = lookup.unpacked(own["c"], np.uint32).astype(np.int64), np.frombuffer(own["d"], np.float32).astype(np.float64)
+        count = np.concatenate([lookup.unpacked(r["a"], np.uint32) for r in answers]).astype(np.float64)
+        weight = np.concatenate([lookup.unpacked(r["b"], np.float32) for r in answers]).astype(np.float64)
         spelt_out = np.where(count > 0, np.log10(weight / (STRENGTH + tokens) + fresh * 10.0 ** spelt + 1e-300), np.log10(fresh) + spelt)
         served = np.where(count > 0, spelt_out, unknown)
         plain = np.log10(count + 1) - np.log10(tokens + types + 1)

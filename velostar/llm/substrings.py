@@ -20,7 +20,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,15 +37,6 @@ STEP = 1 << 19
 _ROWS = "batch long, range int, a binary, b binary, c binary"
 
 
-def _packed(data: np.ndarray) -> bytes:
-    """Texts and transforms travel between tasks compressed."""
-    return zstandard.ZstdCompressor(level=1).compress(data.tobytes())
-
-
-def _unpacked(data: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
-
-
 def _rows(rows: list[tuple]) -> pa.RecordBatch:
     types = (pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary())
     columns = zip(*rows, strict=True) if rows else [[]] * 5
@@ -85,7 +75,7 @@ class Passages:
 
 def _own_text(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     docs, sizes = np.frombuffer(row["a"], np.int64), np.frombuffer(row["b"], np.int64)
-    return docs, np.concatenate([[0], np.cumsum(sizes)]), _unpacked(row["c"])
+    return docs, np.concatenate([[0], np.cumsum(sizes)]), lookup.unpacked(row["c"], np.uint8)
 
 
 def _ask(ranges: int):
@@ -104,7 +94,7 @@ def _ask(ranges: int):
             ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
             # 32 bits behind the range's are enough: a chance match only costs a passage.
             short = (keys >> np.uint64(16)).astype(np.uint32)
-            yield _rows([(number, lookup.OWN, ids.tobytes(), np.diff(texts.offsets).tobytes(), _packed(texts.data))] + [
+            yield _rows([(number, lookup.OWN, ids.tobytes(), np.diff(texts.offsets).tobytes(), lookup.packed(texts.data))] + [
                 (number, i, short[a:b].tobytes(), np.packbits(low[a:b] < high[a:b]).tobytes(), b"") for i, (a, b) in enumerate(zip(edges, edges[1:], strict=False)) if b > a])
             number += 1
 
@@ -188,7 +178,7 @@ def _shards(ranges: int):
         result = [(rows[0]["batch"], lookup.OWN, starts.astype(np.uint32).tobytes(), string.astype(np.uint32).tobytes(), b"")]
         to = s = 0
         for i in np.flatnonzero(sizes).tolist():
-            result.append((rows[0]["batch"], i, _packed(before[to: to + sizes[i]]), counts[place][s: s + strings[i]].astype(np.uint8).tobytes(), least[s: s + strings[i]].tobytes()))
+            result.append((rows[0]["batch"], i, lookup.packed(before[to: to + sizes[i]]), counts[place][s: s + strings[i]].astype(np.uint8).tobytes(), least[s: s + strings[i]].tobytes()))
             to, s = to + sizes[i], s + strings[i]
         return pa.Table.from_batches([_rows(result)])
 
@@ -241,7 +231,7 @@ def merge_transforms(transforms: list[np.ndarray], counts: np.ndarray, owners: n
 
 def _merge(rows: pa.Table) -> pa.Table:
     """For each shard's strings, runs of match starts with the same smallest document."""
-    transforms = [_unpacked(x) for x in rows.column("a").to_pylist()]
+    transforms = [lookup.unpacked(x, np.uint8) for x in rows.column("a").to_pylist()]
     each = [np.frombuffer(x, np.uint8).astype(np.int64) for x in rows.column("b").to_pylist()]
     counts, owners = np.concatenate(each), np.concatenate([np.frombuffer(x, np.int64) for x in rows.column("c").to_pylist()])
     least, base = merge_transforms(transforms, counts, owners)
