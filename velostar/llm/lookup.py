@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Text bytes for which one more range of keys is made.
-RANGE_BYTES = 24 << 20
+RANGE_BYTES = 16 << 20
 # A batch's own data travels beside its requests, in a row with this range.
 OWN = -1
 
