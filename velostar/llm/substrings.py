@@ -31,7 +31,7 @@ MATCH = 50
 ANCHOR = 16
 # Starts of matches that an anchor can serve.
 REACH = MATCH - ANCHOR + 1
-RANGE_BYTES = 4 << 20
+RANGE_BYTES = 2 << 20
 STEP = 1 << 19
 
 _ROWS = "batch long, range int, a binary, b binary, c binary"
@@ -117,27 +117,26 @@ def _shared_anchors(rows: pa.Table) -> pa.Table:
 
 
 def sorted_suffixes(letters: np.ndarray, group: np.ndarray) -> np.ndarray:
-    """Starts of all suffixes by group, then bytes. Strings end with 0, and equal ends keep their order."""
+    """Starts of all suffixes by group, then bytes, then string. Strings end with 0."""
     size = len(letters)
-    padded = np.concatenate([letters, np.zeros(8, letters.dtype)]).astype(np.uint64)
-    ended = np.zeros(size, bool)
-    key = np.zeros(size, np.uint64)
-    for k in range(6):
-        key = key << np.uint64(8) | np.where(ended, np.uint64(0), padded[k: k + size])
-        ended |= padded[k: k + size] == 0
-    key |= group.astype(np.uint64) << np.uint64(48)
-    depth, rank = 6, np.zeros(size, np.int64)
-    # The place in the text breaks ties among suffixes that have ended.
-    left = np.flatnonzero(letters == 0)[np.searchsorted(np.flatnonzero(letters == 0), np.arange(size))] - np.arange(size)
+    place = np.arange(size)
+    ends = np.flatnonzero(letters == 0)
+    string = np.searchsorted(ends, place)
+    left = ends[string] - place
+    padded = np.concatenate([letters, np.zeros(8, letters.dtype)])
+    key, depth = group.astype(np.uint64), 5
+    for k in range(depth):
+        key = key << np.uint64(8) | np.where(left > k, padded[k: k + size], 0).astype(np.uint64)
     while True:
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         new = np.ones(size, bool)
         new[1:] = key[order[1:]] != key[order[:-1]]
-        new[1:] |= left[order[1:]] < depth
-        rank[order] = np.cumsum(new)
         if new.all():
             return order
-        following = np.where(left >= depth, rank[np.minimum(np.arange(size) + depth, size - 1)], 0)
+        rank = np.empty(size, np.int64)
+        rank[order] = np.cumsum(new)
+        # Suffixes of one rank have all ended, and go by string, or all go on.
+        following = np.where(left >= depth, rank[np.minimum(place + depth, size - 1)], string)
         key = rank.astype(np.uint64) << np.uint64(32) | following.astype(np.uint64)
         depth *= 2
 
@@ -200,7 +199,7 @@ def merge_transforms(transforms: list[np.ndarray], counts: np.ndarray, owners: n
         first += len(shard)
     # Walk all strings backwards at once, to learn how many bytes of each suffix matter.
     suffix, left = np.concatenate(ends), counts + MATCH - 1
-    matters, start_of = np.zeros(len(before), np.uint8), np.full(len(before), -1, np.int64)
+    matters, start_of = np.zeros(len(before), np.uint8), np.zeros(len(before), np.int32)
     base, string = np.cumsum(counts) - counts, np.arange(len(counts))
     while len(suffix):
         suffix, left = previous[suffix], left - 1
