@@ -86,7 +86,7 @@ def words(texts: Texts, member: np.ndarray = NOT_SPACE) -> Spans:
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     if len(_powers.get("up", ())) < n:
-        size = max(n, STEP_BYTES + 1)
+        size = 2 * n
         for name, root in (("up", _ROOT), ("down", _ROOT_INVERSE)):
             steps_ = np.full(size, root, np.uint64)
             steps_[0] = 1

@@ -31,8 +31,8 @@ MATCH = 50
 ANCHOR = 16
 # Starts of matches that an anchor can serve.
 REACH = MATCH - ANCHOR + 1
-RANGE_BYTES = 2 << 20
-STEP = 1 << 19
+RANGE_BYTES = 1 << 20
+STEP = 1 << 18
 
 _ROWS = "batch long, range int, a binary, b binary, c binary"
 
