@@ -31,8 +31,8 @@ MATCH = 50
 ANCHOR = 16
 # Starts of matches that an anchor can serve.
 REACH = MATCH - ANCHOR + 1
-RANGE_BYTES = 1 << 20
-STEP = 1 << 18
+RANGE_BYTES = 4 << 20
+STEP = 1 << 19
 
 _ROWS = "batch long, range int, a binary, b binary, c binary"
 
@@ -70,7 +70,8 @@ class Passages:
         new[1:] = (anchor[1:] != anchor[:-1]) | (start[1:] != start[:-1] + 1)
         first = np.flatnonzero(new)
         self.starts, self.counts = start[first], np.diff(np.append(first, len(start)))
-        self.anchors = hashes[anchor[first]]
+        # Anchors have small hashes by choice; mixed again, they fill the key ranges evenly.
+        self.anchors = bytetext.mix(hashes[anchor[first]] + np.uint64(1))
 
 
 def _own_text(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
