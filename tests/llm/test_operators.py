@@ -176,6 +176,15 @@ def test_random_field_labels_a_repeated_number_like_the_first(spark):
     assert clean[1].startswith("Ring [PHONE] now.") and clean[1].endswith("Again: [PHONE]. Order 731962584013.") and clean[2] is None
 
 
+@pytest.mark.parametrize("repeats", [1, 3, 40])
+def test_random_field_labels_every_repeat(repeats):
+    # A made-up number. Alone, each token without the plus sign is more likely no personal data.
+    text = "Ring +44 2079460958. " + "Or 2079460958. " * repeats
+    against = np.array([0, 0, 0, 0, 3.0])
+    certain, added = personal.find_spans(text, personal.Potentials({}, against, np.zeros((5, 5))))
+    assert len(certain) == 1 and [personal.KINDS[s.kind] for s in added] == ["phone"] * repeats
+
+
 @pytest.mark.parametrize("block", [4 << 20, 100])
 def test_benchmark_phrases(spark, docs, by_id, monkeypatch, block):
     monkeypatch.setattr(phrase_index, "BLOCK_BYTES", block)

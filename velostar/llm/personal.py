@@ -2,16 +2,17 @@
 
 Patterns with checks find e-mail addresses, IP addresses, card numbers and phone numbers.
 Tokens that look similar but fail the checks, such as a phone number without its plus sign,
-become further nodes of a graph. Neighbours in the text are linked, and so is each token
-with the previous one that repeats or resembles it, however far away. Loopy message passing
-then spreads the labels that are certain, so that a document labels one thing one way.
+become further nodes of a graph, one for each thing however often it occurs. Neighbours in
+the text are linked, and so are all tokens that repeat or resemble each other, however far
+apart. Loopy message passing then spreads the labels that are certain, so that a document
+labels one thing one way.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -26,10 +27,10 @@ KINDS = ("email", "ip", "card", "phone")
 NONE = len(KINDS)
 # Documents that the potentials are learnt from.
 SAMPLE_DOCUMENTS = 4000
-SWEEPS = 10
 # Log potential of equal labels on two tokens that repeat or resemble each other.
 SKIP_WEIGHT = 8.0
-CERTAIN = 30.0
+# Messages that change by less have settled.
+SETTLED = 1e-3
 # Digits that two numbers must share at either end to resemble each other.
 SHARED_DIGITS = 8
 
@@ -152,41 +153,85 @@ def learn(docs: DataFrame) -> Potentials:
     return Potentials(tokens, np.log(prior), np.log(chain / np.outer(chain.sum(1), chain.sum(0))))
 
 
-def _skip_links(text: str, spans: list[Span]) -> list[tuple[int, int]]:
-    """Each token with the previous one that has its name, or its first or last digits."""
-    seen: dict[str, int] = {}
-    links = set()
-    for i, span in enumerate(spans):
-        token = text[span.start: span.end]
-        digits = _not_digit.sub("", token)
-        keys = [token.partition("@")[0].lower()]
-        if len(digits) >= SHARED_DIGITS and span.kind != 0:
-            keys += ["<" + digits[:SHARED_DIGITS], ">" + digits[-SHARED_DIGITS:]]
-        links |= {(seen[k], i) for k in keys if k in seen}
-        seen.update(dict.fromkeys(keys, i))
-    return sorted(links)
+def _keys(text: str, span: Span) -> tuple[str, ...]:
+    """What a token shares with those that repeat or resemble it: its name, and its first and last digits."""
+    token = text[span.start: span.end]
+    digits = _not_digit.sub("", token)
+    name = digits if _card.fullmatch(token) else token.partition("@")[0].lower()
+    if len(digits) < SHARED_DIGITS or span.kind == 0:
+        return (name,)
+    return name, "<" + digits[:SHARED_DIGITS], ">" + digits[-SHARED_DIGITS:]
 
 
-def consistent_labels(text: str, spans: list[Span], potentials: Potentials) -> np.ndarray:
-    """Most likely label of each token after loopy message passing; certain ones stay."""
-    own = np.array([potentials.tokens.get(feature(text, s), potentials.unseen) for s in spans])
-    fixed = np.array([s.kind for s in spans])
-    own[fixed < NONE] = 0
-    own[np.flatnonzero(fixed < NONE), fixed[fixed < NONE]] = CERTAIN
-    skips = _skip_links(text, spans)
-    ends = np.array([(i, i + 1) for i in range(len(spans) - 1)] + skips).reshape(-1, 2)
-    weight = np.concatenate([np.repeat(potentials.chain[None], len(spans) - 1, 0), np.repeat(SKIP_WEIGHT * np.eye(NONE + 1)[None], len(skips), 0)])
+def _pass_messages(own: np.ndarray, ends: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Beliefs of all nodes once the messages along the links have settled."""
     source, target = np.concatenate([ends[:, 0], ends[:, 1]]), np.concatenate([ends[:, 1], ends[:, 0]])
     weight = np.concatenate([weight, weight.transpose(0, 2, 1)])
     back = np.roll(np.arange(len(source)), len(ends))
-    message = np.zeros((len(source), NONE + 1))
-    for _ in range(SWEEPS):
-        belief = own.copy()
-        np.add.at(belief, target, message)
-        sent = np.logaddexp.reduce((belief[source] - message[back])[:, :, None] + weight, axis=1)
-        message = (message + sent - sent.max(axis=1, keepdims=True)) / 2    # damped, for loops
-    np.add.at(own, target, message)
-    return np.where(fixed < NONE, fixed, own.argmax(axis=1))
+    message, belief = np.zeros((len(source), own.shape[1])), own.copy()
+    live, step, rounds = np.arange(len(source)), 0.5, 0    # damped, for loops
+    while len(live):
+        sent = np.logaddexp.reduce((belief[source[live]] - message[back[live]])[:, :, None] + weight[live], axis=1)
+        change = step * (sent - sent.max(axis=1, keepdims=True) - message[live])
+        message[live] += change
+        np.add.at(belief, target[live], change)
+        moved = live[np.abs(change).max(axis=1) > SETTLED]
+        again, reached = np.zeros(len(source), bool), np.zeros(len(own), bool)
+        again[moved], reached[target[moved]] = True, True
+        live = np.flatnonzero(again | reached[source])
+        rounds += 1
+        if rounds > len(own):
+            # Every label has had time to cross the graph; what still swings is calmed.
+            step *= 0.9
+    return belief
+
+
+def consistent_labels(text: str, spans: list[Span], potentials: Potentials) -> np.ndarray:
+    """Most likely label of each token after loopy message passing; certain ones stay.
+
+    Tokens of one name are one node. A certain token speaks to each token that shares a key
+    with it. Other nodes that share a key are linked through a common node for that key,
+    whose links weigh as much as those between all pairs would.
+    """
+    kinds = np.array([s.kind for s in spans])
+    certain: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(NONE + 1))
+    nodes: dict[tuple[str, ...], int] = {}
+    node = np.full(len(spans), -1)
+    for i, span in enumerate(spans):
+        keys = _keys(text, span)
+        if span.kind == NONE:
+            node[i] = nodes.setdefault(keys, len(nodes))
+        else:
+            for key in keys:
+                certain[key][span.kind] += SKIP_WEIGHT
+    loose = node >= 0
+    size = np.bincount(node[loose], minlength=len(nodes))
+    sharing = defaultdict(list)
+    for keys, at in nodes.items():
+        for key in keys:
+            sharing[key].append(at)
+    groups = sorted({tuple(group) for group in sharing.values() if len(group) > 1})
+    own = np.zeros((len(nodes) + len(groups), NONE + 1))
+    for i in np.flatnonzero(loose).tolist():
+        own[node[i]] += potentials.tokens.get(feature(text, spans[i]), potentials.unseen)
+    for keys, at in nodes.items():
+        own[at] += size[at] * sum(certain[key] for key in keys if key in certain)
+    # Neighbours whose label is known, or is the same by name, need no message.
+    left, right = node[:-1], node[1:]
+    for to, known, chain in ((right, (left < 0) & (right >= 0), potentials.chain[kinds[:-1]]),
+                             (left, (left >= 0) & (right < 0), potentials.chain.T[kinds[1:]]),
+                             (left, (left >= 0) & (left == right), np.diag(potentials.chain)[None].repeat(len(left), 0))):
+        np.add.at(own, to[known], chain[known])
+    apart = (left >= 0) & (right >= 0) & (left != right)
+    ends, times = np.unique(np.stack([left[apart], right[apart]], axis=1), axis=0, return_counts=True)
+    links, weight = [ends], [times[:, None, None] * potentials.chain]
+    for hub, group in enumerate(groups, len(nodes)):
+        members = np.array(group)
+        links.append(np.stack([members, np.full(len(group), hub)], axis=1))
+        pairs = size[members] * (size[members].sum() - size[members])
+        weight.append(SKIP_WEIGHT * pairs[:, None, None] * np.eye(NONE + 1))
+    belief = _pass_messages(own, np.concatenate(links), np.concatenate(weight))
+    return np.where(loose, belief.argmax(axis=1)[node], kinds)
 
 
 def find_spans(text: str, potentials: Potentials) -> tuple[list[Span], list[Span]]:
