@@ -185,6 +185,15 @@ def test_random_field_labels_every_repeat(repeats):
     assert len(certain) == 1 and [personal.KINDS[s.kind] for s in added] == ["phone"] * repeats
 
 
+def test_random_field_needs_no_pattern_match(spark):
+    workers.ship_package(spark)
+    # Made-up numbers. The last one looks like no other.
+    rows = [(i, f"Ring +1 555 123 4{i}") for i in range(100, 160)] + [(1, "Ring 1 555 987 6543"), (2, "Part 123456789012345678")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in personal.mask(table, personal.learn(table)).collect()}
+    assert (clean[1], clean[2]) == ("Ring [PHONE]", "Part 123456789012345678")
+
+
 @pytest.mark.parametrize("block", [4 << 20, 100])
 def test_benchmark_phrases(spark, docs, by_id, monkeypatch, block):
     monkeypatch.setattr(phrase_index, "BLOCK_BYTES", block)

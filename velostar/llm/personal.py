@@ -150,7 +150,8 @@ def learn(docs: DataFrame) -> Potentials:
     prior /= prior.sum()
     tokens = {look: np.log((np.array([pairs[look, k] for k in range(NONE + 1)]) + prior) / (n + 1)) for look, n in alone.items()}
     chain /= chain.sum()
-    return Potentials(tokens, np.log(prior), np.log(chain / np.outer(chain.sum(1), chain.sum(0))))
+    # A look that the sample lacks counts as seen once, without a label.
+    return Potentials(tokens, np.log((np.eye(NONE + 1)[NONE] + prior) / 2), np.log(chain / np.outer(chain.sum(1), chain.sum(0))))
 
 
 def _keys(text: str, span: Span) -> tuple[str, ...]:
@@ -237,7 +238,7 @@ def consistent_labels(text: str, spans: list[Span], potentials: Potentials) -> n
 def find_spans(text: str, potentials: Potentials) -> tuple[list[Span], list[Span]]:
     """Spans from patterns, and those that the random field adds."""
     certain = pattern_spans(text)
-    loose = loose_spans(text, certain) if certain else []
+    loose = loose_spans(text, certain)
     if not loose:
         return certain, []
     spans = sorted(certain + loose)
