@@ -22,9 +22,15 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in which no language can be recognised: those without a letter."""
+    """Drop documents in which no language can be recognised: those without a letter.
+
+    Without any labelled text to learn from, all documents with a letter stay as well.
+    """
     ship_package(spark)
-    found = language.identify(docs, language.learn(docs))
+    samples = language.learn(docs) if "lang" in docs.columns else {}
+    if not samples:
+        return docs.where(language.has_letter(F.col("text")))
+    found = language.identify(docs, samples)
     return _without(docs, found.where(F.col("lang_pred") == language.UNKNOWN))
 
 

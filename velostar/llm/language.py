@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velostar.llm import bytetext
@@ -151,6 +151,11 @@ def _parser(samples: dict[str, bytes]) -> Parser:
     return _worker["parser"]
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter of any alphabet; a null text has none."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def identify(docs: DataFrame, samples: dict[str, bytes]) -> DataFrame:
     """(doc_id, lang_pred, score) of every document from its whole text.
 
@@ -178,5 +183,4 @@ def identify(docs: DataFrame, samples: dict[str, bytes]) -> DataFrame:
                 [batch.column(0), pa.array([names[b] if k else UNKNOWN for b, k in zip(best.tolist(), known.tolist(), strict=True)], pa.string()),
                  pa.array(np.where(known, score, 0.0))], names=["doc_id", "lang_pred", "score"])
 
-    has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter")
-    return docs.select("doc_id", "text", has_letter).mapInArrow(run, "doc_id long, lang_pred string, score double")
+    return docs.select("doc_id", "text", has_letter(F.col("text")).alias("has_letter")).mapInArrow(run, "doc_id long, lang_pred string, score double")
