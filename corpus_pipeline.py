@@ -16,9 +16,9 @@ from velostar.llm.workers import ship_package
 from velostar.session import materialize
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+def _without(docs: DataFrame, dropped: DataFrame, key: str = "doc_id") -> DataFrame:
     """``docs`` less the dropped ids, which are stored first so that Spark knows their size."""
-    return docs.join(materialize(dropped.select("doc_id"), "dropped-ids"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(materialize(dropped.select(key), "dropped-ids"), key, "left_anti").select(docs.columns)
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,9 +35,16 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep one row of each group of near duplicates: one with the smallest id.
+
+    Rows are numbered, so that a row the table holds twice, with the same id, stays once.
+    """
     ship_package(spark)
-    return _without(docs, simhash.near_duplicates(docs).where("doc_id <> component_id"))
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    found = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    groups = materialize(found.join(rows.select("_row", "doc_id"), "_row"), "duplicate-groups")
+    kept = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "_row")).alias("first")).select("first._row")
+    return _without(rows, groups.join(kept, "_row", "left_anti"), "_row").select(docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
