@@ -82,6 +82,14 @@ def test_repeated_bytes_are_removed_exactly(docs, by_id, monkeypatch):
             (len(data), covered.sum(), spans, hashlib.sha256(kept).hexdigest(), kept)
 
 
+def test_anchors_do_not_depend_on_the_place_in_a_long_text():
+    rng = np.random.default_rng(3)
+    passage = rng.integers(97, 123, 200, np.uint8)
+    long = np.concatenate([rng.integers(97, 123, (1 << 24) + 1000, np.uint8), passage])
+    short, far = (substrings.Passages(data, np.array([0, len(data)])) for data in (passage, long))
+    assert len(short.anchors) > 3 and np.array_equal(short.anchors[1:], far.anchors[1 - len(short.anchors):])
+
+
 def test_shards_are_near_equal_and_moves_are_few(spark, docs, by_id, tmp_path):
     records = sharding.record_sizes(docs, slots=64)
     loads = sharding.slot_loads(records)

@@ -33,6 +33,8 @@ ANCHOR = 16
 REACH = MATCH - ANCHOR + 1
 RANGE_BYTES = 4 << 20
 STEP = 1 << 19
+# Match starts whose anchors are found at once; places in a block must fit into 24 bits.
+BLOCK = 1 << 22
 
 _ROWS = "batch long, range int, a binary, b binary, c binary"
 
@@ -43,6 +45,17 @@ def _rows(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["batch", "range", "a", "b", "c"])
 
 
+def _least_places(hashes: np.ndarray) -> np.ndarray:
+    """Place of the smallest of each REACH neighbouring hashes."""
+    # The hash's upper bits decide, then the place; minima of ever longer stretches.
+    least = (hashes >> np.uint64(24) << np.uint64(24)) | np.arange(len(hashes), dtype=np.uint64)
+    n, span = len(hashes) - REACH + 1, 1
+    while 2 * span <= REACH:
+        least = np.minimum(least[:-span], least[span:])
+        span *= 2
+    return (np.minimum(least[:n], least[REACH - span: REACH - span + n]) & np.uint64((1 << 24) - 1)).astype(np.int64)
+
+
 class Passages:
     """Neighbourhoods of anchors: runs of match starts that have the same anchor."""
 
@@ -54,13 +67,7 @@ class Passages:
             return
         place = np.arange(len(data) - ANCHOR + 1)
         hashes = bytetext.span_hashes(data, place, place + ANCHOR)
-        # The hash's upper bits decide, then the place; minima of ever longer stretches.
-        least = (hashes >> np.uint64(24) << np.uint64(24)) | place.astype(np.uint64)
-        span = 1
-        while 2 * span <= REACH:
-            least = np.minimum(least[:-span], least[span:])
-            span *= 2
-        at = (np.minimum(least[:n], least[REACH - span: REACH - span + n]) & np.uint64((1 << 24) - 1)).astype(np.int64)
+        at = np.concatenate([first + _least_places(hashes[first: first + BLOCK + REACH - 1]) for first in range(0, n, BLOCK)])
         whole = np.ones(n + MATCH, bool)
         for end in offsets[1:].tolist():
             whole[max(0, end - MATCH + 1): end] = False
