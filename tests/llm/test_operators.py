@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from velostar.llm import (
-    language, packing, personal, phrase_index, pitman_yor, quality, sharding, simhash, substrings, wordpiece, workers,
+    language, lookup, packing, personal, phrase_index, pitman_yor, quality, sharding, simhash, substrings, wordpiece, workers,
 )
 
 SPACE_WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -122,6 +122,30 @@ def test_word_counts_and_scores(docs, by_id):
         assert r.score <= 0 and r.spelt_score <= r.score + 1e-6
 
 
+@pytest.mark.parametrize("range_bytes", [16 << 20, 2000])
+def test_scores_depend_on_the_order_of_words(spark, monkeypatch, range_bytes):
+    monkeypatch.setattr(lookup, "RANGE_BYTES", range_bytes)
+    workers.ship_package(spark)
+    rng = np.random.default_rng(4)
+    follows = {"sun": ["rises", "sets"], "rises": ["early"], "sets": ["late"], "early": ["moon", "sun"], "late": ["sun", "moon"], "moon": ["sets", "rises"]}
+    rows = []
+    for i in range(200):
+        words = ["sun"]
+        while len(words) < 30:
+            words.append(str(rng.choice(follows[words[-1]])))
+        rows.append((i, " ".join(words)))
+    outcomes = [*follows, "unseen"]
+    probes = ["", *outcomes, *(f"{a} {b}" for a in outcomes for b in outcomes)]
+    shuffled = (999, " ".join(rng.permutation(rows[0][1].split())))
+    table = spark.createDataFrame([*rows, *enumerate(probes, 1000), shuffled], "doc_id long, text string").repartition(3)
+    found = {r.doc_id: r for r in pitman_yor.score_documents(table, F.col("doc_id") < 200).collect()}
+    assert found[0].base_score == pytest.approx(found[999].base_score) and found[0].score > found[999].score + 5
+    # If all outcomes after each word add up to 1, so do those at the start of a text.
+    chance = 10 ** np.array([found[1000 + i].score for i in range(len(probes))])
+    none, one, two = chance[0], chance[1:8], chance[8:].reshape(7, 7)
+    assert none + one @ np.linalg.solve(np.eye(7) - two / one[:, None], np.ones(7)) == pytest.approx(1, abs=1e-3)
+
+
 def test_spelling_probabilities_add_up_to_one():
     counts = np.random.default_rng(1).poisson(0.01, pitman_yor.CLASSES ** pitman_yor.ORDER)
     model = 10 ** pitman_yor.spelling_model(counts).reshape(-1, pitman_yor.CLASSES)

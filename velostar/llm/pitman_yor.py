@@ -1,14 +1,16 @@
 """Language model of hierarchical Pitman-Yor processes, seated as Chinese restaurants.
 
-One restaurant serves words. Its parent spells words letter by letter: a restaurant for each
+Each word has a restaurant for the words that follow it. They share a parent, which serves
+words without a context. Its parent spells words letter by letter: a restaurant for each
 context of three letters, whose parent is the one for two, then one, then none. Every table
 that opens in a restaurant seats one customer in its parent. Gibbs sampling draws the number
 of tables again and again, given the parent's current predictions, and the predictions of
-several draws are averaged.
+several draws are averaged. The restaurants of pairs are seated given a first seating of all
+words; their tables are then the customers of the final one.
 
 Letters fall into a fixed set of classes, so that the spelling model has a fixed largest size
-whatever the corpus. Word counts are looked up in the whole corpus and are never gathered in
-one place.
+whatever the corpus. Counts of words and of pairs are looked up in the whole corpus and are
+never gathered in one place.
 """
 
 from __future__ import annotations
@@ -34,6 +36,11 @@ END_KEY = np.uint64(0x5E9D)
 BOUNDARY, CLASSES = 26, 39
 ORDER = 4
 
+_ROWS = "batch long, range int, a binary, b binary, c binary, d binary"
+_TOTALS = ("tokens", "types", "customers", "tables", "spelt")
+# Tables of pairs travel to the ranges of their words in rows with this batch.
+TABLES = -1
+
 
 def _letter_classes() -> np.ndarray:
     """a-z, boundary, digits, other ASCII, lead bytes in two classes, the rest in eight."""
@@ -76,9 +83,10 @@ def _sample_tables(customers: np.ndarray, pull: np.ndarray, rng: np.random.Gener
     seated, most = 1, customers.max(initial=0)
     while seated < most:
         block = 1 if seated < 16 else seated
-        coming = np.clip(customers - seated, 0, block)
-        chance = pull / (pull + seated + (coming - 1) / 2 - DISCOUNT * tables + 1e-12)
-        tables += rng.binomial(coming.astype(np.int64), np.clip(chance, 0, 1))
+        left = customers > seated
+        coming = np.minimum(customers[left] - seated, block)
+        chance = pull[left] / (pull[left] + seated + (coming - 1) / 2 - DISCOUNT * tables[left] + 1e-12)
+        tables[left] += rng.binomial(coming.astype(np.int64), np.clip(chance, 0, 1))
         seated += block
     return tables
 
@@ -157,7 +165,7 @@ def _ask(docs: DataFrame, ranges: int, spelling: np.ndarray, letter: np.ndarray)
             spelt = np.full(len(keys), np.log10(END_PRIOR))
             spelt[real] = np.diff(score[np.concatenate([[0], last])]) + inside[ends] - inside[starts] + np.log10(1 - END_PRIOR)
             edges = lookup.cut(keys, ranges)
-            rows = [(number, lookup.OWN, batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64).tobytes(), tokens.tobytes(),
+            rows = [(number, lookup.OWN, batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64).tobytes(), np.stack([tokens, learnt]).astype(np.int64).tobytes(),
                      lookup.packed(np.append(word[:-1], end).astype(np.uint32)), spelt.astype(np.float32).tobytes())]
             rows += [(number, i, keys[a:b].tobytes(), lookup.packed(counted[a:b].astype(np.uint32)), spelt[a:b].astype(np.float32).tobytes(), b"")
                      for i, (a, b) in enumerate(zip(edges, edges[1:], strict=False)) if b > a]
@@ -165,57 +173,146 @@ def _ask(docs: DataFrame, ranges: int, spelling: np.ndarray, letter: np.ndarray)
                                              names=["batch", "range", "a", "b", "c", "d"])
             number += 1
 
-    return docs.select("doc_id", "text", "learnt").mapInArrow(run, "batch long, range int, a binary, b binary, c binary, d binary")
+    return docs.select("doc_id", "text", "learnt").mapInArrow(run, _ROWS)
+
+
+def _table(rows: list[tuple]) -> pa.Table:
+    types = (pa.int64(), pa.int32(), *[pa.binary()] * 4)
+    columns = zip(*rows, strict=True) if rows else [[]] * 6
+    return pa.table([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["batch", "range", "a", "b", "c", "d"])
+
+
+def _joined(parts: list[bytes], kind: type) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *[lookup.unpacked(x, kind) for x in parts]])
 
 
 def _seat_words(ranges: int, seed: int = 11):
-    """Seats all customers of one range of words; answers with counts and served weights."""
+    """Seats all customers of one range of words; answers with counts, served weights, numbers and tables.
+
+    Customers are the tables of pairs, or all tokens as long as no pair is seated. A word's
+    number is its place in the range, times the number of ranges, plus the range.
+    """
 
     def run(rows: pa.Table) -> pa.Table:
-        asked = [np.frombuffer(x, np.uint64) for x in rows.column("a").to_pylist()]
-        counts = np.concatenate([lookup.unpacked(x, np.uint32) for x in rows.column("b").to_pylist()])
-        spelt = np.concatenate([np.frombuffer(x, np.float32) for x in rows.column("c").to_pylist()])
+        number, rows = rows.column("range")[0].as_py(), rows.to_pylist()
+        pairs, rows = [r for r in rows if r["batch"] == TABLES], [r for r in rows if r["batch"] != TABLES]
+        asked = [np.frombuffer(r["a"], np.uint64) for r in rows]
+        spelt = np.concatenate([np.frombuffer(r["c"], np.float32) for r in rows])
         keys, places, word = bytetext.distinct(np.concatenate(asked))
-        customers = np.bincount(word, counts, len(keys))
+        counts = np.bincount(word, _joined([r["b"] for r in rows], np.uint32), len(keys))
+        customers, opened = counts, np.zeros(len(keys))
+        if pairs:
+            customers = np.bincount(_joined([r["a"] for r in pairs], np.uint32), _joined([r["b"] for r in pairs], np.uint32), len(keys))
+            opened = np.bincount(_joined([r["c"] for r in pairs], np.uint32), _joined([r["d"] for r in pairs], np.float32), len(keys))
         base = 10.0 ** spelt[places].astype(np.float64)
         rng, tables, mean = np.random.default_rng(seed), np.minimum(customers, 1), np.zeros(len(keys))
-        for sweep in range(SAMPLES):
+        for _ in range(SAMPLES):
             # A range has an even share of all words, and so of all tables.
             pull = (STRENGTH + DISCOUNT * tables.sum() * ranges) * base
             tables = _sample_tables(customers, pull, rng)
             mean += tables / SAMPLES
-        weight = (customers - DISCOUNT * mean).astype(np.float32)
+        answer = (counts.astype(np.uint32), (customers - DISCOUNT * mean).astype(np.float32),
+                  (np.arange(len(keys)) * ranges + number).astype(np.uint64), opened.astype(np.float32))
         ends = np.cumsum([len(a) for a in asked])
-        answers = [(lookup.packed(customers[word[e - len(a): e]].astype(np.uint32)), lookup.packed(weight[word[e - len(a): e]])) for a, e in zip(asked, ends, strict=True)]
-        return pa.table({"batch": rows.column("batch"), "range": rows.column("range"), "a": pa.array([a for a, _ in answers], pa.binary()),
-                         "b": pa.array([b for _, b in answers], pa.binary()),
-                         # Totals of the range, once.
-                         "tokens": pa.array([float(customers.sum())] + [0.0] * (len(asked) - 1)),
-                         "types": pa.array([float((customers > 0).sum())] + [0.0] * (len(asked) - 1)),
-                         "tables": pa.array([float(mean.sum())] + [0.0] * (len(asked) - 1)),
-                         "spelt": pa.array([float(base[customers > 0].sum())] + [0.0] * (len(asked) - 1))})
+        result = _table([(r["batch"], number, *[lookup.packed(x[word[e - len(a): e]]) for x in answer]) for r, a, e in zip(rows, asked, ends, strict=True)])
+        # Totals of the range, once.
+        for name, total in zip(_TOTALS, (counts.sum(), (counts > 0).sum(), customers.sum(), mean.sum(), base[counts > 0].sum()), strict=True):
+            result = result.append_column(name, pa.array([float(total)] + [0.0] * (len(asked) - 1)))
+        return result
 
     return run
 
 
-def _score(tokens: float, types: float, tables: float, spelt_types: float):
+class _Batch:
+    """A batch's tokens in order, with what the corpus knows about its words."""
+
+    def __init__(self, own: dict, answers: list[dict], totals: dict[str, float]):
+        self.docs = np.frombuffer(own["a"], np.int64)
+        self.length, learnt = np.frombuffer(own["b"], np.int64).reshape(2, -1)
+        word, spelt = lookup.unpacked(own["c"], np.uint32).astype(np.int64), np.frombuffer(own["d"], np.float32).astype(np.float64)
+        self.count, weight, self.number, self.opened = (_joined([r[c] for r in answers], t) for c, t in zip("abcd", (np.uint32, np.float32, np.uint64, np.float32), strict=True))
+        # Each text is followed by its end, which is also the context of the next text's first word.
+        self.first = np.concatenate([[0], np.cumsum(self.length + 1)])
+        self.word = np.full(self.first[-1], word[-1])
+        self.word[bytetext.ragged(self.first[:-1], self.length)] = word[:-1]
+        self.before = np.concatenate([word[-1:], self.word[:-1]])
+        self.learnt = np.repeat(learnt, self.length + 1)
+        fresh = (STRENGTH + DISCOUNT * totals["tables"]) / (STRENGTH + totals["customers"])
+        known = np.log10(weight / (STRENGTH + totals["customers"]) + fresh * 10.0 ** spelt + 1e-300)
+        self.spelt = np.where(self.count > 0, known, np.log10(fresh) + spelt)
+        self.served = np.where(self.count > 0, known, np.log10(fresh * max(1 - totals["spelt"], 1e-12)))
+        # Only pairs of learnt words can have been learnt.
+        self.paired = np.flatnonzero((self.count[self.before] > 0) & (self.count[self.word] > 0))
+        both = self.number[self.before[self.paired]], self.number[self.word[self.paired]]
+        self.keys, self.places, self.pair = bytetext.distinct(bytetext.mix(bytetext.mix(both[0]) + both[1]))
+        self.numbers = both[0][self.places], both[1][self.places]
+
+
+def _ask_pairs(ranges: int, totals: dict[str, float]):
+    """A batch's distinct pairs of words: both numbers, the count, and the parent's prediction."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("range").to_pylist()
+        batch = _Batch(rows[0], rows[1:], totals)
+        counted = np.bincount(batch.pair, batch.learnt[batch.paired], len(batch.keys)).astype(np.uint32)
+        parent = batch.served[batch.word[batch.paired[batch.places]]].astype(np.float32)
+        edges = lookup.cut(batch.keys, ranges)
+        return _table([(rows[0]["batch"], i, *[lookup.packed(x[a:b]) for x in (*batch.numbers, counted, parent)])
+                       for i, (a, b) in enumerate(zip(edges, edges[1:], strict=False)) if b > a])
+
+    return run
+
+
+def _seat_pairs(ranges: int, seed: int = 13):
+    """Seats one range of pairs; answers with served weights, and sends the tables to both words' ranges."""
+
+    def run(rows: pa.Table) -> pa.Table:
+        number, rows = rows.column("range")[0].as_py(), rows.to_pylist()
+        sizes = [len(lookup.unpacked(r["c"], np.uint32)) for r in rows]
+        before, word = (_joined([r[c] for r in rows], np.uint64) for c in "ab")
+        keys, places, pair = bytetext.distinct(bytetext.mix(bytetext.mix(before) + word))
+        customers = np.bincount(pair, _joined([r["c"] for r in rows], np.uint32), len(keys))
+        parent = 10.0 ** _joined([r["d"] for r in rows], np.float32)[places].astype(np.float64)
+        before, word = before[places].astype(np.int64), word[places].astype(np.int64)
+        contexts, _, context = bytetext.distinct(before)
+        rng, tables, mean = np.random.default_rng(seed), np.minimum(customers, 1), np.zeros(len(keys))
+        for _ in range(SAMPLES):
+            # A range has an even share of the other pairs of each context.
+            others = np.bincount(context, tables, len(contexts))[context] - tables
+            tables = _sample_tables(customers, (STRENGTH + DISCOUNT * (tables + ranges * others)) * parent, rng)
+            mean += tables / SAMPLES
+        weight = (customers - DISCOUNT * mean).astype(np.float32)
+        ends = np.cumsum(sizes)
+        result = [(r["batch"], ranges + number, lookup.packed(weight[pair[e - n: e]]), b"", b"", b"") for r, n, e in zip(rows, sizes, ends, strict=True)]
+        words, _, at = bytetext.distinct(word)
+        sent = (words, np.bincount(at, tables, len(words)).astype(np.uint32)), (contexts, np.bincount(context, mean, len(contexts)).astype(np.float32))
+        dealt = []
+        for numbers, values in sent:
+            order = np.argsort(numbers % ranges, kind="stable")
+            edges = np.searchsorted((numbers % ranges)[order], np.arange(ranges + 1))
+            dealt.append(((numbers // ranges)[order].astype(np.uint32), values[order], edges))
+        for i in np.unique(np.concatenate([words, contexts]) % ranges).tolist():
+            result.append((TABLES, i, *[lookup.packed(x[edges[i]: edges[i + 1]]) for *both, edges in dealt for x in both]))
+        return _table(result)
+
+    return run
+
+
+def _score(ranges: int, totals: dict[str, float]):
     """Adds up the tokens of each document of a batch."""
-    fresh = (STRENGTH + DISCOUNT * tables) / (STRENGTH + tokens)
-    unknown = np.log10(fresh * max(1 - spelt_types, 1e-12))
 
     def run(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("range").to_pylist()
-        own, answers = rows[0], rows[1:]
-        docs, length = np.frombuffer(own["a"], np.int64), np.frombuffer(own["b"], np.int64)
-        word, spelt = lookup.unpacked(own["c"], np.uint32).astype(np.int64), np.frombuffer(own["d"], np.float32).astype(np.float64)
-        count = np.concatenate([lookup.unpacked(r["a"], np.uint32) for r in answers]).astype(np.float64)
-        weight = np.concatenate([lookup.unpacked(r["b"], np.float32) for r in answers]).astype(np.float64)
-        spelt_out = np.where(count > 0, np.log10(weight / (STRENGTH + tokens) + fresh * 10.0 ** spelt + 1e-300), np.log10(fresh) + spelt)
-        served = np.where(count > 0, spelt_out, unknown)
-        plain = np.log10(count + 1) - np.log10(tokens + types + 1)
-        first = np.concatenate([[0], np.cumsum(length)])
-        per_doc = [bytetext.sums_by_text(v[word[:-1]], first) + v[word[-1]] for v in ((count > 0).astype(np.int64), plain, served, spelt_out)]
-        return pa.table({"doc_id": docs, "n_tokens": length + 1, "n_known": per_doc[0], "base_score": per_doc[1], "score": per_doc[2], "spelt_score": per_doc[3]})
+        batch = _Batch(rows[0], [r for r in rows[1:] if r["range"] < ranges], totals)
+        weight = np.zeros(len(batch.word))
+        weight[batch.paired] = _joined([r["a"] for r in rows if r["range"] >= ranges], np.float32)[batch.pair]
+        count, opened = batch.count[batch.before].astype(np.float64), batch.opened[batch.before].astype(np.float64)
+        back, share = (STRENGTH + DISCOUNT * opened) / (STRENGTH + count), weight / (STRENGTH + count)
+        served, spelt = (np.where(share > 0, np.log10(share + back * 10.0 ** own[batch.word]), np.log10(back) + own[batch.word]) for own in (batch.served, batch.spelt))
+        known = batch.count[batch.word].astype(np.float64)
+        plain = np.log10(known + 1) - np.log10(totals["tokens"] + totals["types"] + 1)
+        per_doc = [bytetext.sums_by_text(v, batch.first) for v in ((known > 0).astype(np.int64), plain, served, spelt)]
+        return pa.table({"doc_id": batch.docs, "n_tokens": batch.length + 1, "n_known": per_doc[0], "base_score": per_doc[1], "score": per_doc[2], "spelt_score": per_doc[3]})
 
     return run
 
@@ -233,11 +330,19 @@ def score_documents(docs: DataFrame, learnt) -> DataFrame:
     counts, letters = _count_spellings(docs.where("learnt"))
     in_class = np.bincount(LETTER_CLASS, letters + 1.0, CLASSES)
     asked = materialize(_ask(docs, ranges, spelling_model(counts), np.log10((letters + 1) / in_class[LETTER_CLASS])), "word-requests")
-    answers = materialize(asked.where(F.col("range") != lookup.OWN).groupBy("range").applyInArrow(
-        _seat_words(ranges), "batch long, range int, a binary, b binary, tokens double, types double, tables double, spelt double"), "word-answers")
-    tokens, types, tables, spelt = (x or 0.0 for x in answers.agg(*[F.sum(c) for c in ("tokens", "types", "tables", "spelt")]).first())
-    own = asked.where(F.col("range") == lookup.OWN)
-    together = own.unionByName(answers.select("batch", "range", "a", "b", F.lit(b"").alias("c"), F.lit(b"").alias("d")))
-    scored = together.groupBy("batch").applyInArrow(_score(tokens, types, tables, spelt),
+    own, words = asked.where(F.col("range") == lookup.OWN), asked.where(F.col("range") != lookup.OWN)
+
+    def seated(customers: DataFrame) -> tuple[DataFrame, dict[str, float]]:
+        answers = materialize(customers.groupBy("range").applyInArrow(
+            _seat_words(ranges), ", ".join([_ROWS, *[f"{name} double" for name in _TOTALS]])), "word-answers")
+        sums = answers.agg(*[F.sum(name).alias(name) for name in _TOTALS]).first()
+        return answers.drop(*_TOTALS), {name: sums[name] or 0.0 for name in _TOTALS}
+
+    answers, totals = seated(words)
+    pairs = own.unionByName(answers).groupBy("batch").applyInArrow(_ask_pairs(ranges, totals), _ROWS)
+    pairs = materialize(pairs.groupBy("range").applyInArrow(_seat_pairs(ranges), _ROWS), "pair-answers")
+    answers, totals = seated(words.unionByName(pairs.where(F.col("batch") == TABLES)))
+    together = own.unionByName(answers).unionByName(pairs.where(F.col("batch") != TABLES))
+    scored = together.groupBy("batch").applyInArrow(_score(ranges, totals),
                                                   "doc_id long, n_tokens long, n_known long, base_score double, score double, spelt_score double")
-    return scored.withColumn("train_tokens", F.lit(int(tokens)).cast("long"))
+    return scored.withColumn("train_tokens", F.lit(int(totals["tokens"])).cast("long"))
