@@ -310,6 +310,12 @@ def test_quality_measures_and_host_verdicts(spark, docs, by_id):
     assert not any(kept[i] for i in range(200)) and all(kept[i] for i in [*range(1000, 1200), 5000])
 
 
+def test_a_very_long_text_of_different_words_has_no_repeats(spark):
+    text = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(2_500_000)), lambda i: i.cast("string")), " ")
+    row = quality.measures(spark.range(1).select(F.col("id").alias("doc_id"), text.alias("text"), F.lit("host").alias("source"))).first()
+    assert (row.n_words, row.n_repeat_words) == (2_500_000, 0)
+
+
 @needs_tokenizers
 def test_token_ids_and_packing(spark, docs, by_id):
     from tokenizers import Tokenizer

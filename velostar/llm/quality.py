@@ -30,22 +30,20 @@ def _words(text: Column) -> Column:
 def _with_repeated_words(texts: DataFrame) -> DataFrame:
     """Add ``n_repeat_words``: words inside a window of three that the text has twice or more.
 
-    Windows are hashed. A hash and its place go into one number, so that a single sort of
-    numbers brings equal windows together and keeps their places. Each step is a column of
-    its own, because a lambda would compute an expression from outside anew for each element.
+    Windows are hashed. A single sort of hashes with their places brings equal windows
+    together. Each step is a column of its own, because a lambda would compute an expression
+    from outside anew for each element.
     """
     size = F.greatest(F.size("words") - (WINDOW - 1), F.lit(0))
     third = F.slice("words", WINDOW, F.greatest(size, F.lit(1)))
     pairs = F.zip_with("words", F.slice("words", 2, F.greatest(F.size("words") - 1, F.lit(1))), lambda a, b: F.xxhash64(a, b))
-    hashed = texts.withColumn("_windows", size.cast("long")).withColumn("_hashes", F.slice(F.zip_with(
-        pairs, third, lambda a, b: F.shiftrightunsigned(F.xxhash64(a, b), 2)), 1, size))
+    hashed = texts.withColumn("_hashes", F.slice(F.zip_with(pairs, third, lambda a, b: F.xxhash64(a, b)), 1, size))
     ranked = hashed.withColumn("_ranked", F.sort_array(F.transform(
-        "_hashes", lambda h, i: h - h % F.col("_windows") + i)))
+        "_hashes", lambda h, i: F.struct(h.alias("hash"), i.cast("long").alias("place")))))
     following = F.slice("_ranked", 2, F.greatest(F.size("_ranked"), F.lit(1)))
     # For each neighbouring pair with the same hash, both places; a third one repeats a place.
     equal = F.filter(F.zip_with("_ranked", following, lambda a, b: F.when(
-        a - a % F.col("_windows") == b - b % F.col("_windows"), F.array(a % F.col("_windows"), b % F.col("_windows")))),
-        lambda pair: pair.isNotNull())
+        a["hash"] == b["hash"], F.array(a["place"], b["place"]))), lambda pair: pair.isNotNull())
     zero = F.lit(0).cast("long")
     return ranked.withColumn("_repeated", F.sort_array(F.flatten(equal))).withColumn("n_repeat_words", F.aggregate(
         "_repeated", F.struct(zero.alias("covered"), (zero - WINDOW).alias("last")),
