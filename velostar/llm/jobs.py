@@ -17,6 +17,7 @@ from velostar.llm import (
     sharding,
     simhash,
     substrings,
+    vector_graph,
     wordpiece,
 )
 from velostar.llm.workers import ship_package
@@ -119,3 +120,8 @@ def wordpiece_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Length of every document in greedy longest-match word pieces."""
     vocabulary = wordpiece.read_vocabulary(tokenizer_text(spark, "word_bpe_49k.json"))
     return wordpiece.count_tokens(read(spark, folder, "documents"), vocabulary)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest rows found for every fiftieth vector, by cosine."""
+    return vector_graph.nearest_neighbours(read(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
