@@ -77,6 +77,6 @@ def duck(folder: str):
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in ["cycle_hire", "cycle_hire_updates", "cycle_stations", "uk_bank_holidays", "external_events"]:
+    for t in ["cycle_hire", "cycle_hire_updates", "cycle_stations", "station_snapshots", "uk_bank_holidays", "external_events"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con

@@ -142,11 +142,13 @@ def station_hourly_net_flow(demand: DataFrame, names: Sequence[str] | DataFrame)
 
 
 def extreme_stations(dim_station: DataFrame) -> DataFrame:
-    """Names of the strongest source and the strongest sink (ties by station id)."""
-    named = dim_station.where(F.col("station_name").isNotNull())
-    src = named.where(F.col("net_outflow") > 0).orderBy(F.col("net_outflow").desc(), "station_id").limit(1)
-    snk = named.where(F.col("net_outflow") < 0).orderBy(F.col("net_outflow").asc(), "station_id").limit(1)
-    return src.select("station_name").unionByName(snk.select("station_name"))
+    """Names of the strongest source and the strongest sink (ties by station id).
+
+    A station without a name gives none, and the next one doesn't take its place.
+    """
+    ends = [dim_station.orderBy(order, "station_id").limit(1).select("station_name")
+            for order in (F.desc("net_outflow"), F.asc("net_outflow"))]
+    return ends[0].unionByName(ends[1])
 
 
 # Seasonality -------------------------------------------------------------------

@@ -3,7 +3,7 @@ attributes."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velostar.config import DEFAULT, Config
@@ -56,3 +56,24 @@ def fact_rentals(staged: DataFrame, dim_date: DataFrame, cfg: Config = DEFAULT,
 def with_start_month(fact: DataFrame) -> DataFrame:
     """Add the storage partition column ``start_month`` (first day of the UTC month)."""
     return fact.withColumn("start_month", month_start_date(F.col("start_date")))
+
+
+def monthly_changes(before: DataFrame, after: DataFrame, mark: Column) -> DataFrame:
+    """What changed between two versions of the fact, per start month.
+
+    A rental counts once in a month, however often its row repeats. It is changed when its
+    distinct rows differ, which ``mark``, a hash of the whole row, tells. Only ids and hashes
+    are shuffled, and repeats are combined first. Months without a change stay, with zeros.
+    """
+    def rows(fact: DataFrame, is_after: bool) -> DataFrame:
+        return fact.select(month_start_date(F.col("start_date")).alias("start_month"), "rental_id",
+                           F.lit(is_after).alias("is_after"), mark.alias("mark"))
+
+    own = lambda is_after: F.when(F.col("is_after") == is_after, F.col("mark"))
+    rentals = rows(before, False).unionByName(rows(after, True)).distinct().groupBy("start_month", "rental_id").agg(
+        F.count(own(False)).alias("old"), F.count(own(True)).alias("new"),
+        F.bit_xor(own(False)).alias("old_rows"), F.bit_xor(own(True)).alias("new_rows"))
+    was, is_now = F.col("old") > 0, F.col("new") > 0
+    differs = (F.col("old") != F.col("new")) | (F.col("old_rows") != F.col("new_rows"))
+    counts = {"rentals_before": was, "rentals_after": is_now, "added": ~was, "withdrawn": ~is_now, "changed": was & is_now & differs}
+    return rentals.groupBy("start_month").agg(*[F.count_if(c).cast("long").alias(n) for n, c in counts.items()])

@@ -1,8 +1,9 @@
 """Expected results as SQL (DuckDB dialect): what each query returns, written
 independently of the DataFrame code and used by the tests to cross-check it.
 
-Every statement reads the five source tables by name (cycle_hire,
-cycle_hire_updates, cycle_stations, uk_bank_holidays, external_events) and assumes
+Every statement reads the six source tables by name (cycle_hire,
+cycle_hire_updates, cycle_stations, station_snapshots, uk_bank_holidays,
+external_events) and assumes
 a UTC session time zone. Rounded values use exact integer arithmetic, halves away
 from zero, like the library.
 """
@@ -400,7 +401,8 @@ FINAL = {
               UNION ALL SELECT end_station_id, CAST(date_trunc('month', end_date) AS DATE), 0, 1 FROM fact
               WHERE end_station_id IS NOT NULL AND end_date IS NOT NULL) u
         GROUP BY 1, 2""",
-    "relocation_flows": """WITH b AS (SELECT DISTINCT * FROM fact WHERE bike_id IS NOT NULL),
+    "relocation_flows": """WITH b AS (SELECT DISTINCT rental_id, bike_id, start_date, end_date, start_station_id, end_station_id
+              FROM fact WHERE bike_id IS NOT NULL),
         p AS (SELECT start_date, start_station_id, lag(rental_id) OVER w AS prev_id,
                      lag(end_station_id) OVER w AS prev_end
               FROM b WINDOW w AS (PARTITION BY bike_id ORDER BY start_date NULLS FIRST, rental_id NULLS FIRST,
@@ -542,6 +544,79 @@ FINAL = {
         SELECT DISTINCT ON (rental_id) * FROM u ORDER BY rental_id, load_batch DESC""",
 }
 
+_CURRENT = """SELECT * EXCLUDE (load_batch) FROM (
+      SELECT DISTINCT ON (rental_id) * FROM (
+        SELECT *, CAST(0 AS BIGINT) AS load_batch FROM cycle_hire
+        UNION ALL SELECT * EXCLUDE (loaded_at) FROM cycle_hire_updates) ORDER BY rental_id, load_batch DESC)"""
+
+FINAL["apply_later_deliveries"] = f"""WITH delivered AS ({_CURRENT}),
+        later AS (WITH cycle_hire AS (SELECT * FROM delivered), {BASE} SELECT * FROM fact),
+        b AS (SELECT DISTINCT CAST(date_trunc('month', start_date) AS DATE) AS start_month, * FROM fact),
+        a AS (SELECT DISTINCT CAST(date_trunc('month', start_date) AS DATE) AS start_month, * FROM later),
+        differ AS (SELECT DISTINCT start_month, rental_id, true AS d
+                   FROM ((SELECT * FROM b EXCEPT SELECT * FROM a) UNION ALL (SELECT * FROM a EXCEPT SELECT * FROM b))),
+        pairs AS (SELECT start_month, rental_id, x.r IS NOT NULL AS was, y.r IS NOT NULL AS is_now
+                  FROM (SELECT DISTINCT start_month, rental_id, 1 AS r FROM b) x
+                  FULL JOIN (SELECT DISTINCT start_month, rental_id, 1 AS r FROM a) y USING (start_month, rental_id))
+        SELECT start_month, count(*) FILTER (WHERE was) AS rentals_before, count(*) FILTER (WHERE is_now) AS rentals_after,
+          count(*) FILTER (WHERE NOT was) AS added, count(*) FILTER (WHERE NOT is_now) AS withdrawn,
+          count(*) FILTER (WHERE was AND is_now AND d) AS changed
+        FROM pairs LEFT JOIN differ USING (start_month, rental_id) GROUP BY 1"""
+
+_SNAPS = "snaps AS (SELECT DISTINCT * FROM station_snapshots)"
+
+FINAL |= {
+    "build_station_history": f"""WITH {_SNAPS},
+        filled AS (SELECT station_id, snapshot_at, last_value(docks_count IGNORE NULLS) OVER w AS docks_count,
+                     last_value(installed IGNORE NULLS) OVER w AS installed
+                   FROM snaps WINDOW w AS (PARTITION BY station_id ORDER BY snapshot_at)),
+        marked AS (SELECT *, CASE WHEN row_number() OVER w > 1 AND docks_count IS NOT DISTINCT FROM lag(docks_count) OVER w
+                     AND installed IS NOT DISTINCT FROM lag(installed) OVER w THEN 0 ELSE 1 END AS starts
+                   FROM filled WINDOW w AS (PARTITION BY station_id ORDER BY snapshot_at)),
+        numbered AS (SELECT *, sum(starts) OVER (PARTITION BY station_id ORDER BY snapshot_at) AS n FROM marked),
+        periods AS (SELECT station_id, n, min(snapshot_at) AS valid_from, any_value(docks_count) AS docks_count,
+                      any_value(installed) AS installed, count(*) AS snapshots FROM numbered GROUP BY 1, 2)
+        SELECT station_id, valid_from, lead(valid_from) OVER (PARTITION BY station_id ORDER BY n) AS valid_to,
+          docks_count, installed, docks_count = 0 AS has_capacity_error, snapshots FROM periods""",
+    "station_outages": f"""WITH {_SNAPS},
+        kinds AS (SELECT station_id, 'empty' AS kind, snapshot_at, bikes_count AS c FROM snaps WHERE docks_count IS DISTINCT FROM 0
+                  UNION ALL SELECT station_id, 'full', snapshot_at, nbEmptyDocks FROM snaps WHERE docks_count IS DISTINCT FROM 0),
+        numbered AS (SELECT *, count(*) FILTER (WHERE c <> 0) OVER w AS n, lead(snapshot_at) OVER w AS following
+                     FROM kinds WHERE c IS NOT NULL WINDOW w AS (PARTITION BY station_id, kind ORDER BY snapshot_at)),
+        spells AS (SELECT station_id, kind, n, min(snapshot_at) AS started_at,
+                     CASE WHEN count(*) = count(following) THEN max(following) END AS ended_at, count(*) AS snapshots
+                   FROM numbered WHERE c = 0 GROUP BY 1, 2, 3)
+        SELECT station_id, kind, started_at, ended_at, snapshots, epoch_us(ended_at - started_at) / 6e7 AS minutes FROM spells""",
+    "station_daily_availability": f"""WITH {_SNAPS}
+        SELECT station_id, CAST(snapshot_at AS DATE) AS date, count(*) AS snapshots, min(bikes_count) AS min_bikes,
+          avg(bikes_count) AS avg_bikes, max(bikes_count) AS max_bikes, min(nbEmptyDocks) AS min_empty_docks,
+          avg(nbEmptyDocks) AS avg_empty_docks, max(nbEmptyDocks) AS max_empty_docks, max(docks_count) AS docks_count,
+          count(*) FILTER (WHERE bikes_count = 0) AS empty_snapshots, count(*) FILTER (WHERE nbEmptyDocks = 0) AS full_snapshots
+        FROM snaps WHERE docks_count IS DISTINCT FROM 0 GROUP BY 1, 2""",
+    "station_stock_balance": f"""WITH delivered AS ({_CURRENT}),
+        moves AS (WITH cycle_hire AS (SELECT * FROM delivered), {BASE} SELECT * FROM stg),
+        points AS (SELECT DISTINCT ON (station_id, CAST(snapshot_at AS DATE)) station_id, snapshot_at, bikes_count
+                   FROM station_snapshots WHERE bikes_count IS NOT NULL ORDER BY station_id, CAST(snapshot_at AS DATE), snapshot_at),
+        periods AS (SELECT * FROM (SELECT station_id, snapshot_at AS from_at, lead(snapshot_at) OVER w AS to_at,
+                      bikes_count AS bikes_before, lead(bikes_count) OVER w AS bikes_after
+                    FROM points WINDOW w AS (PARTITION BY station_id ORDER BY snapshot_at)) WHERE to_at IS NOT NULL),
+        left_ AS (SELECT p.station_id, from_at, count(*) AS n FROM periods p JOIN moves m
+                  ON m.start_station_id = p.station_id AND m.start_date > from_at AND m.start_date <= to_at GROUP BY 1, 2),
+        came AS (SELECT p.station_id, from_at, count(*) AS n FROM periods p JOIN moves m
+                 ON m.end_station_id = p.station_id AND m.end_date > from_at AND m.end_date <= to_at GROUP BY 1, 2)
+        SELECT station_id, from_at, to_at, bikes_before, bikes_after, coalesce(l.n, 0) AS departures, coalesce(c.n, 0) AS arrivals,
+          bikes_after - bikes_before - coalesce(c.n, 0) + coalesce(l.n, 0) AS unexplained_bikes
+        FROM periods LEFT JOIN left_ l USING (station_id, from_at) LEFT JOIN came c USING (station_id, from_at)""",
+    "hires_in_progress_by_hour": """WITH spans AS (SELECT DISTINCT rental_id, start_date AS s, end_date AS e FROM fact WHERE end_date > start_date),
+        touched AS (SELECT unnest(generate_series(date_trunc('hour', s), e - INTERVAL 1 MICROSECOND, INTERVAL 1 HOUR)) AS hour, s, e FROM spans),
+        instants AS (SELECT DISTINCT hour, greatest(hour, s) AS i FROM touched),
+        levels AS (SELECT i.hour, i.i, count(*) AS n FROM instants i JOIN touched t ON t.hour = i.hour AND t.s <= i.i AND t.e > i.i GROUP BY 1, 2),
+        peaks AS (SELECT hour, max(n) AS peak FROM levels GROUP BY 1)
+        SELECT hour, count(*) AS rentals, any_value(peak) AS peak,
+          sum(epoch_us(least(e, hour + INTERVAL 1 HOUR) - greatest(s, hour))) / 3.6e9 AS average
+        FROM touched JOIN peaks USING (hour) GROUP BY 1""",
+}
+
 
 def expected_sql() -> dict[str, str]:
     """Complete statements, keyed by query name."""

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from velostar.config import DEFAULT, Config
 from velostar.operators import analyses as A
-from velostar.operators import approx, cleaning, dimensions, graph, marts, modeling, planning, quality, sequences
-from velostar.operators.facts import FACT_COLUMNS
+from velostar.operators import approx, cleaning, dimensions, graph, marts, modeling, occupancy, planning, quality, sequences, snapshots
+from velostar.operators.facts import FACT_COLUMNS, customer_trips
 from velostar.plans import pipeline
 from velostar.plans.model import Model
 from velostar.session import configure, materialize, published_folder, run_folder
@@ -23,8 +23,8 @@ from velostar.sources import sinks
 from velostar.sources.readers import Sources
 
 
-def _m(spark: SparkSession, sf_dir: str, cfg: Config = DEFAULT) -> Model:
-    return Model(spark, sf_dir, cfg)
+def _m(spark: SparkSession, sf_dir: str, cfg: Config = DEFAULT, trips: DataFrame | None = None) -> Model:
+    return Model(spark, sf_dir, cfg, trips)
 
 
 def _without_repair(spark: SparkSession, sf_dir: str) -> Model:
@@ -160,6 +160,35 @@ def station_activity_span(spark, sf_dir):
     return A.station_activity_span(m.fact, m.dim_station)
 
 
+# Capacity and stock over time ---------------------------------------------------------
+
+def _snapshots(spark, sf_dir):
+    return Sources(configure(spark), sf_dir).snapshots
+
+
+def build_station_history(spark, sf_dir):
+    return _store(snapshots.station_history(_snapshots(spark, sf_dir)), sf_dir, "dimensions", "dim_station_history")
+
+
+def station_daily_availability(spark, sf_dir):
+    return snapshots.station_daily_availability(_snapshots(spark, sf_dir))
+
+
+def station_outages(spark, sf_dir):
+    return snapshots.station_outages(_snapshots(spark, sf_dir))
+
+
+def station_stock_balance(spark, sf_dir):
+    """Every current rental counts, also faulty ones and those that end at a workshop."""
+    src = Sources(configure(spark), sf_dir)
+    hires = materialize(sinks.current_hires(src.trips, src.updates).drop("load_batch"), "current-hires")
+    return snapshots.station_stock_balance(src.snapshots, _m(spark, sf_dir, trips=hires).staged)
+
+
+def hires_in_progress_by_hour(spark, sf_dir):
+    return occupancy.in_progress_by_hour(occupancy.rental_spans(customer_trips(_without_repair(spark, sf_dir).staged)))
+
+
 # Seasonality and calendar ------------------------------------------------------------
 
 def monthly_series(spark, sf_dir):
@@ -369,6 +398,10 @@ def current_hires(spark, sf_dir):
     return sinks.merge_current_hires(spark, src.trips, src.updates, published_folder(spark, sf_dir) + "/current_hires")
 
 
+def apply_later_deliveries(spark, sf_dir):
+    return pipeline.apply_later_deliveries(spark, sf_dir, published_folder(spark, sf_dir))
+
+
 def run_full_build(spark, sf_dir):
     return pipeline.run_full_build(spark, sf_dir, run_folder(spark, "build"))
 

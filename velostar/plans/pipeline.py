@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 
 from velostar.config import DEFAULT, Config
 from velostar.functions.calendar import SEASONS, SEGMENTS
-from velostar.operators import dimensions, quality
+from velostar.operators import dimensions, facts, quality
 from velostar.plans.model import Model
+from velostar.session import materialize
 from velostar.sources import sinks
+from velostar.sources.monthly import MonthlyTable, row_mark
 
 # Allowed values of the accepted-values checks.
 DISRUPTION_TYPES = ["lockdown", "lockdown_ease", "royal_event", "bank_holiday", "strike"]
@@ -101,6 +103,7 @@ LAYER_OF = {
 }
 
 
+MARTS = [name for name, layer in LAYER_OF.items() if layer == "marts"]
 log = logging.getLogger("velostar")
 
 
@@ -143,9 +146,35 @@ def run_full_build(spark: SparkSession, source_root: str, out_root: str, cfg: Co
     pub["fact_rentals"] = spark.read.parquet(fact_path).drop("start_month")
     pub["fact_rentals"].createOrReplaceTempView("fact_rentals")
     m.__dict__["fact"] = pub["fact_rentals"]
-    for name in ["mart_station_demand", "mart_monthly_trends", "mart_route_volume",
-                 "mart_nightlife_demand", "mart_bike_utilisation", "mart_maintenance_trips"]:
+    for name in MARTS:
         pub[name] = sinks.publish(getattr(m, name.removeprefix("mart_")), out_root, "marts", name)
     run_data_checks(m, pub, f"{out_root.rstrip('/')}/checks/data_checks")
     rows = [(LAYER_OF[n], n, df.count()) for n, df in pub.items()]
     return spark.createDataFrame(rows, "layer string, name string, row_count long")
+
+
+def apply_later_deliveries(spark: SparkSession, source_root: str, out_root: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Bring the published model up to date with late and corrected rentals.
+
+    The latest version of every rental, however old, makes the new fact. The table
+    ``fact_current_rentals`` keeps it by start month, and only months whose rows changed are
+    rewritten. The dimensions and marts that depend on rentals are published again from the
+    same rentals. Returns what the deliveries changed in each month. Every step leaves its
+    last version current until the next one is complete, so the job can run again after a
+    stop, and a second run gives the same tables.
+    """
+    first = Model(spark, source_root, cfg)
+    hires = sinks.merge_current_hires(spark, first.src.trips, first.src.updates, f"{out_root.rstrip('/')}/current_hires")
+    m = Model(spark, source_root, cfg, trips=hires.drop("load_batch"))
+    report_repeated_dates(m.dim_date)
+    changes = materialize(facts.monthly_changes(first.fact, m.fact, row_mark(facts.FACT_COLUMNS)), "monthly-changes")
+    table = MonthlyTable(spark, sinks.table_path(out_root, "facts", "fact_current_rentals"))
+    log.info("rewrote the fact of %s", table.refresh(facts.with_start_month(m.fact)))
+    stored = table.read()
+    if stored is not None:
+        m.fact = stored.select(*facts.FACT_COLUMNS)
+    m.dim_station = sinks.publish(m.dim_station, out_root, "dimensions", "dim_station")
+    m.dim_bike = sinks.publish(m.dim_bike, out_root, "dimensions", "dim_bike")
+    for name in MARTS:
+        sinks.publish(getattr(m, name.removeprefix("mart_")), out_root, "marts", name)
+    return changes

@@ -1,4 +1,4 @@
-"""Readers for the five source tables.
+"""Readers for the six source tables.
 
 Each reader scans Parquet (or CSV for the hand-kept calendar tables), validates the
 declared columns and returns exactly those columns with their declared types, so
@@ -19,6 +19,7 @@ TABLES = {
     "trips": "cycle_hire",
     "updates": "cycle_hire_updates",
     "stations": "cycle_stations",
+    "snapshots": "station_snapshots",
     "holidays": "uk_bank_holidays",
     "disruptions": "external_events",
 }
@@ -54,6 +55,11 @@ def read_stations(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, schemas.STATIONS, "cycle_stations")
 
 
+def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
+    """Repeated snapshots of all docking stations."""
+    return _read(spark, path, schemas.SNAPSHOTS, "station_snapshots")
+
+
 def read_holidays(spark: SparkSession, path: str) -> DataFrame:
     """Bank-holiday dates."""
     return _read(spark, path, schemas.HOLIDAYS, "uk_bank_holidays")
@@ -86,6 +92,10 @@ class Sources:
     def stations(self) -> DataFrame:
         return read_stations(self.spark, self.path(TABLES["stations"]))
 
+    @property
+    def snapshots(self) -> DataFrame:
+        return read_snapshots(self.spark, self.path(TABLES["snapshots"]))
+
     @property
     def holidays(self) -> DataFrame:
         return read_holidays(self.spark, self.path(TABLES["holidays"]))

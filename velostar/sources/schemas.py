@@ -56,6 +56,15 @@ STATIONS = _schema(
     ("removal_date", DT),
 )
 
+SNAPSHOTS = _schema(
+    ("station_id", L),
+    ("snapshot_at", TS),
+    ("installed", B),
+    ("bikes_count", L),
+    ("docks_count", L),
+    ("nbEmptyDocks", L),
+)
+
 HOLIDAYS = _schema(("holiday_date", DT), ("holiday_name", S))
 
 DISRUPTIONS = _schema(

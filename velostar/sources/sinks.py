@@ -45,9 +45,8 @@ def read_pointer(spark: SparkSession, path: str) -> list[Row]:
     stored = try_read(spark, "json", path)
     if stored is None or "number" not in stored.columns:
         return []
-    rows = stored.collect()
-    latest = max((r["number"] for r in rows), default=None)
-    return [r for r in rows if r["number"] == latest]
+    latest = stored.agg(F.max("number")).first()[0]
+    return stored.where(F.col("number") == latest).collect()
 
 
 def append_pointer(spark: SparkSession, path: str, rows: list[tuple], schema: str) -> None:
@@ -70,20 +69,30 @@ def table_path(root: str, layer: str, name: str) -> str:
 def publish(df: DataFrame, root: str, layer: str, name: str) -> DataFrame:
     """Expose ``df`` under ``name`` in its layer.
 
-    Staging is a view (registered, never stored); dimensions and marts replace a
-    Parquet table in their layer's folder. Returns the published object.
+    Staging is a view (registered, never stored). Dimensions and marts are stored as a new
+    version in their layer's folder, and then the table's pointer moves to it. So a stop
+    midway leaves the last version, and DataFrames that read it stay good. Returns the
+    published object.
     """
     spark = df.sparkSession
     if layer == "staging":
         df.createOrReplaceTempView(name)
         return df
     path = table_path(root, layer, name)
-    df.write.mode("overwrite").parquet(path)
-    out = spark.read.parquet(path)
+    version = f"{path}/v-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(version)
+    append_pointer(spark, f"{path}/_current", [(version,)], "location string")
+    out = spark.read.parquet(version)
     out.createOrReplaceTempView(name)
     return out
 
 
+def published(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame | None:
+    """The current version of a stored table that :func:`publish` wrote; None if there is none."""
+    current = read_pointer(spark, f"{table_path(root, layer, name)}/_current")
+    return spark.read.parquet(current[0]["location"]) if current else None
+
+
 def require_same_schema(df: DataFrame, path: str) -> None:
     """Stop when ``df``'s column names or types differ from the table stored at ``path``."""
     stored_df = try_read(df.sparkSession, "parquet", path)
