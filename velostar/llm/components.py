@@ -1,12 +1,8 @@
-"""Connected components of a large undirected graph, by alternating star contractions."""
+"""Forests of links: what a task knows about components before its links are shuffled."""
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from velostar.session import materialize
 
 
 def forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -26,34 +22,3 @@ def forest(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             break
     moved = label != np.arange(len(nodes))
     return nodes[moved], nodes[label[moved]]
-
-
-def _least_neighbour(links: DataFrame) -> DataFrame:
-    """(node, least): the smallest of a node and its neighbours, combined before the shuffle."""
-    return links.groupBy("node").agg(F.least(F.col("node"), F.min("other")).alias("least"))
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """(node, component) for every linked node; the component is its smallest node.
-
-    ``links`` has columns ``a`` and ``b``; repeated links and loops are allowed. The loop
-    runs until no link changes, which takes a number of rounds logarithmic in the size of
-    the largest component. Each round is stored, so that a lost executor costs one round.
-    """
-    links = materialize(links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")).distinct(), "links")
-    seen = None
-    while True:
-        both = links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
-        # Large star: every larger neighbour links to the smallest one.
-        large = both.join(_least_neighbour(both), "node").where("other > node") \
-            .select(F.col("other").alias("node"), F.col("least").alias("other")).distinct()
-        # Small star: every smaller neighbour, and the node itself, links to the smallest one.
-        least = _least_neighbour(large)
-        small = large.join(least, "node").where("other <> least") \
-            .select(F.col("other").alias("node"), F.col("least").alias("other")) \
-            .unionByName(least.select("node", F.col("least").alias("other"))).distinct()
-        links = materialize(small, "links")
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
-        if state == seen:
-            return links.select("node", F.col("other").alias("component"))
-        seen = state

@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velostar.llm import bytetext
-from velostar.llm.components import connected_components, forest
+from velostar.llm.components import forest
+from velostar.operators.graph import connected_components
 from velostar.session import materialize
 
 SHINGLE_WORDS = 3
