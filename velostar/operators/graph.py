@@ -60,26 +60,46 @@ def station_flow_rank(fact: DataFrame, damping: float = 0.85, tol: float = 1e-10
             return ranks
 
 
-def route_graph_components(fact: DataFrame) -> DataFrame:
-    """Connected components of the undirected station graph by min-label propagation.
+def _least_neighbour(links: DataFrame) -> DataFrame:
+    """(node, least): the smallest of a node and its neighbours, combined before the shuffle."""
+    return links.groupBy("node").agg(F.least(F.col("node"), F.min("other")).alias("least"))
+
 
-    Each round every station takes the smallest label among itself and its
-    neighbours; it stops when no label changes. Labels end as the smallest station
-    id of each component.
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, component) for every linked node; the component is its smallest node.
+
+    ``links`` has columns ``a`` and ``b``; repeated links and loops are allowed. The loop
+    runs until no link changes, which takes a number of rounds logarithmic in the size of
+    the largest component. Each round is stored, so that a lost executor costs one round.
     """
-    e = station_edges(fact).select("src", "dst")
-    und = materialize(e.union(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
-    labels = materialize(und.select(F.col("src").alias("station_id")).distinct()
-                         .withColumn("label", F.col("station_id")))
+    links = materialize(links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")).distinct(), "links")
+    seen = None
     while True:
-        neigh = (und.join(labels.withColumnRenamed("station_id", "src"), "src")
-                 .groupBy(F.col("dst").alias("station_id")).agg(F.min("label").alias("nl")))
-        new = materialize(labels.join(neigh, "station_id", "left").select(
-            "station_id", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")))
-        changed = new.join(labels.withColumnRenamed("label", "old"), "station_id").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    size = F.count(F.lit(1)).over(Window.partitionBy("label")).cast("long")
-    return labels.select("station_id", F.col("label").alias("component_id"), size.alias("component_size"))
+        both = links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
+        # Large star: every larger neighbour links to the smallest one.
+        large = both.join(_least_neighbour(both), "node").where("other > node") \
+            .select(F.col("other").alias("node"), F.col("least").alias("other")).distinct()
+        # Small star: every smaller neighbour, and the node itself, links to the smallest one.
+        least = _least_neighbour(large)
+        small = large.join(least, "node").where("other <> least") \
+            .select(F.col("other").alias("node"), F.col("least").alias("other")) \
+            .unionByName(least.select("node", F.col("least").alias("other"))).distinct()
+        links = materialize(small, "links")
+        state = links.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
+        if state == seen:
+            return links.select("node", F.col("other").alias("component"))
+        seen = state
+
+
+def route_graph_components(fact: DataFrame) -> DataFrame:
+    """Connected groups of stations linked by one-way rentals, named by their smallest station id.
+
+    A station that only has links within a group of others needs few rounds, however long the
+    chain between them.
+    """
+    pairs = materialize(station_edges(fact).select("src", "dst"), "station-pairs")
+    stations = pairs.select(F.col("src").alias("station_id")).union(pairs.select("dst")).distinct()
+    found = connected_components(pairs.select(F.col("src").alias("a"), F.col("dst").alias("b")))
+    grouped = stations.join(found, stations["station_id"] == found["node"], "left") \
+        .select("station_id", F.coalesce("component", "station_id").alias("component_id"))
+    return grouped.withColumn("component_size", F.count(F.lit(1)).over(Window.partitionBy("component_id")))

@@ -617,6 +617,22 @@ FINAL |= {
         FROM touched JOIN peaks USING (hour) GROUP BY 1""",
 }
 
+FINAL |= {
+    "route_volume_by_month": """SELECT CAST(date_trunc('month', start_date) AS DATE) AS start_month, start_station_id, end_station_id,
+          count(*) AS trip_count FROM fact
+        WHERE start_station_id IS NOT NULL AND end_station_id IS NOT NULL AND NOT is_round_trip AND NOT is_missing_end_id
+          AND NOT is_anomalous_duration GROUP BY 1, 2, 3""",
+    "build_incomplete_trips": """WITH lost AS (SELECT DISTINCT ON (rental_id) * FROM stg WHERE is_incomplete_trip),
+        ahead AS (SELECT DISTINCT ON (l.rental_id) l.rental_id AS lost_id, s.rental_id AS next_rental_id, s.start_date AS next_start_date,
+                    s.start_station_id AS next_start_station_id
+                  FROM lost l JOIN stg s ON s.bike_id = l.bike_id AND s.start_date > l.start_date
+                  ORDER BY l.rental_id, s.start_date, s.rental_id)
+        SELECT rental_id, bike_id, bike_model, start_date, start_station_id, start_station_name, next_rental_id, next_start_date,
+          next_start_station_id, date_diff('day', CAST(start_date AS DATE), CAST(next_start_date AS DATE)) AS days_missing,
+          CASE WHEN bike_id IS NOT NULL THEN next_rental_id IS NOT NULL END AS seen_again
+        FROM lost LEFT JOIN ahead ON lost_id = rental_id""",
+}
+
 
 def expected_sql() -> dict[str, str]:
     """Complete statements, keyed by query name."""

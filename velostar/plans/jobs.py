@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from velostar.config import DEFAULT, Config
 from velostar.operators import analyses as A
-from velostar.operators import approx, cleaning, dimensions, graph, marts, modeling, occupancy, planning, quality, sequences, snapshots
+from velostar.operators import approx, cleaning, dimensions, graph, marts, modeling, occupancy, planning, quality, sequences, snapshots, summaries
 from velostar.operators.facts import FACT_COLUMNS, customer_trips
 from velostar.plans import pipeline
 from velostar.plans.model import Model
 from velostar.session import configure, materialize, published_folder, run_folder
-from velostar.sources import sinks
+from velostar.sources import sinks, station_blocks
+from velostar.sources.monthly import MonthlyTable
 from velostar.sources.readers import Sources
 
 
@@ -110,6 +111,39 @@ def build_maintenance_trips(spark, sf_dir):
     return _store(_without_repair(spark, sf_dir).maintenance_trips, sf_dir, "marts", "mart_maintenance_trips")
 
 
+def build_incomplete_trips(spark, sf_dir):
+    return _store(sequences.incomplete_trips(_m(spark, sf_dir).staged), sf_dir, "marts", "mart_incomplete_trips")
+
+
+def _monthly(spark, sf_dir, name):
+    return MonthlyTable(spark, sinks.table_path(published_folder(spark, sf_dir), "marts", name))
+
+
+def route_volume_by_month(spark, sf_dir):
+    """Bring the stored monthly route counts up to date and return all of them."""
+    counts = materialize(summaries.route_months(_m(spark, sf_dir).fact), "route-months")
+    table = _monthly(spark, sf_dir, "mart_route_months")
+    table.refresh(counts)
+    stored = table.read()
+    return (counts if stored is None else stored).select("start_month", "start_station_id", "end_station_id", "trip_count")
+
+
+def period_kpis(spark, sf_dir):
+    """Bring the stored monthly summaries up to date and answer all periods from them."""
+    months = materialize(summaries.month_summaries(_m(spark, sf_dir).fact), "month-summaries")
+    table = _monthly(spark, sf_dir, "mart_month_summaries")
+    table.refresh(months, marked=[summaries.CONTENT])
+    stored = table.read()
+    return summaries.period_kpis(months if stored is None else stored)
+
+
+def index_fact_by_station(spark, sf_dir):
+    """Store the copy of the fact that is cut by station, and report how little of it a search reads."""
+    path = sinks.table_path(published_folder(spark, sf_dir), "facts", "fact_rentals_by_station")
+    station_blocks.store_by_stations(_m(spark, sf_dir).fact, path)
+    return station_blocks.block_reads(spark, station_blocks.current_version(spark, path))
+
+
 # Demand and stations ------------------------------------------------------------------
 
 def hourly_demand(spark, sf_dir):

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from velostar.config import DEFAULT, Config
 from velostar.functions.calendar import SEASONS, SEGMENTS
+from velostar.functions.rows import row_mark
 from velostar.operators import dimensions, facts, quality
 from velostar.plans.model import Model
 from velostar.session import materialize
 from velostar.sources import sinks
-from velostar.sources.monthly import MonthlyTable, row_mark
+from velostar.sources.monthly import MonthlyTable
 
 # Allowed values of the accepted-values checks.
 DISRUPTION_TYPES = ["lockdown", "lockdown_ease", "royal_event", "bank_holiday", "strike"]
