@@ -10,12 +10,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from velostar.llm import (
-    language, lookup, packing, personal, phrase_index, pitman_yor, quality, sharding, simhash, substrings, wordpiece, workers,
+    bytetext, language, lookup, packing, personal, phrase_index, pitman_yor, quality, sharding, simhash, substrings, wordpiece, workers,
 )
 
 SPACE_WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -369,3 +370,20 @@ def test_empty_tables(spark, docs):
                    sharding.assign_shards(sharding.record_sizes(none), sharding.balanced_map({}, 2), {})):
         assert result.count() == 0
     assert {r.n_hit for r in phrase_index.find_benchmark(docs, benchmark).collect()} == {0}
+
+
+def test_phrases_are_the_longest_matches_of_whole_texts(texts):
+    samples = {"a": b"the naive alpha of gamma\nbeta end alpha beta tab", "b": b"of the of the o naive again again aa"}
+    cleaned = language.letters_only(bytetext.texts_of(pa.array(texts)))
+    found = language.Parser(samples).phrases(cleaned)
+    data = cleaned.data.tobytes()
+    for k, sample in enumerate(samples.values()):
+        for i, (begin, end) in enumerate(zip(cleaned.offsets, cleaned.offsets[1:])):
+            phrases, phrase = 1, b""
+            for at in range(begin, end):
+                byte = data[at: at + 1]
+                if phrase + byte in sample:
+                    phrase += byte
+                else:
+                    phrases, phrase = phrases + 1, byte if byte in sample else b""
+            assert found[k, i] == phrases

@@ -14,16 +14,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velostar.llm import bytetext
+from velostar.llm.workers import releasing
+from velostar.session import materialize
 
 UNKNOWN = "und"
-# Labelled text to learn from, for each language: so many documents, and bytes of each.
-SAMPLE_DOCUMENTS = 64
-SAMPLE_BYTES = 512
-# Documents are parsed in parts of so many bytes, side by side; each part starts a phrase.
+# Whole labelled texts are learnt for each language until they have so many bytes, texts of at
+# most MODEL_TEXT_BYTES first. That is the bound of the sample.
+SAMPLE_BYTES = 32 << 10
+MODEL_TEXT_BYTES = 4 << 10
+# Labelled texts of each language that are looked at.
+SAMPLE_DOCUMENTS = 128
+# Documents are parsed in parts of so many bytes, side by side, which are then joined up.
 LANE_BYTES = 512
 
 _letters = bytetext.ALNUM & ~((np.arange(256) >= 0x30) & (np.arange(256) <= 0x39))
@@ -74,23 +79,22 @@ def suffix_automaton(text: bytes) -> list[dict[int, int]]:
 
 
 def learn(labelled: DataFrame) -> dict[str, bytes]:
-    """Sample text of each language, from the documents whose ids have the smallest hashes.
+    """Sample text of each language: whole texts of the documents whose ids have the smallest hashes.
 
-    At most SAMPLE_DOCUMENTS x SAMPLE_BYTES for each language. Rows without text or language
-    are left out.
+    Texts over MODEL_TEXT_BYTES are only learnt, shortest first, where a language has no
+    others. Rows without text or language are left out.
     """
-    labelled = labelled.where("text is not null and lang is not null")
-    order = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
-    chosen = F.lit(False)
-    for lang, count in labelled.groupBy("lang").count().collect():
-        # Twice as many as are wanted, so that short ones can be passed over.
-        chosen |= (F.col("lang") == lang) & (order <= math.ceil((1 << 30) * min(1.0, 2 * SAMPLE_DOCUMENTS / count)))
+    size = F.octet_length("text")
+    labelled = labelled.where("text is not null and lang is not null") \
+        .select("lang", "text", F.xxhash64("doc_id").alias("place"), F.when(size > MODEL_TEXT_BYTES, size).otherwise(0).alias("excess"))
+    first = Window.partitionBy("lang").orderBy("excess", "place")
     samples: dict[str, list[bytes]] = {}
-    start = F.substring("text", 1, SAMPLE_BYTES).alias("text")
-    for lang, text in labelled.where(chosen).orderBy(F.length("text") < SAMPLE_BYTES // 2, order).select("lang", start).collect():
+    chosen = labelled.drop("text").withColumn("n", F.row_number().over(first)).where(F.col("n") <= SAMPLE_DOCUMENTS)
+    for lang, text in labelled.join(F.broadcast(materialize(chosen, "language-samples")), ["lang", "place", "excess"], "left_semi") \
+            .orderBy("lang", "excess", "place").select("lang", "text").toLocalIterator():
         own = samples.setdefault(lang, [])
-        if len(own) < SAMPLE_DOCUMENTS:
-            own.append(letters_only(bytetext.texts_of(pa.array([text]))).data[:SAMPLE_BYTES].tobytes())
+        if sum(map(len, own)) < SAMPLE_BYTES:
+            own.append(letters_only(bytetext.texts_of(pa.array([text]))).data.tobytes())
     return {lang: b"\n".join(own) for lang, own in sorted(samples.items())}
 
 
@@ -116,32 +120,67 @@ class Parser:
         self.table = np.concatenate(tables) if tables else np.zeros((1, 1), np.int32)
         self.roots = np.array(roots, np.int32)[:, None]
 
+    def _follow(self, state: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Next states, and where a phrase ended before the symbol."""
+        follow = self.table[state, symbol]
+        ended = follow < 0
+        # A new phrase starts with this symbol; one that the language lacks is a phrase.
+        fresh = self.table[self.roots, symbol]
+        return np.where(ended, np.where(fresh < 0, self.roots, fresh), follow), ended
+
     def phrases(self, texts: bytetext.Texts) -> np.ndarray:
-        """Phrases that each text needs in each language: (languages, texts)."""
+        """Phrases that each text needs in each language: (languages, texts).
+
+        All parts of the texts are parsed at once, as if each began at the start state. Then
+        the state that the part before really ended in goes on into the next one, until both
+        parses are in the same state; from there on they agree.
+        """
         sizes = np.diff(texts.offsets)
         lanes = -(-sizes // LANE_BYTES)
         within = bytetext.ragged(np.zeros(len(lanes), np.int64), lanes) * LANE_BYTES
         start = np.repeat(texts.offsets[:-1], lanes) + within
         length = np.minimum(np.repeat(sizes, lanes) - within, LANE_BYTES)
         order = np.argsort(-length, kind="stable")
-        start, active = start[order], np.searchsorted(-length[order], -np.arange(LANE_BYTES), "left")
+        active = np.searchsorted(-length[order], -np.arange(LANE_BYTES), "left")
         symbols = self.symbol[texts.data]
         state = np.repeat(self.roots, len(start), axis=1)
-        count = np.ones(state.shape, np.int32)
+        count = np.zeros(state.shape, np.int32)
+        begin = start[order]
         for at, n in enumerate(active.tolist()):
             if not n:
                 break
-            symbol = symbols[start[:n] + at]
-            follow = self.table[state[:, :n], symbol]
-            ended = follow < 0
+            state[:, :n], ended = self._follow(state[:, :n], symbols[begin[:n] + at])
             count[:, :n] += ended
-            # A new phrase starts with this symbol; one that the language lacks is a phrase.
-            fresh = self.table[self.roots, symbol]
-            state[:, :n] = np.where(ended, np.where(fresh < 0, self.roots, fresh), follow)
-        result = np.zeros((len(self.roots), len(sizes)))
-        np.add.at(result, (slice(None), np.repeat(np.arange(len(sizes)), lanes)[order]), count)
+        back = np.argsort(order)
+        count, state = count[:, back], state[:, back]
+        entered = np.repeat(self.roots, len(start), axis=1)      # the state each part was parsed from
+        language, lane = np.nonzero(np.repeat((within > 0)[None], len(self.roots), axis=0))
+        while len(lane):
+            old, new = entered[language, lane], state[language, lane - 1]
+            entered[language, lane] = new
+            at, apart = np.zeros(len(lane), np.int64), np.flatnonzero(old != new)
+            while len(apart):
+                symbol = symbols[start[lane[apart]] + at[apart]]
+                for parse, step in ((old, -1), (new, 1)):
+                    parse[apart], ended = self._follow_in(language[apart], parse[apart], symbol)
+                    np.add.at(count, (language[apart], lane[apart]), step * ended)
+                at[apart] += 1
+                apart = apart[(old[apart] != new[apart]) & (at[apart] < length[lane[apart]])]
+            # A part that now ends in another state changes where the next one is entered.
+            moved = (old != new) & (at == length[lane])
+            state[language[moved], lane[moved]] = new[moved]
+            following = moved & (np.append(within, 0)[lane + 1] > 0)
+            language, lane = language[following], lane[following] + 1
+        result = np.ones((len(self.roots), len(sizes)))
+        np.add.at(result, (slice(None), np.repeat(np.arange(len(sizes)), lanes)), count)
         return result
 
+    def _follow_in(self, language: np.ndarray, state: np.ndarray, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same as :meth:`_follow` for single parses of a language each."""
+        root = self.roots[language, 0]
+        follow, fresh = self.table[state, symbol], self.table[root, symbol]
+        return np.where(follow < 0, np.where(fresh < 0, root, fresh), follow), follow < 0
+
 
 def _parser(samples: dict[str, bytes]) -> Parser:
     """One parser for each worker process."""
@@ -183,4 +222,4 @@ def identify(docs: DataFrame, samples: dict[str, bytes]) -> DataFrame:
                 [batch.column(0), pa.array([names[b] if k else UNKNOWN for b, k in zip(best.tolist(), known.tolist(), strict=True)], pa.string()),
                  pa.array(np.where(known, score, 0.0))], names=["doc_id", "lang_pred", "score"])
 
-    return docs.select("doc_id", "text", has_letter(F.col("text")).alias("has_letter")).mapInArrow(run, "doc_id long, lang_pred string, score double")
+    return docs.select("doc_id", "text", has_letter(F.col("text")).alias("has_letter")).mapInArrow(releasing(run), "doc_id long, lang_pred string, score double")

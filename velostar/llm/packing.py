@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velostar.llm import bytetext
+from velostar.llm.workers import releasing
 from velostar.session import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -136,7 +137,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_T
                 [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()), strict=True)],
                 names=["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return docs.select("doc_id", "text").mapInArrow(cut, PIECE_SCHEMA)
+    return docs.select("doc_id", "text").mapInArrow(releasing(cut), PIECE_SCHEMA)
 
 
 def best_fit_runs(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> list[tuple[int, int, int, int, int]]:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velostar.llm import bytetext
+from velostar.llm.workers import releasing
 
 KINDS = ("email", "ip", "card", "phone")
 NONE = len(KINDS)
@@ -138,7 +139,7 @@ def learn(docs: DataFrame) -> Potentials:
                     yield pa.RecordBatch.from_pydict({"looks": [[feature(text, s) for s in spans]], "kinds": [[s.kind for s in spans]]})
 
     sample = docs.where((order <= math.ceil((1 << 30) * share)) & F.col("text").rlike("[0-9@]")).select("text")
-    seen = sample.mapInArrow(features, "looks array<string>, kinds array<long>")
+    seen = sample.mapInArrow(releasing(features), "looks array<string>, kinds array<long>")
     steps = seen.select(F.inline(F.arrays_zip("looks", "kinds"))).groupBy("looks", "kinds").count()
     for look, kind, n in steps.collect():
         pairs[look, kind] += n
@@ -271,7 +272,7 @@ def personal_data(docs: DataFrame, potentials: Potentials) -> DataFrame:
             spans = [[[{"start": s.start, "end": s.end, "kind": KINDS[s.kind]} for s in f[i]] if f else [] for f in found] for i in (0, 1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *[pa.array(x, kinds) for x in spans]], names=["doc_id", "base", "added"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id long, base array<{SPAN}>, added array<{SPAN}>")
+    return docs.select("doc_id", "text").mapInArrow(releasing(run), f"doc_id long, base array<{SPAN}>, added array<{SPAN}>")
 
 
 def masked(text: str, spans: list[Span]) -> str:
@@ -297,4 +298,4 @@ def mask(docs: DataFrame, potentials: Potentials) -> DataFrame:
             columns[at] = pa.array(texts, batch.schema.field(at).type)
             yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.mapInArrow(releasing(run), docs.schema)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velostar.llm import bytetext
+from velostar.llm.workers import releasing
 from velostar.session import materialize
 
 PHRASE_WORDS = 10
@@ -67,7 +68,7 @@ def build_index(docs: DataFrame, terms: np.ndarray) -> DataFrame:
                        np.bincount(postings >> 32, minlength=len(known)).astype(np.int32), postings.astype(np.uint32))
             yield pa.RecordBatch.from_arrays([pa.array([c.tobytes()], pa.binary()) for c in columns], names=["doc_ids", "first", "terms", "places"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, INDEX_SCHEMA)
+    return docs.select("doc_id", "text").mapInArrow(releasing(run), INDEX_SCHEMA)
 
 
 def intersect(phrases: Phrases, counts: np.ndarray, places: np.ndarray, slack: int) -> tuple[np.ndarray, np.ndarray]:
@@ -119,7 +120,7 @@ def search(index: DataFrame, phrases: Phrases) -> DataFrame:
                     pa.array([sorted(n - i - {None}) for n, i in zip(near, items, strict=True)], pa.list_(pa.string()))],
                     names=["doc_id", "n_words", "hits", "items", "near_items"])
 
-    return index.mapInArrow(run, HIT_SCHEMA)
+    return index.mapInArrow(releasing(run), HIT_SCHEMA)
 
 
 def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velostar.llm import bytetext, lookup
+from velostar.llm.workers import releasing, releasing_group
 from velostar.session import materialize
 
 DISCOUNT = 0.75
@@ -135,7 +136,7 @@ def _count_spellings(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(seen[cell])], names=["cell", "n"])
 
     counts = np.zeros(size + 256, np.int64)
-    for cell, n in docs.select("text").mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n")).collect():
+    for cell, n in docs.select("text").mapInArrow(releasing(run), "cell long, n long").groupBy("cell").agg(F.sum("n")).collect():
         counts[cell] = n
     return counts[:size], counts[size:]
 
@@ -173,7 +174,7 @@ def _ask(docs: DataFrame, ranges: int, spelling: np.ndarray, letter: np.ndarray)
                                              names=["batch", "range", "a", "b", "c", "d"])
             number += 1
 
-    return docs.select("doc_id", "text", "learnt").mapInArrow(run, _ROWS)
+    return docs.select("doc_id", "text", "learnt").mapInArrow(releasing(run), _ROWS)
 
 
 def _table(rows: list[tuple]) -> pa.Table:
@@ -334,15 +335,15 @@ def score_documents(docs: DataFrame, learnt) -> DataFrame:
 
     def seated(customers: DataFrame) -> tuple[DataFrame, dict[str, float]]:
         answers = materialize(customers.groupBy("range").applyInArrow(
-            _seat_words(ranges), ", ".join([_ROWS, *[f"{name} double" for name in _TOTALS]])), "word-answers")
+            releasing_group(_seat_words(ranges)), ", ".join([_ROWS, *[f"{name} double" for name in _TOTALS]])), "word-answers")
         sums = answers.agg(*[F.sum(name).alias(name) for name in _TOTALS]).first()
         return answers.drop(*_TOTALS), {name: sums[name] or 0.0 for name in _TOTALS}
 
     answers, totals = seated(words)
-    pairs = own.unionByName(answers).groupBy("batch").applyInArrow(_ask_pairs(ranges, totals), _ROWS)
-    pairs = materialize(pairs.groupBy("range").applyInArrow(_seat_pairs(ranges), _ROWS), "pair-answers")
+    pairs = own.unionByName(answers).groupBy("batch").applyInArrow(releasing_group(_ask_pairs(ranges, totals)), _ROWS)
+    pairs = materialize(pairs.groupBy("range").applyInArrow(releasing_group(_seat_pairs(ranges)), _ROWS), "pair-answers")
     answers, totals = seated(words.unionByName(pairs.where(F.col("batch") == TABLES)))
     together = own.unionByName(answers).unionByName(pairs.where(F.col("batch") != TABLES))
-    scored = together.groupBy("batch").applyInArrow(_score(ranges, totals),
+    scored = together.groupBy("batch").applyInArrow(releasing_group(_score(ranges, totals)),
                                                   "doc_id long, n_tokens long, n_known long, base_score double, score double, spelt_score double")
     return scored.withColumn("train_tokens", F.lit(int(totals["tokens"])).cast("long"))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from velostar.llm import bytetext
 from velostar.llm.components import forest
+from velostar.llm.workers import releasing
 from velostar.operators.graph import connected_components
 from velostar.session import materialize
 
@@ -71,7 +72,7 @@ def fingerprints(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(fingerprints_of(texts, width).view(np.int64))], names=["doc_id", "bits"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, bits long")
+    return docs.select("doc_id", "text").mapInArrow(releasing(run), "doc_id long, bits long")
 
 
 def gray_rank(bits: np.ndarray) -> np.ndarray:
@@ -178,7 +179,7 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         if kept is not None and len(kept[0]):
             yield links(kept[0], kept[1].view(np.uint64), np.zeros(len(kept[0]), np.int64))
 
-    return routed.select("node", "bits", "route", "shared").mapInArrow(search, "a long, b long")
+    return routed.select("node", "bits", "route", "shared").mapInArrow(releasing(search), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

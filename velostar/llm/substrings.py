@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velostar.llm import bytetext, lookup
+from velostar.llm.workers import releasing, releasing_group
 from velostar.session import materialize
 
 MATCH = 50
@@ -297,12 +298,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     as cut. A null text is empty. Documents with the same doc_id don't shorten each other.
     """
     ranges = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE_BYTES
-    asked = materialize(docs.select("doc_id", "text").mapInArrow(_ask(ranges), _ROWS), "texts-and-anchors")
+    asked = materialize(docs.select("doc_id", "text").mapInArrow(releasing(_ask(ranges)), _ROWS), "texts-and-anchors")
     own, queries = asked.where(F.col("range") == lookup.OWN), asked.where(F.col("range") != lookup.OWN)
-    shared = queries.groupBy("range").applyInArrow(_shared_anchors, _ROWS)
-    shards = materialize(own.unionByName(shared).groupBy("batch").applyInArrow(_shards(ranges), _ROWS), "transforms")
-    merged = shards.where(F.col("range") != lookup.OWN).groupBy("range").applyInArrow(_merge, _ROWS)
+    shared = queries.groupBy("range").applyInArrow(releasing_group(_shared_anchors), _ROWS)
+    shards = materialize(own.unionByName(shared).groupBy("batch").applyInArrow(releasing_group(_shards(ranges)), _ROWS), "transforms")
+    merged = shards.where(F.col("range") != lookup.OWN).groupBy("range").applyInArrow(releasing_group(_merge), _ROWS)
     places = shards.where(F.col("range") == lookup.OWN)
     # The text comes first, then its passages' places, then the answers.
     together = own.withColumn("range", F.lit(lookup.OWN - 1)).unionByName(places).unionByName(merged)
-    return together.groupBy("batch").applyInArrow(_remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+    return together.groupBy("batch").applyInArrow(releasing_group(_remove), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from velostar.llm.workers import releasing
 from velostar.session import materialize
 
 # Rows of the searched table in one block, and queries in one block.
@@ -56,7 +57,7 @@ def in_blocks(rows: DataFrame, pack: Callable[[pa.Table], dict[str, np.ndarray]]
             arrays = pack(pa.Table.from_batches(held).combine_chunks())
             yield pa.RecordBatch.from_arrays([pa.array([a.tobytes()], pa.binary()) for a in arrays.values()], names=list(arrays))
 
-    return materialize(rows.select(*names).repartition(count).mapInArrow(packed, schema), label)
+    return materialize(rows.select(*names).repartition(count).mapInArrow(releasing(packed), schema), label)
 
 
 def search_blocks(blocks: DataFrame, queries: DataFrame, search: Callable[[dict, dict], dict[str, np.ndarray]],
@@ -76,7 +77,7 @@ def search_blocks(blocks: DataFrame, queries: DataFrame, search: Callable[[dict,
                 yield pa.RecordBatch.from_arrays([pa.array(a) for a in arrays.values()], names=list(arrays))
 
     pairs = blocks.repartition(max(1, blocks.count())).crossJoin(queries)
-    return pairs.mapInArrow(found, schema)
+    return pairs.mapInArrow(releasing(found), schema)
 
 
 def first_by_score(found: DataFrame, group: list[str], other: str, limit: int) -> DataFrame:

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from velostar.llm import bytetext
+from velostar.llm.workers import releasing
 
 WORD_END = "</w>"
 
@@ -132,4 +133,4 @@ def count_tokens(docs: DataFrame, vocabulary: set[bytes]) -> DataFrame:
                 [batch.column(0), pa.array(np.diff(words.first)), pa.array(bytetext.sums_by_text(pieces + unknown, words.first)),
                  pa.array(bytetext.sums_by_text(unknown, words.first))], names=["doc_id", "n_words", "n_tokens", "n_unknown"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_words long, n_tokens long, n_unknown long")
+    return docs.select("doc_id", "text").mapInArrow(releasing(run), "doc_id long, n_words long, n_tokens long, n_unknown long")

@@ -1,11 +1,14 @@
-"""Makes this package importable in the Python workers of a cluster."""
+"""Makes this package importable in a cluster's Python workers, and keeps their memory small."""
 
 from __future__ import annotations
 
+import ctypes
 import shutil
 import tempfile
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 _shipped: set[str] = set()
@@ -20,3 +23,35 @@ def ship_package(spark: SparkSession) -> None:
                                       package.parent, package.name)
         context.addPyFile(archive)
         _shipped.add(context.applicationId)
+
+
+def release_memory() -> None:
+    """Give memory that is no longer used back to the system.
+
+    Spark keeps idle workers for later stages. Without this each one holds on to the most
+    memory it ever had, and an executor runs several.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)      # only the GNU C library has it
+    if trim:
+        trim(0)
+
+
+def releasing(run: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """A task's function that also releases its worker's memory when the task ends."""
+    def wrapped(batches: Iterator) -> Iterator:
+        try:
+            yield from run(batches)
+        finally:
+            release_memory()
+    return wrapped
+
+
+def releasing_group(run: Callable[[pa.Table], pa.Table]) -> Callable[[pa.Table], pa.Table]:
+    """The same for a function of one group of rows."""
+    def wrapped(rows: pa.Table) -> pa.Table:
+        try:
+            return run(rows)
+        finally:
+            release_memory()
+    return wrapped
