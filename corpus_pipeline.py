@@ -7,6 +7,8 @@ columns of ``docs``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,13 +18,22 @@ from velostar.llm.workers import ship_package
 from velostar.session import materialize
 
 
-def _without(docs: DataFrame, dropped: DataFrame, key: str = "doc_id") -> DataFrame:
-    """``docs`` less the dropped ids, which are stored first so that Spark knows their size."""
-    return docs.join(materialize(dropped.select(key), "dropped-ids"), key, "left_anti").select(docs.columns)
+def _less(docs: DataFrame, rejected: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` less the rows that ``rejected`` names, given (doc_id, text) with a number of each row as id.
+
+    So rows are judged one by one even where the table repeats a doc_id. The numbers are
+    stored with the rows, and have a column name that the table doesn't use.
+    """
+    number = "_row"
+    while number in docs.columns:
+        number += "_"
+    rows = materialize(docs.withColumn(number, F.monotonically_increasing_id()), "numbered-rows")
+    dropped = materialize(rejected(rows.select(F.col(number).alias("doc_id"), "text", F.col("doc_id").alias("own_id"))).select(F.col("doc_id").alias(number)), "dropped-rows")
+    return rows.join(dropped, number, "left_anti").select(docs.columns)
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in which no language can be recognised: those without a letter.
+    """Drop documents in which no language can be recognised: null texts and those without a letter.
 
     Without any labelled text to learn from, all documents with a letter stay as well.
     """
@@ -30,32 +41,40 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     samples = language.learn(docs) if "lang" in docs.columns else {}
     if not samples:
         return docs.where(language.has_letter(F.col("text")))
-    found = language.identify(docs, samples)
-    return _without(docs, found.where(F.col("lang_pred") == language.UNKNOWN))
+    return _less(docs, lambda rows: language.identify(rows, samples).where(F.col("lang_pred") == language.UNKNOWN))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one row of each group of near duplicates: one with the smallest id.
 
-    Rows are numbered, so that a row the table holds twice, with the same id, stays once.
+    Texts without a word, null ones included, are duplicates of each other.
     """
     ship_package(spark)
-    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
-    found = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
-    groups = materialize(found.join(rows.select("_row", "doc_id"), "_row"), "duplicate-groups")
-    kept = groups.groupBy("component_id").agg(F.min(F.struct("doc_id", "_row")).alias("first")).select("first._row")
-    return _without(rows, groups.join(kept, "_row", "left_anti"), "_row").select(docs.columns)
+
+    def repeats(rows: DataFrame) -> DataFrame:
+        found = simhash.near_duplicates(rows.select("doc_id", "text")).select("doc_id", "component_id")
+        groups = materialize(found.join(rows.select("doc_id", "own_id"), "doc_id"), "duplicate-groups")
+        kept = groups.groupBy("component_id").agg(F.min(F.struct("own_id", "doc_id")).alias("first")).select("first.doc_id")
+        return groups.join(kept, "doc_id", "left_anti")
+
+    return _less(docs, repeats)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a phrase of ten words of a benchmark item, or a whole shorter item."""
+    """Drop documents that hold a phrase of ten words of a benchmark item, or a whole shorter item.
+
+    Null and empty texts hold none and stay.
+    """
     ship_package(spark)
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return _without(docs, phrase_index.find_benchmark(docs, benchmark).where("n_hit > 0"))
+    return _less(docs, lambda rows: phrase_index.find_benchmark(rows, benchmark).where("n_hit > 0"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace personal data by its kind, and bring the column ``n_chars`` up to date."""
+    """Replace personal data by its kind, and bring the column ``n_chars`` up to date.
+
+    Every row stays; a null text stays null.
+    """
     ship_package(spark)
     masked = personal.mask(docs, personal.learn(docs))
     if "n_chars" in docs.columns:
@@ -64,7 +83,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Place of each document's tokens in training sequences."""
+    """Place of each document's tokens in training sequences; a null or empty text has its end token alone."""
     ship_package(spark)
     return packing.pack_documents(docs, tokenizer_text(spark, "byte_bpe_50k.json"))
 
