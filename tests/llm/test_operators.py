@@ -344,29 +344,44 @@ def test_token_ids_and_packing(spark, docs, by_id):
     assert len({r.sequence_id for r in rows}) <= math.ceil(sum(r.length for r in rows) / 256) + 2
 
 
-def test_wordpiece_counts(docs, by_id):
-    vocabulary = {w.encode() for w in ("a", "al", "alp", "pha", "h", "b", "be", "et", "eta", "ta", "g", "am", "m", "gamm", "o", "f", "of", "one", "the", "t", "e")}
+def greedy_pieces(word: bytes, inside: set[bytes], ending: set[bytes]) -> int:
+    """Longest-match pieces of a word; those that take its last byte must be ones for a word's end."""
+    pieces = 0
+    while word:
+        size = next((n for n in range(min(len(word), 200), 0, -1) if word[:n] in (ending if n == len(word) else inside)), 0)
+        if not size:
+            return 0
+        word, pieces = word[size:], pieces + 1
+    return pieces
 
-    def greedy(word: bytes) -> int:
-        pieces = 0
-        while word:
-            size = next((n for n in range(len(word), 0, -1) if word[:n] in vocabulary), 0)
-            if not size:
-                return 0
-            word, pieces = word[size:], pieces + 1
-        return pieces
 
+def test_wordpiece_counts(docs, by_id):
+    inside = {w.encode() for w in ("a", "al", "alp", "pha", "h", "b", "be", "et", "eta", "ta", "g", "am", "m", "gamm", "o", "f", "on", "the", "t", "e")}
+    ending = {w.encode() for w in ("a", "pha", "eta", "ta", "f", "of", "o", "one", "ne", "e", "the", "b")}
+    vocabulary = {wordpiece.piece(w) for w in inside} | {wordpiece.piece(w, True) for w in ending}
     for r in wordpiece.count_tokens(docs, vocabulary).collect():
-        own = [greedy(w.encode()) for w in SPACE_WORDS.findall(lower(by_id[r.doc_id][:10**9]))]
+        own = [greedy_pieces(w.encode(), inside, ending) for w in SPACE_WORDS.findall(lower(by_id[r.doc_id]))]
         assert (r.n_words, r.n_tokens, r.n_unknown) == (len(own), sum(n or 1 for n in own), own.count(0))
 
 
+@needs_tokenizers
+def test_wordpiece_counts_with_a_published_vocabulary(docs, by_id, spark):
+    with open(f"{TOKENIZERS}/word_bpe_49k.json", encoding="utf-8") as file:
+        vocabulary = wordpiece.read_vocabulary(file.read())
+    ending = {bytes((*p[:-1], p[-1] - 256)) for p in vocabulary if p[-1] >= 256}
+    inside = {bytes(p) for p in vocabulary if p[-1] < 256}
+    assert len(ending) > 30_000 and len(inside) > 10_000
+    for r in wordpiece.count_tokens(docs, vocabulary).collect():
+        own = [greedy_pieces(w.encode(), inside, ending) for w in SPACE_WORDS.findall(lower(by_id[r.doc_id]))]
+        assert (r.n_words, r.n_tokens, r.n_unknown) == (len(own), sum(own), 0)
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("doc_id < 0")
     benchmark = spark.createDataFrame([], "item_id long, text string")
     for result in (substrings.remove_repeats(none), pitman_yor.score_documents(none, F.lit(True)), language.identify(none, language.learn(none)),
                    personal.personal_data(none, personal.learn(none)), phrase_index.find_benchmark(none, benchmark), simhash.near_duplicates(none),
-                   quality.judge(none), wordpiece.count_tokens(none, {b"a"}), packing.pack(spark.createDataFrame([], "doc_id long, length long")),
+                   quality.judge(none), wordpiece.count_tokens(none, {wordpiece.piece(b"a")}), packing.pack(spark.createDataFrame([], "doc_id long, length long")),
                    sharding.assign_shards(sharding.record_sizes(none), sharding.balanced_map({}, 2), {})):
         assert result.count() == 0
     assert {r.n_hit for r in phrase_index.find_benchmark(docs, benchmark).collect()} == {0}

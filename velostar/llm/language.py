@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velostar.llm import bytetext
-from velostar.llm.workers import releasing
+from velostar.llm.workers import kept_between_tasks, releasing
 from velostar.session import materialize
 
 UNKNOWN = "und"
@@ -32,7 +32,6 @@ SAMPLE_DOCUMENTS = 128
 LANE_BYTES = 512
 
 _letters = bytetext.ALNUM & ~((np.arange(256) >= 0x30) & (np.arange(256) <= 0x39))
-_worker: dict = {}
 
 
 def letters_only(texts: bytetext.Texts) -> bytetext.Texts:
@@ -163,7 +162,7 @@ class Parser:
                 symbol = symbols[start[lane[apart]] + at[apart]]
                 for parse, step in ((old, -1), (new, 1)):
                     parse[apart], ended = self._follow_in(language[apart], parse[apart], symbol)
-                    np.add.at(count, (language[apart], lane[apart]), step * ended)
+                    count[language[apart], lane[apart]] += step * ended
                 at[apart] += 1
                 apart = apart[(old[apart] != new[apart]) & (at[apart] < length[lane[apart]])]
             # A part that now ends in another state changes where the next one is entered.
@@ -185,9 +184,10 @@ class Parser:
 def _parser(samples: dict[str, bytes]) -> Parser:
     """One parser for each worker process."""
     key = zlib.crc32(b"".join(samples.values()))
-    if _worker.get("key") != key:
-        _worker.update(key=key, parser=Parser(samples))
-    return _worker["parser"]
+    worker = kept_between_tasks(__name__)
+    if worker.get("key") != key:
+        worker.update(key=key, parser=Parser(samples))
+    return worker["parser"]
 
 
 def has_letter(text: Column) -> Column:

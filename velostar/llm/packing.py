@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velostar.llm import bytetext
-from velostar.llm.workers import releasing
+from velostar.llm.workers import kept_between_tasks, releasing
 from velostar.session import materialize
 
 SEQUENCE_TOKENS = 2048
@@ -32,11 +32,10 @@ END_OF_TEXT = 0
 # Documents of one length are ranked in this many parts, so that no length is one task's.
 RANK_PARTS = 64
 # Distinct text chunks whose ids a worker remembers before it starts afresh.
-REMEMBERED_CHUNKS = 400_000
+REMEMBERED_CHUNKS = 100_000
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_worker: dict = {}
 
 
 def read_tokenizer(spark: SparkSession, path: str) -> str:
@@ -63,14 +62,15 @@ def byte_ranks(tokenizer: str) -> dict[bytes, int]:
 
 
 def _encoding(tokenizer: str):
-    """One encoder for each worker process."""
+    """One encoder for each worker process, and the ids of chunks that it has encoded."""
     key = zlib.crc32(tokenizer.encode())
-    if _worker.get("key") != key:
+    worker = kept_between_tasks(__name__)
+    if worker.get("key") != key:
         import tiktoken
 
-        _worker.update(key=key, known={}, encode=tiktoken.Encoding(
+        worker.update(key=key, known={}, encode=tiktoken.Encoding(
             "byte-bpe", pat_str=_SPLIT, mergeable_ranks=byte_ranks(tokenizer), special_tokens={}).encode_ordinary)
-    return _worker["encode"]
+    return worker["encode"], worker["known"]
 
 
 def _chunk_starts(texts: bytetext.Texts) -> np.ndarray:
@@ -92,15 +92,15 @@ def token_ids(texts: bytetext.Texts, tokenizer: str) -> tuple[np.ndarray, np.nda
 
     Each distinct chunk of the texts is encoded once and its ids are copied to its places.
     """
-    encode = _encoding(tokenizer)
+    encode, known = _encoding(tokenizer)
     starts = _chunk_starts(texts)
     if not len(starts):
         return np.zeros(0, np.uint32), np.zeros(len(texts.offsets), np.int64)
     ends = np.append(starts[1:], len(texts.data))
     keys, places, chunk = bytetext.distinct(bytetext.span_hashes(texts.data, starts, ends))
-    if len(_worker["known"]) > REMEMBERED_CHUNKS:
-        _worker["known"].clear()
-    known, raw, found = _worker["known"], texts.data.tobytes(), []
+    if len(known) > REMEMBERED_CHUNKS:
+        known.clear()
+    raw, found = texts.data.tobytes(), []
     for key, a, b in zip(keys.tolist(), starts[places].tolist(), ends[places].tolist(), strict=True):
         ids = known.get(key)
         if ids is None:

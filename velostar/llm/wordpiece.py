@@ -19,17 +19,25 @@ from velostar.llm import bytetext
 from velostar.llm.workers import releasing
 
 WORD_END = "</w>"
+# A word's last byte is a symbol of its own, since many pieces exist only at a word's end.
+LAST = 256
 
+Piece = tuple[int, ...]
 
-def read_vocabulary(tokenizer: str) -> set[bytes]:
-    """Pieces of a byte-level tokenizer's JSON text, without the mark of a word's end."""
+
+def piece(text: bytes, ends_word: bool = False) -> Piece:
+    return (*text[:-1], text[-1] + LAST * ends_word)
+
+
+def read_vocabulary(tokenizer: str) -> set[Piece]:
+    """Pieces of a byte-level tokenizer's JSON text."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in printable]
     byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(hidden)}
     parsed = json.loads(tokenizer)
     special = {t["content"] for t in parsed.get("added_tokens", ())}
-    pieces = (t.removesuffix(WORD_END) for t in parsed["model"]["vocab"] if t not in special)
-    return {bytes(byte_of[c] for c in p) for p in pieces if p and all(c in byte_of for c in p)}
+    pieces = ((t.removesuffix(WORD_END), t.endswith(WORD_END)) for t in parsed["model"]["vocab"] if t not in special)
+    return {piece(bytes(byte_of[c] for c in p), last) for p, last in pieces if p and all(c in byte_of for c in p)}
 
 
 class Automaton:
@@ -39,12 +47,12 @@ class Automaton:
     A link or count of -1 says that no pieces fit.
     """
 
-    def __init__(self, vocabulary: set[bytes]):
+    def __init__(self, vocabulary: set[Piece]):
         children: list[dict[int, int]] = [{}]
         is_piece = [False]
-        for piece in sorted(vocabulary):
+        for symbols in sorted(vocabulary):
             node = 0
-            for byte in piece:
+            for byte in symbols:
                 if byte not in children[node]:
                     children[node][byte] = len(children)
                     children.append({})
@@ -80,42 +88,61 @@ class Automaton:
     def __getstate__(self) -> dict:
         return self.__dict__ | {"_table": None}
 
-    def _children(self) -> tuple[np.ndarray, np.ndarray]:
-        """A row of children for each node that has any; row 0 is for those without."""
+    def _children(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """A row of children for each node that has any (row 0 is for those without), then
+        keys and targets of the edges for last bytes, in order."""
         if self._table is None:
-            inner = np.unique(self.edges[:, 0])
+            last = self.edges[:, 1] >= LAST
+            inside, ending = self.edges[~last], self.edges[last]
+            inner = np.unique(inside[:, 0])
             row = np.zeros(len(self.fail), np.int32)
             row[inner] = np.arange(1, len(inner) + 1)
-            table = np.full((len(inner) + 1, 256), -1, np.int32)
-            table[row[self.edges[:, 0]], self.edges[:, 1]] = self.edges[:, 2]
-            self._table = row, table
+            table = np.full((len(inner) + 1, LAST), -1, np.int32)
+            table[row[inside[:, 0]], inside[:, 1]] = inside[:, 2]
+            keys = ending[:, 0].astype(np.int64) * LAST + ending[:, 1] - LAST
+            order = np.argsort(keys)
+            self._table = row, table, np.append(keys[order], np.iinfo(np.int64).max), np.append(ending[order, 2], -1)
         return self._table
 
+    def _walk(self, here: np.ndarray, pieces: np.ndarray, byte: np.ndarray, last: bool) -> np.ndarray:
+        """The next node of each word; words that are stuck pop pieces until the byte fits."""
+        row, table, keys, targets = self._children()
+
+        def child(node: np.ndarray, byte: np.ndarray) -> np.ndarray:
+            if not last:
+                return table[row[node], byte]
+            key = node.astype(np.int64) * LAST + byte
+            at = np.searchsorted(keys, key)
+            return np.where(keys[at] == key, targets[at], -1)
+
+        here = here.copy()
+        follow = np.where(here < 0, -1, child(here, byte))
+        stuck = np.flatnonzero((follow < 0) & (here >= 0))
+        while len(stuck):
+            pieces[stuck] += self.popped[here[stuck]]
+            here[stuck] = self.fail[here[stuck]]
+            stuck = stuck[here[stuck] >= 0]
+            follow[stuck] = child(here[stuck], byte[stuck])
+            stuck = stuck[follow[stuck] < 0]
+        return follow
+
     def count(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Pieces of each word, all words walked side by side; 0 for a word that no pieces fit."""
-        row, table = self._children()
         order = np.argsort(starts - ends, kind="stable")    # longest first, so that a prefix stays active
-        starts, lengths = starts[order], (ends - starts)[order]
+        starts, ends = starts[order], ends[order]
+        before_last = ends - starts - 1
         node, pieces = np.zeros(len(starts), np.int32), np.zeros(len(starts), np.int64)
-        still = np.searchsorted(-lengths, -np.arange(lengths[0] if len(lengths) else 0), "left")
+        still = np.searchsorted(-before_last, -np.arange(before_last[0] if len(starts) else 0), "left")
         for at, active in enumerate(still.tolist()):
-            byte, here = data[starts[:active] + at], node[:active]
-            follow = np.where(here < 0, -1, table[row[here], byte])
-            stuck = np.flatnonzero((follow < 0) & (here >= 0))
-            while len(stuck):
-                pieces[stuck] += self.popped[here[stuck]]
-                here[stuck] = self.fail[here[stuck]]
-                stuck = stuck[here[stuck] >= 0]
-                follow[stuck] = table[row[here[stuck]], byte[stuck]]
-                stuck = stuck[follow[stuck] < 0]
-            node[:active] = follow
+            node[:active] = self._walk(node[:active], pieces[:active], data[starts[:active] + at], False)
+        node = self._walk(node, pieces, data[ends - 1], True)
         left = np.where(node < 0, -1, self.finish[node])
         result = np.empty(len(starts), np.int64)
         result[order] = np.where(left < 0, 0, pieces + left)
         return result
 
 
-def count_tokens(docs: DataFrame, vocabulary: set[bytes]) -> DataFrame:
+def count_tokens(docs: DataFrame, vocabulary: set[Piece]) -> DataFrame:
     """(doc_id, n_words, n_tokens, n_unknown) of every document.
 
     Words are cut at white space, with A-Z in lower case. A word that no pieces fit is one

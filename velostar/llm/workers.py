@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 
 _shipped: set[str] = set()
+_kept: dict = {}
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -37,6 +38,15 @@ def release_memory() -> None:
         trim(0)
 
 
+def kept_between_tasks(owner: str) -> dict:
+    """What ``owner`` built for its next tasks in this worker; another owner's things are dropped."""
+    if _kept.get("owner") != owner:
+        _kept.clear()
+        release_memory()
+        _kept.update(owner=owner, things={})
+    return _kept["things"]
+
+
 def releasing(run: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
     """A task's function that also releases its worker's memory when the task ends."""
     def wrapped(batches: Iterator) -> Iterator:
