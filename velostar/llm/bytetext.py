@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from velostar.llm.workers import kept_for_one_task
+
 # Text bytes that one step works on; a longer text is a step of its own.
 STEP_BYTES = 2 << 20
 
@@ -28,7 +30,7 @@ _LOWER = np.where((_codes >= 0x41) & (_codes <= 0x5A), _codes + 32, _codes).asty
 _ROOT = 0x9E3779B97F4A7C15          # odd, so that it has an inverse modulo 2**64
 _ROOT_INVERSE = pow(_ROOT, -1, 1 << 64)
 _BYTE_VALUES = np.random.default_rng(20250101).integers(1, 1 << 63, 256, dtype=np.uint64)
-_powers = {}
+_powers = kept_for_one_task()
 
 
 class Texts(NamedTuple):

@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 
 _shipped: set[str] = set()
 _kept: dict = {}
+_for_one_task: list[dict] = []
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -27,17 +28,25 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def release_memory() -> None:
-    """Give memory that is no longer used back to the system.
+    """Give memory that is no longer used, and tables made for one task, back to the system.
 
     Spark keeps idle workers for later stages. Without this each one holds on to the most
     memory it ever had, and an executor runs several.
     """
+    for tables in _for_one_task:
+        tables.clear()
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)      # only the GNU C library has it
     if trim:
         trim(0)
 
 
+def kept_for_one_task() -> dict:
+    """An empty dictionary that is emptied again whenever a task ends."""
+    _for_one_task.append({})
+    return _for_one_task[-1]
+
+
 def kept_between_tasks(owner: str) -> dict:
     """What ``owner`` built for its next tasks in this worker; another owner's things are dropped."""
     if _kept.get("owner") != owner:
