@@ -20,12 +20,26 @@ OWN = -1
 
 
 def packed(values: np.ndarray) -> bytes:
-    """Arrays travel between tasks compressed."""
-    return zstandard.ZstdCompressor(level=1).compress(values.tobytes())
+    """Arrays travel between tasks compressed: first bytes of all values, then second ones, and so on.
+
+    The upper bytes of small numbers and of floats are much alike, and so take little room.
+    """
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T
+    return zstandard.ZstdCompressor(level=3).compress(planes.tobytes())
 
 
 def unpacked(data: bytes, kind: type) -> np.ndarray:
-    return np.frombuffer(zstandard.ZstdDecompressor().decompress(data), kind)
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def packed_rising(values: np.ndarray) -> bytes:
+    """The same for values in ascending order, of which only the steps are kept."""
+    return packed(np.diff(values, prepend=values.dtype.type(0)))
+
+
+def unpacked_rising(data: bytes, kind: type) -> np.ndarray:
+    return np.cumsum(unpacked(data, kind), dtype=kind)
 
 
 def ranges_for(docs: DataFrame) -> int:

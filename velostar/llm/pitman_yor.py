@@ -39,6 +39,8 @@ ORDER = 4
 
 _ROWS = "batch long, range int, a binary, b binary, c binary, d binary"
 _TOTALS = ("tokens", "types", "customers", "tables", "spelt")
+# Steps in which a power of ten of a parent's prediction is sent.
+PARENT_STEPS = 1000.0
 # Tables of pairs travel to the ranges of their words in rows with this batch.
 TABLES = -1
 
@@ -167,8 +169,8 @@ def _ask(docs: DataFrame, ranges: int, spelling: np.ndarray, letter: np.ndarray)
             spelt[real] = np.diff(score[np.concatenate([[0], last])]) + inside[ends] - inside[starts] + np.log10(1 - END_PRIOR)
             edges = lookup.cut(keys, ranges)
             rows = [(number, lookup.OWN, batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64).tobytes(), np.stack([tokens, learnt]).astype(np.int64).tobytes(),
-                     lookup.packed(np.append(word[:-1], end).astype(np.uint32)), spelt.astype(np.float32).tobytes())]
-            rows += [(number, i, keys[a:b].tobytes(), lookup.packed(counted[a:b].astype(np.uint32)), spelt[a:b].astype(np.float32).tobytes(), b"")
+                     lookup.packed(np.append(word[:-1], end).astype(np.uint32)), lookup.packed(spelt.astype(np.float32)))]
+            rows += [(number, i, lookup.packed_rising(keys[a:b]), lookup.packed(counted[a:b].astype(np.uint32)), lookup.packed(spelt[a:b].astype(np.float32)), b"")
                      for i, (a, b) in enumerate(zip(edges, edges[1:], strict=False)) if b > a]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int32(), *[pa.binary()] * 4), strict=True)],
                                              names=["batch", "range", "a", "b", "c", "d"])
@@ -197,8 +199,8 @@ def _seat_words(ranges: int, seed: int = 11):
     def run(rows: pa.Table) -> pa.Table:
         number, rows = rows.column("range")[0].as_py(), rows.to_pylist()
         pairs, rows = [r for r in rows if r["batch"] == TABLES], [r for r in rows if r["batch"] != TABLES]
-        asked = [np.frombuffer(r["a"], np.uint64) for r in rows]
-        spelt = np.concatenate([np.frombuffer(r["c"], np.float32) for r in rows])
+        asked = [lookup.unpacked_rising(r["a"], np.uint64) for r in rows]
+        spelt = _joined([r["c"] for r in rows], np.float32)
         keys, places, word = bytetext.distinct(np.concatenate(asked))
         counts = np.bincount(word, _joined([r["b"] for r in rows], np.uint32), len(keys))
         customers, opened = counts, np.zeros(len(keys))
@@ -227,10 +229,10 @@ def _seat_words(ranges: int, seed: int = 11):
 class _Batch:
     """A batch's tokens in order, with what the corpus knows about its words."""
 
-    def __init__(self, own: dict, answers: list[dict], totals: dict[str, float]):
+    def __init__(self, own: dict, answers: list[dict], totals: dict[str, float], ranges: int):
         self.docs = np.frombuffer(own["a"], np.int64)
         self.length, learnt = np.frombuffer(own["b"], np.int64).reshape(2, -1)
-        word, spelt = lookup.unpacked(own["c"], np.uint32).astype(np.int64), np.frombuffer(own["d"], np.float32).astype(np.float64)
+        word, spelt = lookup.unpacked(own["c"], np.uint32).astype(np.int64), lookup.unpacked(own["d"], np.float32).astype(np.float64)
         self.count, weight, self.number, self.opened = (_joined([r[c] for r in answers], t) for c, t in zip("abcd", (np.uint32, np.float32, np.uint64, np.float32), strict=True))
         # Each text is followed by its end, which is also the context of the next text's first word.
         self.first = np.concatenate([[0], np.cumsum(self.length + 1)])
@@ -245,7 +247,13 @@ class _Batch:
         # Only pairs of learnt words can have been learnt.
         self.paired = np.flatnonzero((self.count[self.before] > 0) & (self.count[self.word] > 0))
         both = self.number[self.before[self.paired]], self.number[self.word[self.paired]]
-        self.keys, self.places, self.pair = bytetext.distinct(bytetext.mix(bytetext.mix(both[0]) + both[1]))
+        keys, places, pair = bytetext.distinct(bytetext.mix(bytetext.mix(both[0]) + both[1]))
+        # Within a range pairs go by their numbers, so that they take little room.
+        self.edges = lookup.cut(keys, ranges)
+        order = np.lexsort((both[1][places], both[0][places], np.repeat(np.arange(ranges), np.diff(self.edges))))
+        back = np.empty(len(order), np.int64)
+        back[order] = np.arange(len(order))
+        self.places, self.pair = places[order], back[pair]
         self.numbers = both[0][self.places], both[1][self.places]
 
 
@@ -254,12 +262,13 @@ def _ask_pairs(ranges: int, totals: dict[str, float]):
 
     def run(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("range").to_pylist()
-        batch = _Batch(rows[0], rows[1:], totals)
-        counted = np.bincount(batch.pair, batch.learnt[batch.paired], len(batch.keys)).astype(np.uint32)
-        parent = batch.served[batch.word[batch.paired[batch.places]]].astype(np.float32)
-        edges = lookup.cut(batch.keys, ranges)
-        return _table([(rows[0]["batch"], i, *[lookup.packed(x[a:b]) for x in (*batch.numbers, counted, parent)])
-                       for i, (a, b) in enumerate(zip(edges, edges[1:], strict=False)) if b > a])
+        batch = _Batch(rows[0], rows[1:], totals, ranges)
+        counted = np.bincount(batch.pair, batch.learnt[batch.paired], len(batch.places)).astype(np.uint32)
+        # A thousandth of a power of ten is close enough for the weight of a new table.
+        parent = np.round(-PARENT_STEPS * batch.served[batch.word[batch.paired[batch.places]]]).clip(0, 65535).astype(np.uint16)
+        before, word = batch.numbers
+        return _table([(rows[0]["batch"], i, lookup.packed_rising(before[a:b]), *[lookup.packed(x[a:b]) for x in (word, counted, parent)])
+                       for i, (a, b) in enumerate(zip(batch.edges, batch.edges[1:], strict=False)) if b > a])
 
     return run
 
@@ -270,10 +279,11 @@ def _seat_pairs(ranges: int, seed: int = 13):
     def run(rows: pa.Table) -> pa.Table:
         number, rows = rows.column("range")[0].as_py(), rows.to_pylist()
         sizes = [len(lookup.unpacked(r["c"], np.uint32)) for r in rows]
-        before, word = (_joined([r[c] for r in rows], np.uint64) for c in "ab")
+        before = np.concatenate([lookup.unpacked_rising(r["a"], np.uint64) for r in rows])
+        word = _joined([r["b"] for r in rows], np.uint64)
         keys, places, pair = bytetext.distinct(bytetext.mix(bytetext.mix(before) + word))
         customers = np.bincount(pair, _joined([r["c"] for r in rows], np.uint32), len(keys))
-        parent = 10.0 ** _joined([r["d"] for r in rows], np.float32)[places].astype(np.float64)
+        parent = 10.0 ** (_joined([r["d"] for r in rows], np.uint16)[places] / -PARENT_STEPS)
         before, word = before[places].astype(np.int64), word[places].astype(np.int64)
         contexts, _, context = bytetext.distinct(before)
         rng, tables, mean = np.random.default_rng(seed), np.minimum(customers, 1), np.zeros(len(keys))
@@ -304,7 +314,7 @@ def _score(ranges: int, totals: dict[str, float]):
 
     def run(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("range").to_pylist()
-        batch = _Batch(rows[0], [r for r in rows[1:] if r["range"] < ranges], totals)
+        batch = _Batch(rows[0], [r for r in rows[1:] if r["range"] < ranges], totals, ranges)
         weight = np.zeros(len(batch.word))
         weight[batch.paired] = _joined([r["a"] for r in rows if r["range"] >= ranges], np.float32)[batch.pair]
         count, opened = batch.count[batch.before].astype(np.float64), batch.opened[batch.before].astype(np.float64)

@@ -164,7 +164,8 @@ def _shards(ranges: int):
         kept = np.flatnonzero(shared[key]) if len(key) else key
         starts, counts, anchors = passages.starts[kept], passages.counts[kept], passages.anchors[kept]
         if not len(kept):
-            return pa.Table.from_batches([_rows([(rows[0]["batch"], lookup.OWN, b"", b"", b"")])])
+            nothing = lookup.packed(np.zeros(0, np.uint32))
+            return pa.Table.from_batches([_rows([(rows[0]["batch"], lookup.OWN, nothing, nothing, b"")])])
         dealt = np.searchsorted(np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64), anchors, "right")
         # Equal passages are one string, which its smallest document stands for.
         _, place, string = bytetext.distinct(bytetext.mix(bytetext.span_hashes(data, starts, starts + counts + MATCH - 1) + dealt.astype(np.uint64)))
@@ -183,10 +184,10 @@ def _shards(ranges: int):
         order = sorted_suffixes(letters, group)
         before = letters[order - 1]      # a string's first suffix is preceded by an end
         sizes, strings = np.bincount(group, minlength=ranges), np.bincount(dealt[place], minlength=ranges)
-        result = [(rows[0]["batch"], lookup.OWN, starts.astype(np.uint32).tobytes(), string.astype(np.uint32).tobytes(), b"")]
+        result = [(rows[0]["batch"], lookup.OWN, lookup.packed_rising(starts.astype(np.uint32)), lookup.packed(string.astype(np.uint32)), b"")]
         to = s = 0
         for i in np.flatnonzero(sizes).tolist():
-            result.append((rows[0]["batch"], i, lookup.packed(before[to: to + sizes[i]]), counts[place][s: s + strings[i]].astype(np.uint8).tobytes(), least[s: s + strings[i]].tobytes()))
+            result.append((rows[0]["batch"], i, lookup.packed(before[to: to + sizes[i]]), lookup.packed(counts[place][s: s + strings[i]].astype(np.uint8)), lookup.packed(least[s: s + strings[i]])))
             to, s = to + sizes[i], s + strings[i]
         return pa.Table.from_batches([_rows(result)])
 
@@ -240,8 +241,8 @@ def merge_transforms(transforms: list[np.ndarray], counts: np.ndarray, owners: n
 def _merge(rows: pa.Table) -> pa.Table:
     """For each shard's strings, runs of match starts with the same smallest document."""
     transforms = [lookup.unpacked(x, np.uint8) for x in rows.column("a").to_pylist()]
-    each = [np.frombuffer(x, np.uint8).astype(np.int64) for x in rows.column("b").to_pylist()]
-    counts, owners = np.concatenate(each), np.concatenate([np.frombuffer(x, np.int64) for x in rows.column("c").to_pylist()])
+    each = [lookup.unpacked(x, np.uint8).astype(np.int64) for x in rows.column("b").to_pylist()]
+    counts, owners = np.concatenate(each), np.concatenate([lookup.unpacked(x, np.int64) for x in rows.column("c").to_pylist()])
     least, base = merge_transforms(transforms, counts, owners)
     new = np.ones(len(least), bool)
     new[1:] = least[1:] != least[:-1]
@@ -252,9 +253,9 @@ def _merge(rows: pa.Table) -> pa.Table:
     strings = np.concatenate([[0], np.cumsum([len(e) for e in each])])
     cuts = np.concatenate([[0], np.cumsum(runs.astype(np.int64))])[strings]
     return pa.table({"batch": rows.column("batch"), "range": rows.column("range"),
-                     "a": pa.array([runs[a:b].tobytes() for a, b in zip(strings, strings[1:], strict=False)], pa.binary()),
-                     "b": pa.array([length[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary()),
-                     "c": pa.array([least[run[a:b]].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary())})
+                     "a": pa.array([lookup.packed(runs[a:b]) for a, b in zip(strings, strings[1:], strict=False)], pa.binary()),
+                     "b": pa.array([lookup.packed(length[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary()),
+                     "c": pa.array([lookup.packed(least[run[a:b]]) for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary())})
 
 
 def _remove(rows: pa.Table) -> pa.Table:
@@ -262,12 +263,12 @@ def _remove(rows: pa.Table) -> pa.Table:
     rows = sorted(rows.to_pylist(), key=lambda r: r["range"])
     text, places, answers = rows[0], rows[1], rows[2:]
     docs, offsets, data = _own_text(text)
-    starts, string = np.frombuffer(places["a"], np.uint32).astype(np.int64), np.frombuffer(places["b"], np.uint32).astype(np.int64)
+    starts, string = lookup.unpacked_rising(places["a"], np.uint32).astype(np.int64), lookup.unpacked(places["b"], np.uint32).astype(np.int64)
     change = np.zeros(len(data) + 1, np.int32)
     if answers:
-        runs = np.concatenate([np.frombuffer(r["a"], np.uint8) for r in answers]).astype(np.int64)
-        length = np.concatenate([np.frombuffer(r["b"], np.uint8) for r in answers]).astype(np.int64)
-        least = np.concatenate([np.frombuffer(r["c"], np.int64) for r in answers])
+        runs = np.concatenate([lookup.unpacked(r["a"], np.uint8) for r in answers]).astype(np.int64)
+        length = np.concatenate([lookup.unpacked(r["b"], np.uint8) for r in answers]).astype(np.int64)
+        least = np.concatenate([lookup.unpacked(r["c"], np.int64) for r in answers])
         first = np.cumsum(runs) - runs
         within = np.cumsum(length) - length
         within -= np.repeat(within[first], runs)
