@@ -230,13 +230,20 @@ def monthly_trends(kpis: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
 
 # M4, M5 ---------------------------------------------------------------------------
 
+ROUTE_KEYS = ["start_station_id", "start_station_name", "end_station_id", "end_station_name", "trip_segment"]
+
+
+def route_trips(fact: DataFrame) -> DataFrame:
+    """Rentals between two known stations that count for their route."""
+    return fact.where(F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull()
+                      & ~F.col("is_round_trip") & ~F.col("is_missing_end_id") & ~F.col("is_anomalous_duration"))
+
+
 def route_volume(fact: DataFrame, dim_station: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     """Directed one-way routes per id pair, name pair and segment with counts,
     durations, season and weekend counts, positions and straight-line distance."""
-    f = _with_hundredths(fact.where(
-        F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull()
-        & ~F.col("is_round_trip") & ~F.col("is_missing_end_id") & ~F.col("is_anomalous_duration")))
-    keys = ["start_station_id", "start_station_name", "end_station_id", "end_station_name", "trip_segment"]
+    f = _with_hundredths(route_trips(fact))
+    keys = ROUTE_KEYS
     agg = f.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("trip_count"),
         mean_minutes_1dp().alias("avg_duration_min"),

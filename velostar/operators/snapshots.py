@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from velostar.config import DEFAULT, Config
+from velostar.functions.calendar import WEEKEND_DAYS
 from velostar.functions.rows import stacked
 from velostar.operators.joins import checked_broadcast
+from velostar.operators.occupancy import HOUR
 from velostar.session import materialize
 
 
@@ -81,14 +83,18 @@ def without_capacity_errors(snapshots: DataFrame) -> DataFrame:
     return snapshots.where(F.col("docks_count").isNull() | (F.col("docks_count") != 0))
 
 
-def station_outages(snapshots: DataFrame) -> DataFrame:
-    """Spells in which a station had no bike to hire (``empty``) or no free dock (``full``)."""
+def outage_counts(snapshots: DataFrame) -> DataFrame:
+    """(station_id, kind, snapshot_at, is_out): was there no bike (``empty``), or no free dock (``full``)?"""
     rows = distinct_snapshots(without_capacity_errors(snapshots), "bikes_count", "nbEmptyDocks")
-    kinds = rows.select("station_id", "snapshot_at", stacked(
+    return rows.select("station_id", "snapshot_at", stacked(
         ["kind", "count"], ("empty", F.col("bikes_count")), ("full", F.col("nbEmptyDocks")))) \
         .where(F.col("count").isNotNull()).select("station_id", "kind", "snapshot_at", (F.col("count") == 0).alias("is_out"))
+
+
+def station_outages(snapshots: DataFrame) -> DataFrame:
+    """Spells in which a station had no bike to hire (``empty``) or no free dock (``full``)."""
     seconds = (F.unix_micros("to_at") - F.unix_micros("from_at")) / 1_000_000
-    return runs(kinds, ["station_id", "kind"], ["is_out"]).where("is_out").select(
+    return runs(outage_counts(snapshots), ["station_id", "kind"], ["is_out"]).where("is_out").select(
         "station_id", "kind", F.col("from_at").alias("started_at"), F.col("to_at").alias("ended_at"), "snapshots", (seconds / 60).alias("minutes"))
 
 
@@ -132,3 +138,49 @@ def station_stock_balance(snapshots: DataFrame, staged: DataFrame, cfg: Config =
                             then("bikes").alias("bikes_after"), (then("out") - F.col("out")).alias("departures"),
                             (then("back") - F.col("back")).alias("arrivals")).where(F.col("to_at").isNotNull())
     return periods.withColumn("unexplained_bikes", F.col("bikes_after") - F.col("bikes_before") - F.col("arrivals") + F.col("departures"))
+
+
+def service_spans(counts: DataFrame) -> DataFrame:
+    """Time between two snapshots of a station and kind, cut at full hours.
+
+    Returns ``station_id``, ``kind``, ``is_out``, ``hour`` and the span's ``begins`` and ``ends``.
+    A day's last snapshot lasts until the first one of the next day that has any.
+    """
+    keys = ["station_id", "kind"]
+    day = Window.partitionBy(*keys, "_day").orderBy("snapshot_at")
+    placed = counts.withColumn("_day", F.to_date("snapshot_at"))
+    following = placed.groupBy(*keys, "_day").agg(F.min("snapshot_at").alias("_first")).select(
+        *keys, "_day", F.lead("_first").over(Window.partitionBy(*keys).orderBy("_day")).alias("_next_day"))
+    spans = placed.withColumn("_next", F.lead("snapshot_at").over(day)).join(following, [*keys, "_day"]).select(
+        *keys, "is_out", F.col("snapshot_at").alias("_from"), F.coalesce("_next", "_next_day").alias("_to")).where(F.col("_to").isNotNull())
+    hour = F.expr("interval 1 hour")
+    last = F.date_trunc("hour", F.col("_to") - F.expr("interval 1 microsecond"))
+    return spans.withColumn("hour", F.explode(F.sequence(F.date_trunc("hour", "_from"), last, hour))).select(
+        *keys, "is_out", "hour", F.greatest("_from", "hour").alias("begins"), F.least(F.col("_to"), F.col("hour") + hour).alias("ends"))
+
+
+def unmet_demand(snapshots: DataFrame, customer_trips: DataFrame) -> DataFrame:
+    """Hires and returns that were lost because a station had no bike or no free dock.
+
+    The rate of rentals while the station was in service is applied to the time in which it
+    was not, for each hour of the day on weekdays and at weekends. It is null if the station was in
+    service for less than an hour. ``customer_trips`` has each rental once.
+
+    Rentals meet spans on station and hour, so a busy station is spread over all its hours.
+    """
+    spans = materialize(service_spans(outage_counts(snapshots)), "service-spans")
+    rentals = customer_trips.select(stacked(["station_id", "kind", "at"], (F.col("start_station_id"), "empty", F.col("start_date")),
+                                            (F.col("end_station_id"), "full", F.col("end_date")))) \
+        .where(F.col("station_id").isNotNull() & F.col("at").isNotNull()).withColumn("hour", F.date_trunc("hour", "at"))
+    served = rentals.join(spans.where(~F.col("is_out")), ["station_id", "kind", "hour"]).where(
+        (F.col("at") >= F.col("begins")) & (F.col("at") < F.col("ends")))
+    group = ["station_id", "kind", F.dayofweek("hour").isin(*WEEKEND_DAYS).alias("is_weekend"), F.hour("hour").cast("long").alias("hour_of_day")]
+    micros = F.unix_micros("ends") - F.unix_micros("begins")
+    time = spans.groupBy(*group).agg(F.sum(F.when(F.col("is_out"), 0).otherwise(micros)).alias("_in"),
+                                     F.sum(F.when(F.col("is_out"), micros).otherwise(0)).alias("_out"))
+    keys = ["station_id", "kind", "is_weekend", "hour_of_day"]
+    found = time.join(served.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")), keys, "left").select(
+        *keys, "_in", (F.col("_in") / HOUR).alias("hours_in"), (F.col("_out") / HOUR).alias("hours_out"),
+        F.coalesce("_n", F.lit(0)).alias("rentals"))
+    lost = F.when(F.col("_in") >= HOUR, F.col("rentals") / F.col("hours_in") * F.col("hours_out"))
+    return found.withColumn("lost_rentals", lost).drop("_in")

@@ -633,6 +633,47 @@ FINAL |= {
         FROM lost LEFT JOIN ahead ON lost_id = rental_id""",
 }
 
+_DELIVERED = "duration, duration_ms, bike_id, bike_model, end_date, end_station_id, end_station_name, start_date, start_station_id, " \
+             "start_station_name, end_station_logical_terminal, start_station_logical_terminal, end_station_priority_id"
+
+FINAL |= {
+    "rides_until_workshop": """WITH events AS (SELECT DISTINCT bike_id, rental_id, start_date, coalesce(is_maintenance_trip, false) AS visit FROM stg
+                   WHERE bike_id IS NOT NULL AND (is_maintenance_trip OR rental_id IN (SELECT rental_id FROM fact))),
+        numbered AS (SELECT *, count(*) FILTER (WHERE visit) OVER (PARTITION BY bike_id ORDER BY start_date, rental_id) AS visits FROM events),
+        placed AS (SELECT bike_id, visit, CASE WHEN visit THEN visits - 1 ELSE visits END AS stretch FROM numbered),
+        bounds AS (SELECT bike_id, unnest(range(count(*) FILTER (WHERE visit) + 1)) AS stretch, count(*) FILTER (WHERE visit) AS visits FROM events GROUP BY 1),
+        stretches AS (SELECT b.bike_id, b.stretch < b.visits AS closed, count(*) FILTER (WHERE NOT p.visit) AS rides
+                      FROM bounds b LEFT JOIN placed p USING (bike_id, stretch) GROUP BY b.bike_id, b.stretch, b.visits),
+        known AS (SELECT coalesce(model_category, 'Unknown') AS model_category, rides, closed FROM stretches LEFT JOIN dim_bike USING (bike_id)),
+        points AS (SELECT model_category, rides, count(*) AS visits FROM known WHERE closed GROUP BY 1, 2),
+        risk AS (SELECT p.model_category, p.rides, count(*) AS at_risk, any_value(p.visits) AS visits
+                 FROM points p JOIN known k ON k.model_category = p.model_category AND k.rides >= p.rides GROUP BY 1, 2)
+        SELECT *, product(1 - visits / at_risk) OVER (PARTITION BY model_category ORDER BY rides) AS survival FROM risk""",
+    "build_hire_versions": f"""WITH delivered AS (SELECT DISTINCT rental_id, {_DELIVERED}, 0 AS from_batch, CAST(NULL AS TIMESTAMP) AS known_from FROM cycle_hire
+                    UNION ALL SELECT DISTINCT rental_id, {_DELIVERED}, load_batch, loaded_at FROM cycle_hire_updates),
+        compared AS (SELECT *, row({_DELIVERED}) AS v, lag(row({_DELIVERED})) OVER w AS b, row_number() OVER w AS n
+                     FROM delivered WINDOW w AS (PARTITION BY rental_id ORDER BY from_batch))
+        SELECT * EXCLUDE (v, b, n), lead(from_batch) OVER (PARTITION BY rental_id ORDER BY from_batch) AS to_batch
+        FROM compared WHERE n = 1 OR v IS DISTINCT FROM b""",
+    "unmet_demand": f"""WITH {_SNAPS}, delivered AS ({_CURRENT}),
+        hires AS (WITH cycle_hire AS (SELECT * FROM delivered), {BASE} SELECT DISTINCT rental_id, start_station_id, end_station_id, start_date, end_date FROM fact),
+        kinds AS (SELECT station_id, 'empty' AS kind, snapshot_at, bikes_count AS c FROM snaps WHERE docks_count IS DISTINCT FROM 0
+                  UNION ALL SELECT station_id, 'full', snapshot_at, nbEmptyDocks FROM snaps WHERE docks_count IS DISTINCT FROM 0),
+        counted AS (SELECT DISTINCT station_id, kind, snapshot_at, c = 0 AS is_out FROM kinds WHERE c IS NOT NULL),
+        spans AS (SELECT * FROM (SELECT *, lead(snapshot_at) OVER (PARTITION BY station_id, kind ORDER BY snapshot_at) AS until FROM counted) WHERE until IS NOT NULL),
+        hours AS (SELECT *, unnest(generate_series(date_trunc('hour', snapshot_at), until - INTERVAL 1 MICROSECOND, INTERVAL 1 HOUR)) AS h FROM spans),
+        times AS (SELECT station_id, kind, dayofweek(h) IN (0, 6) AS is_weekend, hour(h) AS hour_of_day, is_out,
+                    epoch_us(least(until, h + INTERVAL 1 HOUR) - greatest(snapshot_at, h)) AS t FROM hours),
+        totals AS (SELECT station_id, kind, is_weekend, hour_of_day, coalesce(sum(t) FILTER (WHERE NOT is_out), 0) AS i,
+                     coalesce(sum(t) FILTER (WHERE is_out), 0) AS o FROM times GROUP BY 1, 2, 3, 4),
+        moves AS (SELECT start_station_id AS station_id, 'empty' AS kind, start_date AS moved FROM hires UNION ALL SELECT end_station_id, 'full', end_date FROM hires),
+        served AS (SELECT station_id, kind, dayofweek(moved) IN (0, 6) AS is_weekend, hour(moved) AS hour_of_day, count(*) AS n
+                   FROM moves JOIN spans USING (station_id, kind) WHERE NOT is_out AND moved >= snapshot_at AND moved < until GROUP BY 1, 2, 3, 4)
+        SELECT station_id, kind, is_weekend, hour_of_day, i / 3.6e9 AS hours_in, o / 3.6e9 AS hours_out, coalesce(n, 0) AS rentals,
+          CASE WHEN i >= 3600000000 THEN coalesce(n, 0) / (i / 3.6e9) * (o / 3.6e9) END AS lost_rentals
+        FROM totals LEFT JOIN served USING (station_id, kind, is_weekend, hour_of_day)""",
+}
+
 
 def expected_sql() -> dict[str, str]:
     """Complete statements, keyed by query name."""

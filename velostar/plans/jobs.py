@@ -14,14 +14,17 @@ from pyspark.sql import functions as F
 
 from velostar.config import DEFAULT, Config
 from velostar.operators import analyses as A
-from velostar.operators import approx, cleaning, dimensions, graph, marts, modeling, occupancy, planning, quality, sequences, snapshots, summaries
+from velostar.operators import approx, backtest, cleaning, dimensions, graph, marts, medians, modeling, occupancy, planning, quality, sequences
+from velostar.operators import service_life, snapshots, summaries
 from velostar.operators.facts import FACT_COLUMNS, customer_trips
 from velostar.plans import pipeline
 from velostar.plans.model import Model
 from velostar.session import configure, materialize, published_folder, run_folder
 from velostar.sources import sinks, station_blocks
+from velostar.sources.hire_versions import HireVersions
 from velostar.sources.monthly import MonthlyTable
 from velostar.sources.readers import Sources
+from velostar.sources.schemas import RAW_COLUMNS
 
 
 def _m(spark: SparkSession, sf_dir: str, cfg: Config = DEFAULT, trips: DataFrame | None = None) -> Model:
@@ -212,11 +215,20 @@ def station_outages(spark, sf_dir):
     return snapshots.station_outages(_snapshots(spark, sf_dir))
 
 
-def station_stock_balance(spark, sf_dir):
-    """Every current rental counts, also faulty ones and those that end at a workshop."""
+def _current_staged(spark, sf_dir):
+    """Staging over the latest version of every rental."""
     src = Sources(configure(spark), sf_dir)
     hires = materialize(sinks.current_hires(src.trips, src.updates).drop("load_batch"), "current-hires")
-    return snapshots.station_stock_balance(src.snapshots, _m(spark, sf_dir, trips=hires).staged)
+    return _m(spark, sf_dir, trips=hires).staged
+
+
+def station_stock_balance(spark, sf_dir):
+    """Every current rental counts, also faulty ones and those that end at a workshop."""
+    return snapshots.station_stock_balance(_snapshots(spark, sf_dir), _current_staged(spark, sf_dir))
+
+
+def unmet_demand(spark, sf_dir):
+    return snapshots.unmet_demand(_snapshots(spark, sf_dir), customer_trips(_current_staged(spark, sf_dir)))
 
 
 def hires_in_progress_by_hour(spark, sf_dir):
@@ -321,6 +333,11 @@ def bike_idle_gaps(spark, sf_dir):
     return sequences.bike_idle_gaps(_m(spark, sf_dir).fact)
 
 
+def rides_until_workshop(spark, sf_dir):
+    m = _without_repair(spark, sf_dir)
+    return service_life.rides_until_workshop(m.staged, m.dim_bike)
+
+
 def model_mix_by_month(spark, sf_dir):
     return A.model_mix_by_month(_without_repair(spark, sf_dir).staged)
 
@@ -347,6 +364,10 @@ def route_graph_components(spark, sf_dir):
     return graph.route_graph_components(_m(spark, sf_dir).fact)
 
 
+def route_medians_exact(spark, sf_dir):
+    return medians.route_medians(_m(spark, sf_dir).fact)
+
+
 # Approximate ----------------------------------------------------------------------------------
 
 def approx_route_median_duration(spark, sf_dir):
@@ -432,6 +453,14 @@ def current_hires(spark, sf_dir):
     return sinks.merge_current_hires(spark, src.trips, src.updates, published_folder(spark, sf_dir) + "/current_hires")
 
 
+def build_hire_versions(spark, sf_dir):
+    """Take in the deliveries that the stored versions lack, and return all versions."""
+    src = Sources(configure(spark), sf_dir)
+    table = HireVersions(spark, sinks.table_path(published_folder(spark, sf_dir), "facts", "hire_versions"))
+    table.take_in(src.trips, src.updates)
+    return table.read().select(*RAW_COLUMNS, "from_batch", "known_from", "to_batch")
+
+
 def apply_later_deliveries(spark, sf_dir):
     return pipeline.apply_later_deliveries(spark, sf_dir, published_folder(spark, sf_dir))
 
@@ -473,6 +502,11 @@ def station_hourly_demand_forecast(spark, sf_dir):
                                                    max_calendar_days=dimensions.calendar_days(m.cfg))
 
 
+def demand_forecast_backtest(spark, sf_dir):
+    m = _m(spark, sf_dir)
+    return backtest.forecast_backtest(m.fact, m.dim_date)
+
+
 def workshop_visit_risk(spark, sf_dir):
     m = _m(spark, sf_dir)
     return modeling.workshop_visit_risk(m.fact, m.staged)
