@@ -64,6 +64,7 @@ def by_id(texts):
 
 def test_repeated_bytes_are_removed_exactly(docs, by_id, monkeypatch):
     monkeypatch.setattr(substrings, "RANGE_BYTES", 40_000)
+    monkeypatch.setattr(substrings, "RANGE_STRINGS", 500)
     monkeypatch.setattr(substrings, "STEP", 30_000)
     seen: set[bytes] = set()
     found = {r.doc_id: r for r in substrings.remove_repeats(docs).collect()}
@@ -83,6 +84,15 @@ def test_repeated_bytes_are_removed_exactly(docs, by_id, monkeypatch):
             (len(data), covered.sum(), spans, hashlib.sha256(kept).hexdigest(), kept)
 
 
+def test_whole_copies_of_a_passage_are_not_merged():
+    # Three documents have one passage; a fourth has another one around the same anchor.
+    anchor, other = 5 << 28, 9 << 28
+    keys = np.array([anchor + 1, anchor + 1, anchor + 2, anchor + 1, other, other], np.uint64)
+    repeated, merged = substrings.first_holders(keys, np.zeros(6, np.uint32), np.array([8, 3, 7, 9, 2, 4]))
+    assert repeated.tolist() == [True, False, False, True, False, True]
+    assert merged.tolist() == [False, True, True, False, False, False]
+
+
 def test_anchors_do_not_depend_on_the_place_in_a_long_text():
     rng = np.random.default_rng(3)
     passage = rng.integers(97, 123, 200, np.uint8)
