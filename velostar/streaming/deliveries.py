@@ -97,12 +97,12 @@ def _upsert_snapshot(batch: DataFrame, path: str, keys: list[str], part_col: str
     # The micro-batch feeds several actions below; keep it for the duration of the merge.
     batch = batch.withColumn("_part", part).persist()
     try:
-        _merge_parts(spark, batch, path, pointer, keys, part)
+        _merge_parts(spark, batch, path, pointer, keys, part, split=part_col is not None)
     finally:
         batch.unpersist()
 
 
-def _merge_parts(spark: SparkSession, batch: DataFrame, path: str, pointer: str, keys: list[str], part) -> None:
+def _merge_parts(spark: SparkSession, batch: DataFrame, path: str, pointer: str, keys: list[str], part, split: bool) -> None:
     touched = [r["_part"] for r in batch.select("_part").distinct().collect()]
     if not touched:
         return
@@ -112,6 +112,9 @@ def _merge_parts(spark: SparkSession, batch: DataFrame, path: str, pointer: str,
     if old_paths:
         old = spark.read.parquet(*old_paths).withColumn("_part", part)
         merged = old.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
+    if split:
+        # Each month is written by one task. Otherwise every task adds a file to every month.
+        merged = merged.repartition("_part")
     version = f"{path}/v-{uuid.uuid4().hex[:12]}"
     merged.write.mode("overwrite").partitionBy("_part").parquet(version)
     for p in touched:
