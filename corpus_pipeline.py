@@ -17,6 +17,14 @@ from velostar.llm.jobs import tokenizer_text
 from velostar.llm.workers import ship_package
 from velostar.session import materialize
 
+# Long texts make large batches, which an executor and its worker both hold in memory.
+BATCH_BYTES = "4m"
+
+
+def _prepare(spark: SparkSession) -> None:
+    ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
 
 def _less(docs: DataFrame, rejected: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``docs`` less the rows that ``rejected`` names, given (doc_id, text) with a number of each row as id.
@@ -37,7 +45,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
     Without any labelled text to learn from, all documents with a letter stay as well.
     """
-    ship_package(spark)
+    _prepare(spark)
     samples = language.learn(docs) if "lang" in docs.columns else {}
     if not samples:
         return docs.where(language.has_letter(F.col("text")))
@@ -49,7 +57,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     Texts without a word, null ones included, are duplicates of each other.
     """
-    ship_package(spark)
+    _prepare(spark)
 
     def repeats(rows: DataFrame) -> DataFrame:
         found = simhash.near_duplicates(rows.select("doc_id", "text")).select("doc_id", "component_id")
@@ -65,7 +73,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
     Null and empty texts hold none and stay.
     """
-    ship_package(spark)
+    _prepare(spark)
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
     return _less(docs, lambda rows: phrase_index.find_benchmark(rows, benchmark).where("n_hit > 0"))
 
@@ -75,7 +83,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
     Every row stays; a null text stays null.
     """
-    ship_package(spark)
+    _prepare(spark)
     masked = personal.mask(docs, personal.learn(docs))
     if "n_chars" in docs.columns:
         masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -84,7 +92,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Place of each document's tokens in training sequences; a null or empty text has its end token alone."""
-    ship_package(spark)
+    _prepare(spark)
     return packing.pack_documents(docs, tokenizer_text(spark, "byte_bpe_50k.json"))
 
 

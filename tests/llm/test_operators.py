@@ -6,6 +6,7 @@ import hashlib
 import math
 import os
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -412,3 +413,19 @@ def test_phrases_are_the_longest_matches_of_whole_texts(texts):
                 else:
                     phrases, phrase = phrases + 1, byte if byte in sample else b""
             assert found[k, i] == phrases
+
+
+def test_fingerprints_take_room_in_proportion_to_the_text():
+    texts = bytetext.texts_of(pa.array(["a b c d " * 250] * 500))
+    simhash.fingerprints_of(texts)
+    tracemalloc.start()
+    simhash.fingerprints_of(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150 * len(texts.data)
+
+
+def test_a_worker_drops_what_other_operators_kept():
+    workers.kept_between_tasks("another module")["table"] = 1
+    assert list(workers.releasing(lambda batches: batches)(iter([1, 2]))) == [1, 2]
+    assert workers.kept_between_tasks("another module") == {}
