@@ -106,7 +106,10 @@ def mix(values: np.ndarray) -> np.ndarray:
 def _hash_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     up, down = _power_tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * up[: len(data)], out=sums[1:])
+    # In place: these are the largest arrays of most tasks.
+    sums[1:] = _BYTE_VALUES[data]
+    sums[1:] *= up[: len(data)]
+    np.cumsum(sums, out=sums)
     return sums, down
 
 

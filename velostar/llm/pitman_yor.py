@@ -39,6 +39,10 @@ ORDER = 4
 
 _ROWS = "batch long, range int, a binary, b binary, c binary, d binary"
 _TOTALS = ("tokens", "types", "customers", "tables", "spelt")
+# What a batch keeps of each word: its spelling's score, and how often it occurs in powers of two.
+_WORD = np.dtype([("spelt", np.float32), ("level", np.uint8)])
+# Customers of a word and their tables in all samples: whole numbers take less room than a mean.
+_SEATED = np.dtype([("customers", np.uint64), ("tables", np.uint64)])
 # Steps in which a power of ten of a parent's prediction is sent.
 PARENT_STEPS = 1000.0
 # Tables of pairs travel to the ranges of their words in rows with this batch.
@@ -83,14 +87,16 @@ def _sample_tables(customers: np.ndarray, pull: np.ndarray, rng: np.random.Gener
     seated: while a block is seated, the chance of a new table hardly changes.
     """
     tables = (customers > 0).astype(np.float64)
-    seated, most = 1, customers.max(initial=0)
-    while seated < most:
+    seated, left = 1, np.flatnonzero(customers > 1)
+    customers, pull = customers[left], pull[left]
+    while len(left):
         block = 1 if seated < 16 else seated
-        left = customers > seated
-        coming = np.minimum(customers[left] - seated, block)
-        chance = pull[left] / (pull[left] + seated + (coming - 1) / 2 - DISCOUNT * tables[left] + 1e-12)
+        coming = np.minimum(customers - seated, block)
+        chance = pull / (pull + seated + (coming - 1) / 2 - DISCOUNT * tables[left] + 1e-12)
         tables[left] += rng.binomial(coming.astype(np.int64), np.clip(chance, 0, 1))
         seated += block
+        more = customers > seated
+        left, customers, pull = left[more], customers[more], pull[more]
     return tables
 
 
@@ -143,6 +149,11 @@ def _count_spellings(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return counts[:size], counts[size:]
 
 
+def _frequent_first(level: np.ndarray) -> np.ndarray:
+    """Words in the order in which a batch numbers them: small numbers for common ones take little room."""
+    return np.argsort(-level.astype(np.int64), kind="stable")
+
+
 def _ask(docs: DataFrame, ranges: int, spelling: np.ndarray, letter: np.ndarray) -> DataFrame:
     """Each batch's distinct words with their spelling scores, and its documents' tokens."""
     shared = docs.sparkSession.sparkContext.broadcast((spelling.astype(np.float32), letter.astype(np.float32)))
@@ -164,12 +175,17 @@ def _ask(docs: DataFrame, ranges: int, spelling: np.ndarray, letter: np.ndarray)
             starts, ends = words.starts[places[real]], words.ends[places[real]]
             codes, last = _spelling(texts.data, starts, ends)
             score = np.concatenate([[0], np.cumsum(np.where(codes < 0, 0, after[codes]).astype(np.float64))])
-            inside = np.concatenate([[0], np.cumsum(within[texts.data].astype(np.float64))])
+            inside = np.zeros(len(texts.data) + 1)
+            np.cumsum(within[texts.data], dtype=np.float64, out=inside[1:])
             spelt = np.full(len(keys), np.log10(END_PRIOR))
             spelt[real] = np.diff(score[np.concatenate([[0], last])]) + inside[ends] - inside[starts] + np.log10(1 - END_PRIOR)
+            own = np.empty(len(keys), _WORD)
+            own["spelt"], own["level"] = spelt, np.log2(np.bincount(word))
+            short = np.empty(len(keys), np.uint32)
+            short[_frequent_first(own["level"])] = np.arange(len(keys))
             edges = lookup.cut(keys, ranges)
             rows = [(number, lookup.OWN, batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64).tobytes(), np.stack([tokens, learnt]).astype(np.int64).tobytes(),
-                     lookup.packed(np.append(word[:-1], end).astype(np.uint32)), lookup.packed(spelt.astype(np.float32)))]
+                     lookup.packed(short[word]), lookup.packed(own))]
             rows += [(number, i, lookup.packed_rising(keys[a:b]), lookup.packed(counted[a:b].astype(np.uint32)), lookup.packed(spelt[a:b].astype(np.float32)), b"")
                      for i, (a, b) in enumerate(zip(edges, edges[1:], strict=False)) if b > a]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int32(), *[pa.binary()] * 4), strict=True)],
@@ -205,21 +221,22 @@ def _seat_words(ranges: int, seed: int = 11):
         counts = np.bincount(word, _joined([r["b"] for r in rows], np.uint32), len(keys))
         customers, opened = counts, np.zeros(len(keys))
         if pairs:
-            customers = np.bincount(_joined([r["a"] for r in pairs], np.uint32), _joined([r["b"] for r in pairs], np.uint32), len(keys))
-            opened = np.bincount(_joined([r["c"] for r in pairs], np.uint32), _joined([r["d"] for r in pairs], np.float32), len(keys))
+            customers, opened = (np.bincount(np.concatenate([lookup.unpacked_rising(r[at], np.uint32) for r in pairs]), _joined([r[n] for r in pairs], kind), len(keys))
+                                 for at, n, kind in (("a", "b", np.uint32), ("c", "d", np.uint64)))
         base = 10.0 ** spelt[places].astype(np.float64)
-        rng, tables, mean = np.random.default_rng(seed), np.minimum(customers, 1), np.zeros(len(keys))
+        rng, tables, seated = np.random.default_rng(seed), np.minimum(customers, 1), np.zeros(len(keys), _SEATED)
+        seated["customers"] = customers
         for _ in range(SAMPLES):
             # A range has an even share of all words, and so of all tables.
             pull = (STRENGTH + DISCOUNT * tables.sum() * ranges) * base
             tables = _sample_tables(customers, pull, rng)
-            mean += tables / SAMPLES
-        answer = (counts.astype(np.uint32), (customers - DISCOUNT * mean).astype(np.float32),
-                  (np.arange(len(keys)) * ranges + number).astype(np.uint64), opened.astype(np.float32))
+            seated["tables"] += tables.astype(np.uint64)
+        numbers = (np.arange(len(keys)) * ranges + number).astype(np.uint64)
+        answer = counts.astype(np.uint32), seated, numbers, opened.astype(np.uint64)
         ends = np.cumsum([len(a) for a in asked])
-        result = _table([(r["batch"], number, *[lookup.packed(x[word[e - len(a): e]]) for x in answer]) for r, a, e in zip(rows, asked, ends, strict=True)])
+        result = _table([(r["batch"], number, *[(lookup.packed_rising if x is numbers else lookup.packed)(x[word[e - len(a): e]]) for x in answer]) for r, a, e in zip(rows, asked, ends, strict=True)])
         # Totals of the range, once.
-        for name, total in zip(_TOTALS, (counts.sum(), (counts > 0).sum(), customers.sum(), mean.sum(), base[counts > 0].sum()), strict=True):
+        for name, total in zip(_TOTALS, (counts.sum(), (counts > 0).sum(), customers.sum(), seated["tables"].sum() / SAMPLES, base[counts > 0].sum()), strict=True):
             result = result.append_column(name, pa.array([float(total)] + [0.0] * (len(asked) - 1)))
         return result
 
@@ -232,8 +249,12 @@ class _Batch:
     def __init__(self, own: dict, answers: list[dict], totals: dict[str, float], ranges: int):
         self.docs = np.frombuffer(own["a"], np.int64)
         self.length, learnt = np.frombuffer(own["b"], np.int64).reshape(2, -1)
-        word, spelt = lookup.unpacked(own["c"], np.uint32).astype(np.int64), lookup.unpacked(own["d"], np.float32).astype(np.float64)
-        self.count, weight, self.number, self.opened = (_joined([r[c] for r in answers], t) for c, t in zip("abcd", (np.uint32, np.float32, np.uint64, np.float32), strict=True))
+        words = lookup.unpacked(own["d"], _WORD)
+        word, spelt = _frequent_first(words["level"])[lookup.unpacked(own["c"], np.uint32)], words["spelt"].astype(np.float64)
+        self.count, seated, opened = (_joined([r[c] for r in answers], t) for c, t in zip("abd", (np.uint32, _SEATED, np.uint64), strict=True))
+        weight = (seated["customers"] - DISCOUNT * (seated["tables"] / SAMPLES)).astype(np.float32)
+        self.opened = opened / SAMPLES
+        self.number = np.concatenate([lookup.unpacked_rising(r["c"], np.uint64) for r in answers])
         # Each text is followed by its end, which is also the context of the next text's first word.
         self.first = np.concatenate([[0], np.cumsum(self.length + 1)])
         self.word = np.full(self.first[-1], word[-1])
@@ -248,9 +269,9 @@ class _Batch:
         self.paired = np.flatnonzero((self.count[self.before] > 0) & (self.count[self.word] > 0))
         both = self.number[self.before[self.paired]], self.number[self.word[self.paired]]
         keys, places, pair = bytetext.distinct(bytetext.mix(bytetext.mix(both[0]) + both[1]))
-        # Within a range pairs go by their numbers, so that they take little room.
+        # Within a range pairs go by their words' numbers, so that they and their predictions take little room.
         self.edges = lookup.cut(keys, ranges)
-        order = np.lexsort((both[1][places], both[0][places], np.repeat(np.arange(ranges), np.diff(self.edges))))
+        order = np.lexsort((both[0][places], both[1][places], np.repeat(np.arange(ranges), np.diff(self.edges))))
         back = np.empty(len(order), np.int64)
         back[order] = np.arange(len(order))
         self.places, self.pair = places[order], back[pair]
@@ -267,7 +288,7 @@ def _ask_pairs(ranges: int, totals: dict[str, float]):
         # A thousandth of a power of ten is close enough for the weight of a new table.
         parent = np.round(-PARENT_STEPS * batch.served[batch.word[batch.paired[batch.places]]]).clip(0, 65535).astype(np.uint16)
         before, word = batch.numbers
-        return _table([(rows[0]["batch"], i, lookup.packed_rising(before[a:b]), *[lookup.packed(x[a:b]) for x in (word, counted, parent)])
+        return _table([(rows[0]["batch"], i, lookup.packed(before[a:b]), lookup.packed_rising(word[a:b]), lookup.packed(counted[a:b]), lookup.packed(parent[a:b]))
                        for i, (a, b) in enumerate(zip(batch.edges, batch.edges[1:], strict=False)) if b > a])
 
     return run
@@ -279,31 +300,37 @@ def _seat_pairs(ranges: int, seed: int = 13):
     def run(rows: pa.Table) -> pa.Table:
         number, rows = rows.column("range")[0].as_py(), rows.to_pylist()
         sizes = [len(lookup.unpacked(r["c"], np.uint32)) for r in rows]
-        before = np.concatenate([lookup.unpacked_rising(r["a"], np.uint64) for r in rows])
-        word = _joined([r["b"] for r in rows], np.uint64)
+        before = _joined([r["a"] for r in rows], np.uint64)
+        word = np.concatenate([lookup.unpacked_rising(r["b"], np.uint64) for r in rows])
         keys, places, pair = bytetext.distinct(bytetext.mix(bytetext.mix(before) + word))
         customers = np.bincount(pair, _joined([r["c"] for r in rows], np.uint32), len(keys))
         parent = 10.0 ** (_joined([r["d"] for r in rows], np.uint16)[places] / -PARENT_STEPS)
         before, word = before[places].astype(np.int64), word[places].astype(np.int64)
         contexts, _, context = bytetext.distinct(before)
-        rng, tables, mean = np.random.default_rng(seed), np.minimum(customers, 1), np.zeros(len(keys))
+        rng, tables = np.random.default_rng(seed), np.minimum(customers, 1)
+        seated = SAMPLES * tables
+        # A single customer always has one table, so only the others are drawn.
+        drawn = np.flatnonzero(customers > 1)
+        near, seats, total = context[drawn], tables[drawn], np.zeros(len(drawn))
+        alone = np.bincount(context, tables, len(contexts)) - np.bincount(near, seats, len(contexts))
         for _ in range(SAMPLES):
             # A range has an even share of the other pairs of each context.
-            others = np.bincount(context, tables, len(contexts))[context] - tables
-            tables = _sample_tables(customers, (STRENGTH + DISCOUNT * (tables + ranges * others)) * parent, rng)
-            mean += tables / SAMPLES
-        weight = (customers - DISCOUNT * mean).astype(np.float32)
+            others = (alone + np.bincount(near, seats, len(contexts)))[near] - seats
+            seats = _sample_tables(customers[drawn], (STRENGTH + DISCOUNT * (seats + ranges * others)) * parent[drawn], rng)
+            total += seats
+        tables[drawn], seated[drawn] = seats, total
+        weight = (customers - DISCOUNT * (seated / SAMPLES)).astype(np.float32)
         ends = np.cumsum(sizes)
         result = [(r["batch"], ranges + number, lookup.packed(weight[pair[e - n: e]]), b"", b"", b"") for r, n, e in zip(rows, sizes, ends, strict=True)]
         words, _, at = bytetext.distinct(word)
-        sent = (words, np.bincount(at, tables, len(words)).astype(np.uint32)), (contexts, np.bincount(context, mean, len(contexts)).astype(np.float32))
+        sent = (words, np.bincount(at, tables, len(words)).astype(np.uint32)), (contexts, np.bincount(context, seated, len(contexts)).astype(np.uint64))
         dealt = []
         for numbers, values in sent:
             order = np.argsort(numbers % ranges, kind="stable")
             edges = np.searchsorted((numbers % ranges)[order], np.arange(ranges + 1))
             dealt.append(((numbers // ranges)[order].astype(np.uint32), values[order], edges))
         for i in np.unique(np.concatenate([words, contexts]) % ranges).tolist():
-            result.append((TABLES, i, *[lookup.packed(x[edges[i]: edges[i + 1]]) for *both, edges in dealt for x in both]))
+            result.append((TABLES, i, *[pack(x[edges[i]: edges[i + 1]]) for *both, edges in dealt for pack, x in zip((lookup.packed_rising, lookup.packed), both, strict=True)]))
         return _table(result)
 
     return run
@@ -317,7 +344,7 @@ def _score(ranges: int, totals: dict[str, float]):
         batch = _Batch(rows[0], [r for r in rows[1:] if r["range"] < ranges], totals, ranges)
         weight = np.zeros(len(batch.word))
         weight[batch.paired] = _joined([r["a"] for r in rows if r["range"] >= ranges], np.float32)[batch.pair]
-        count, opened = batch.count[batch.before].astype(np.float64), batch.opened[batch.before].astype(np.float64)
+        count, opened = batch.count[batch.before].astype(np.float64), batch.opened[batch.before]
         back, share = (STRENGTH + DISCOUNT * opened) / (STRENGTH + count), weight / (STRENGTH + count)
         served, spelt = (np.where(share > 0, np.log10(share + back * 10.0 ** own[batch.word]), np.log10(back) + own[batch.word]) for own in (batch.served, batch.spelt))
         known = batch.count[batch.word].astype(np.float64)
