@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import hashlib
 import math
 import os
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from velostar.llm import (
     bytetext, language, lookup, packing, personal, phrase_index, pitman_yor, quality, sharding, simhash, substrings, wordpiece, workers,
 )
+from velostar.session import shared_dir
 
 SPACE_WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 LETTER_WORDS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -134,6 +136,24 @@ def test_word_counts_and_scores(docs, by_id):
         assert r.score <= 0 and r.spelt_score <= r.score + 1e-6
 
 
+def test_scoring_frees_answered_requests(spark, docs):
+    stored = lambda: set(glob.glob(f"{shared_dir(spark).removeprefix('file://')}/velostar/stored-word-requests-*"))
+    before = stored()
+    scored = pitman_yor.score_documents(docs, F.lit(True))
+    (new,) = stored() - before
+    kept = {kind: spark.read.schema("a binary").parquet(f"{new}/kind={kind}").count() for kind in ("own", "words")}
+    assert kept["own"] > 0 and kept["words"] == 0
+    assert scored.count() == docs.count()
+
+
+def test_words_hash_alike_in_stretches(monkeypatch):
+    texts = bytetext.texts_of(pa.array(["one two  three", "", "averyveryverylongword two", "one"]))
+    words = bytetext.words(texts)
+    whole = bytetext.span_hashes(texts.data, words.starts, words.ends)
+    monkeypatch.setattr(bytetext, "STEP_BYTES", 5)
+    assert pitman_yor._word_hashes(texts.data, words).tolist() == whole.tolist()
+
+
 @pytest.mark.parametrize("range_bytes", [16 << 20, 2000])
 def test_scores_depend_on_the_order_of_words(spark, monkeypatch, range_bytes):
     monkeypatch.setattr(lookup, "RANGE_BYTES", range_bytes)

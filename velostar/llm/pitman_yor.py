@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from velostar.llm import bytetext, lookup
 from velostar.llm.workers import releasing, releasing_group
-from velostar.session import materialize
+from velostar.session import StoredTable, materialize, small_batches
 
 DISCOUNT = 0.75
 STRENGTH = 1.0
@@ -37,16 +37,16 @@ END_KEY = np.uint64(0x5E9D)
 BOUNDARY, CLASSES = 26, 39
 ORDER = 4
 
-_ROWS = "batch long, range int, a binary, b binary, c binary, d binary"
+_ROWS = "batch long, range int, a binary, b binary, c binary, d binary, e binary"
 _TOTALS = ("tokens", "types", "customers", "tables", "spelt")
-# What a batch keeps of each word: its spelling's score, and how often it occurs in powers of two.
-_WORD = np.dtype([("spelt", np.float32), ("level", np.uint8)])
 # Customers of a word and their tables in all samples: whole numbers take less room than a mean.
 _SEATED = np.dtype([("customers", np.uint64), ("tables", np.uint64)])
 # Steps in which a power of ten of a parent's prediction is sent.
 PARENT_STEPS = 1000.0
 # Tables of pairs travel to the ranges of their words in rows with this batch.
 TABLES = -1
+# Executors and workers both hold a batch of texts in memory.
+BATCH_BYTES = "4m"
 
 
 def _letter_classes() -> np.ndarray:
@@ -63,6 +63,14 @@ def _letter_classes() -> np.ndarray:
 LETTER_CLASS = _letter_classes()
 
 
+def _word_hashes(data: np.ndarray, words: bytetext.Spans) -> np.ndarray:
+    """Hashes of all words, a stretch of text at a time: hashing takes 40 bytes of memory for each byte."""
+    cuts = np.searchsorted(words.starts, np.arange(0, len(data) + bytetext.STEP_BYTES, bytetext.STEP_BYTES))
+    return np.concatenate([np.zeros(0, np.uint64), *[
+        bytetext.span_hashes(data[words.starts[a]: words.ends[b - 1]], words.starts[a:b] - words.starts[a], words.ends[a:b] - words.starts[a])
+        for a, b in zip(cuts, cuts[1:], strict=False) if b > a]])
+
+
 def _spelling(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Codes of every letter with its context, the word's end included, and each word's last place."""
     lengths = ends - starts + ORDER - 1
@@ -135,7 +143,7 @@ def _count_spellings(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         for _, texts in bytetext.steps(batches, limit=2 * bytetext.STEP_BYTES):
             texts = bytetext.lower(texts)
             words = bytetext.words(texts)
-            places = bytetext.distinct(bytetext.span_hashes(texts.data, words.starts, words.ends))[1]
+            places = bytetext.distinct(_word_hashes(texts.data, words))[1]
             starts, ends = words.starts[places], words.ends[places]
             codes, _ = _spelling(texts.data, starts, ends)
             seen[:size] += np.bincount(codes[codes >= 0], minlength=size)
@@ -165,7 +173,7 @@ def _ask(docs: DataFrame, ranges: int, spelling: np.ndarray, letter: np.ndarray)
             learnt = batch.column(2).to_numpy(zero_copy_only=False).astype(bool)
             texts = bytetext.lower(texts)
             words = bytetext.words(texts)
-            keys, places, word = bytetext.distinct(np.append(bytetext.span_hashes(texts.data, words.starts, words.ends), END_KEY))
+            keys, places, word = bytetext.distinct(np.append(_word_hashes(texts.data, words), END_KEY))
             tokens = np.diff(words.first)
             doc = np.repeat(np.arange(len(tokens)), tokens)
             end = word[-1]
@@ -175,30 +183,27 @@ def _ask(docs: DataFrame, ranges: int, spelling: np.ndarray, letter: np.ndarray)
             starts, ends = words.starts[places[real]], words.ends[places[real]]
             codes, last = _spelling(texts.data, starts, ends)
             score = np.concatenate([[0], np.cumsum(np.where(codes < 0, 0, after[codes]).astype(np.float64))])
-            inside = np.zeros(len(texts.data) + 1)
-            np.cumsum(within[texts.data], dtype=np.float64, out=inside[1:])
+            inside = np.concatenate([[0], np.cumsum(within[texts.data[bytetext.ragged(starts, ends - starts)]], dtype=np.float64)])
             spelt = np.full(len(keys), np.log10(END_PRIOR))
-            spelt[real] = np.diff(score[np.concatenate([[0], last])]) + inside[ends] - inside[starts] + np.log10(1 - END_PRIOR)
-            own = np.empty(len(keys), _WORD)
-            own["spelt"], own["level"] = spelt, np.log2(np.bincount(word))
+            spelt[real] = np.diff(score[np.concatenate([[0], last])]) + np.diff(inside[np.concatenate([[0], np.cumsum(ends - starts)])]) + np.log10(1 - END_PRIOR)
+            level = np.log2(np.bincount(word)).astype(np.uint8)
             short = np.empty(len(keys), np.uint32)
-            short[_frequent_first(own["level"])] = np.arange(len(keys))
+            short[_frequent_first(level)] = np.arange(len(keys))
             edges = lookup.cut(keys, ranges)
             rows = [(number, lookup.OWN, batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64).tobytes(), np.stack([tokens, learnt]).astype(np.int64).tobytes(),
-                     lookup.packed(short[word]), lookup.packed(own))]
-            rows += [(number, i, lookup.packed_rising(keys[a:b]), lookup.packed(counted[a:b].astype(np.uint32)), lookup.packed(spelt[a:b].astype(np.float32)), b"")
+                     lookup.packed(short[word]), lookup.packed(level), b"")]
+            rows += [(number, i, lookup.packed_rising(keys[a:b]), lookup.packed(counted[a:b].astype(np.uint32)), b"", b"", lookup.packed(spelt[a:b].astype(np.float32)))
                      for i, (a, b) in enumerate(zip(edges, edges[1:], strict=False)) if b > a]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int32(), *[pa.binary()] * 4), strict=True)],
-                                             names=["batch", "range", "a", "b", "c", "d"])
+            yield from _table(rows).to_batches()
             number += 1
 
     return docs.select("doc_id", "text", "learnt").mapInArrow(releasing(run), _ROWS)
 
 
 def _table(rows: list[tuple]) -> pa.Table:
-    types = (pa.int64(), pa.int32(), *[pa.binary()] * 4)
-    columns = zip(*rows, strict=True) if rows else [[]] * 6
-    return pa.table([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["batch", "range", "a", "b", "c", "d"])
+    types = (pa.int64(), pa.int32(), *[pa.binary()] * 5)
+    columns = zip(*rows, strict=True) if rows else [[]] * 7
+    return pa.table([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["batch", "range", *"abcde"])
 
 
 def _joined(parts: list[bytes], kind: type) -> np.ndarray:
@@ -206,35 +211,41 @@ def _joined(parts: list[bytes], kind: type) -> np.ndarray:
 
 
 def _seat_words(ranges: int, seed: int = 11):
-    """Seats all customers of one range of words; answers with counts, served weights, numbers and tables.
+    """Seats all customers of one range of words; answers with counts, served weights, numbers, tables and spellings.
 
-    Customers are the tables of pairs, or all tokens as long as no pair is seated. A word's
-    number is its place in the range, times the number of ranges, plus the range.
+    At first all tokens are customers, and words come with their keys. A word's number is its
+    place in the range, times the number of ranges, plus the range. Later the tables of pairs are
+    the customers; then the first answers stand for the requests.
     """
 
     def run(rows: pa.Table) -> pa.Table:
         number, rows = rows.column("range")[0].as_py(), rows.to_pylist()
         pairs, rows = [r for r in rows if r["batch"] == TABLES], [r for r in rows if r["batch"] != TABLES]
-        asked = [lookup.unpacked_rising(r["a"], np.uint64) for r in rows]
-        spelt = _joined([r["c"] for r in rows], np.float32)
-        keys, places, word = bytetext.distinct(np.concatenate(asked))
-        counts = np.bincount(word, _joined([r["b"] for r in rows], np.uint32), len(keys))
-        customers, opened = counts, np.zeros(len(keys))
+        spelt = _joined([r["e"] for r in rows], np.float32)
+        if rows[0]["c"]:
+            asked = [lookup.unpacked_rising(r["c"], np.uint64) // np.uint64(ranges) for r in rows]
+            _, places, word = bytetext.distinct(np.concatenate(asked))
+            counts = _joined([r["a"] for r in rows], np.uint32)[places].astype(np.float64)
+        else:
+            asked = [lookup.unpacked_rising(r["a"], np.uint64) for r in rows]
+            _, places, word = bytetext.distinct(np.concatenate(asked))
+            counts = np.bincount(word, _joined([r["b"] for r in rows], np.uint32), len(places))
+        customers, opened = counts, np.zeros(len(places))
         if pairs:
-            customers, opened = (np.bincount(np.concatenate([lookup.unpacked_rising(r[at], np.uint32) for r in pairs]), _joined([r[n] for r in pairs], kind), len(keys))
+            customers, opened = (np.bincount(np.concatenate([lookup.unpacked_rising(r[at], np.uint32) for r in pairs]), _joined([r[n] for r in pairs], kind), len(places))
                                  for at, n, kind in (("a", "b", np.uint32), ("c", "d", np.uint64)))
         base = 10.0 ** spelt[places].astype(np.float64)
-        rng, tables, seated = np.random.default_rng(seed), np.minimum(customers, 1), np.zeros(len(keys), _SEATED)
+        rng, tables, seated = np.random.default_rng(seed), np.minimum(customers, 1), np.zeros(len(places), _SEATED)
         seated["customers"] = customers
         for _ in range(SAMPLES):
             # A range has an even share of all words, and so of all tables.
             pull = (STRENGTH + DISCOUNT * tables.sum() * ranges) * base
             tables = _sample_tables(customers, pull, rng)
             seated["tables"] += tables.astype(np.uint64)
-        numbers = (np.arange(len(keys)) * ranges + number).astype(np.uint64)
+        numbers = (np.arange(len(places)) * ranges + number).astype(np.uint64)
         answer = counts.astype(np.uint32), seated, numbers, opened.astype(np.uint64)
         ends = np.cumsum([len(a) for a in asked])
-        result = _table([(r["batch"], number, *[(lookup.packed_rising if x is numbers else lookup.packed)(x[word[e - len(a): e]]) for x in answer]) for r, a, e in zip(rows, asked, ends, strict=True)])
+        result = _table([(r["batch"], number, *[(lookup.packed_rising if x is numbers else lookup.packed)(x[word[e - len(a): e]]) for x in answer], r["e"]) for r, a, e in zip(rows, asked, ends, strict=True)])
         # Totals of the range, once.
         for name, total in zip(_TOTALS, (counts.sum(), (counts > 0).sum(), customers.sum(), seated["tables"].sum() / SAMPLES, base[counts > 0].sum()), strict=True):
             result = result.append_column(name, pa.array([float(total)] + [0.0] * (len(asked) - 1)))
@@ -249,9 +260,9 @@ class _Batch:
     def __init__(self, own: dict, answers: list[dict], totals: dict[str, float], ranges: int):
         self.docs = np.frombuffer(own["a"], np.int64)
         self.length, learnt = np.frombuffer(own["b"], np.int64).reshape(2, -1)
-        words = lookup.unpacked(own["d"], _WORD)
-        word, spelt = _frequent_first(words["level"])[lookup.unpacked(own["c"], np.uint32)], words["spelt"].astype(np.float64)
-        self.count, seated, opened = (_joined([r[c] for r in answers], t) for c, t in zip("abd", (np.uint32, _SEATED, np.uint64), strict=True))
+        word = _frequent_first(lookup.unpacked(own["d"], np.uint8))[lookup.unpacked(own["c"], np.uint32)]
+        self.count, seated, opened, spelt = (_joined([r[c] for r in answers], t) for c, t in zip("abde", (np.uint32, _SEATED, np.uint64, np.float32), strict=True))
+        spelt = spelt.astype(np.float64)
         weight = (seated["customers"] - DISCOUNT * (seated["tables"] / SAMPLES)).astype(np.float32)
         self.opened = opened / SAMPLES
         self.number = np.concatenate([lookup.unpacked_rising(r["c"], np.uint64) for r in answers])
@@ -288,7 +299,7 @@ def _ask_pairs(ranges: int, totals: dict[str, float]):
         # A thousandth of a power of ten is close enough for the weight of a new table.
         parent = np.round(-PARENT_STEPS * batch.served[batch.word[batch.paired[batch.places]]]).clip(0, 65535).astype(np.uint16)
         before, word = batch.numbers
-        return _table([(rows[0]["batch"], i, lookup.packed(before[a:b]), lookup.packed_rising(word[a:b]), lookup.packed(counted[a:b]), lookup.packed(parent[a:b]))
+        return _table([(rows[0]["batch"], i, lookup.packed(before[a:b]), lookup.packed_rising(word[a:b]), lookup.packed(counted[a:b]), lookup.packed(parent[a:b]), b"")
                        for i, (a, b) in enumerate(zip(batch.edges, batch.edges[1:], strict=False)) if b > a])
 
     return run
@@ -321,7 +332,7 @@ def _seat_pairs(ranges: int, seed: int = 13):
         tables[drawn], seated[drawn] = seats, total
         weight = (customers - DISCOUNT * (seated / SAMPLES)).astype(np.float32)
         ends = np.cumsum(sizes)
-        result = [(r["batch"], ranges + number, lookup.packed(weight[pair[e - n: e]]), b"", b"", b"") for r, n, e in zip(rows, sizes, ends, strict=True)]
+        result = [(r["batch"], ranges + number, lookup.packed(weight[pair[e - n: e]]), b"", b"", b"", b"") for r, n, e in zip(rows, sizes, ends, strict=True)]
         words, _, at = bytetext.distinct(word)
         sent = (words, np.bincount(at, tables, len(words)).astype(np.uint32)), (contexts, np.bincount(context, seated, len(contexts)).astype(np.uint64))
         dealt = []
@@ -330,7 +341,7 @@ def _seat_pairs(ranges: int, seed: int = 13):
             edges = np.searchsorted((numbers % ranges)[order], np.arange(ranges + 1))
             dealt.append(((numbers // ranges)[order].astype(np.uint32), values[order], edges))
         for i in np.unique(np.concatenate([words, contexts]) % ranges).tolist():
-            result.append((TABLES, i, *[pack(x[edges[i]: edges[i + 1]]) for *both, edges in dealt for pack, x in zip((lookup.packed_rising, lookup.packed), both, strict=True)]))
+            result.append((TABLES, i, *[pack(x[edges[i]: edges[i + 1]]) for *both, edges in dealt for pack, x in zip((lookup.packed_rising, lookup.packed), both, strict=True)], b""))
         return _table(result)
 
     return run
@@ -365,21 +376,26 @@ def score_documents(docs: DataFrame, learnt) -> DataFrame:
     """
     docs = docs.select("doc_id", "text", F.coalesce(learnt, F.lit(False)).alias("learnt"))
     ranges = lookup.ranges_for(docs)
-    counts, letters = _count_spellings(docs.where("learnt"))
-    in_class = np.bincount(LETTER_CLASS, letters + 1.0, CLASSES)
-    asked = materialize(_ask(docs, ranges, spelling_model(counts), np.log10((letters + 1) / in_class[LETTER_CLASS])), "word-requests")
-    own, words = asked.where(F.col("range") == lookup.OWN), asked.where(F.col("range") != lookup.OWN)
-
-    def seated(customers: DataFrame) -> tuple[DataFrame, dict[str, float]]:
-        answers = materialize(customers.groupBy("range").applyInArrow(
+    with small_batches(docs.sparkSession, BATCH_BYTES):
+        counts, letters = _count_spellings(docs.where("learnt"))
+        in_class = np.bincount(LETTER_CLASS, letters + 1.0, CLASSES)
+        asked = _ask(docs, ranges, spelling_model(counts), np.log10((letters + 1) / in_class[LETTER_CLASS]))
+        asked = StoredTable(asked.withColumn("kind", F.when(F.col("range") == lookup.OWN, "own").otherwise("words")), "word-requests", "kind")
+    own = asked.part("own")
+
+    def seated(customers: DataFrame) -> tuple[StoredTable, DataFrame, dict[str, float]]:
+        answers = StoredTable(customers.groupBy("range").applyInArrow(
             releasing_group(_seat_words(ranges)), ", ".join([_ROWS, *[f"{name} double" for name in _TOTALS]])), "word-answers")
-        sums = answers.agg(*[F.sum(name).alias(name) for name in _TOTALS]).first()
-        return answers.drop(*_TOTALS), {name: sums[name] or 0.0 for name in _TOTALS}
+        sums = answers.rows.agg(*[F.sum(name).alias(name) for name in _TOTALS]).first()
+        return answers, answers.rows.drop(*_TOTALS), {name: sums[name] or 0.0 for name in _TOTALS}
 
-    answers, totals = seated(words)
+    # Each table is emptied as soon as later ones hold all that is still needed.
+    first, answers, totals = seated(asked.part("words"))
+    asked.empty("words")
     pairs = own.unionByName(answers).groupBy("batch").applyInArrow(releasing_group(_ask_pairs(ranges, totals)), _ROWS)
     pairs = materialize(pairs.groupBy("range").applyInArrow(releasing_group(_seat_pairs(ranges)), _ROWS), "pair-answers")
-    answers, totals = seated(words.unionByName(pairs.where(F.col("batch") == TABLES)))
+    _, answers, totals = seated(answers.unionByName(pairs.where(F.col("batch") == TABLES)))
+    first.empty()
     together = own.unionByName(answers).unionByName(pairs.where(F.col("batch") != TABLES))
     scored = together.groupBy("batch").applyInArrow(releasing_group(_score(ranges, totals)),
                                                   "doc_id long, n_tokens long, n_known long, base_score double, score double, spelt_score double")
