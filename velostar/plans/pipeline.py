@@ -168,12 +168,13 @@ def apply_later_deliveries(spark: SparkSession, source_root: str, out_root: str,
     hires = sinks.merge_current_hires(spark, first.src.trips, first.src.updates, f"{out_root.rstrip('/')}/current_hires")
     m = Model(spark, source_root, cfg, trips=hires.drop("load_batch"))
     report_repeated_dates(m.dim_date)
-    changes = materialize(facts.monthly_changes(first.fact, m.fact, row_mark(facts.FACT_COLUMNS)), "monthly-changes")
     table = MonthlyTable(spark, sinks.table_path(out_root, "facts", "fact_current_rentals"))
     log.info("rewrote the fact of %s", table.refresh(facts.with_start_month(m.fact)))
     stored = table.read()
     if stored is not None:
         m.fact = stored.select(*facts.FACT_COLUMNS)
+    # Reading the stored fact costs less than deriving it once more.
+    changes = materialize(facts.monthly_changes(first.fact, m.fact, row_mark(facts.FACT_COLUMNS)), "monthly-changes")
     m.dim_station = sinks.publish(m.dim_station, out_root, "dimensions", "dim_station")
     m.dim_bike = sinks.publish(m.dim_bike, out_root, "dimensions", "dim_bike")
     for name in MARTS:
